@@ -32,3 +32,19 @@ def changelog_limit(spark: SparkSession, data_dir: str, n: int = REPORT_LIMIT) -
 
 def latest_value_per_key(spark: SparkSession, data_dir: str, n: int = REPORT_LIMIT) -> DataFrame:
     return C.latest_value_per_key(changelog_limit(spark, data_dir, n))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+COUNT_CHANGELOG_SQL = """
+SELECT seq, key, count(*) OVER (PARTITION BY key ORDER BY seq) AS qty FROM (
+  SELECT row_number() OVER (ORDER BY log_partition, log_offset) - 1 AS seq, sentiment AS key
+  FROM sentiment_out
+)
+"""
+
+CHANGELOG_LIMIT_SQL = f"SELECT * FROM ({COUNT_CHANGELOG_SQL}) WHERE seq < {REPORT_LIMIT}"
+
+LATEST_VALUE_PER_KEY_SQL = f"""
+SELECT key, arg_max(qty, seq) AS qty FROM ({CHANGELOG_LIMIT_SQL}) GROUP BY key
+"""

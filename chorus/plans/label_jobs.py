@@ -44,3 +44,22 @@ def enriched_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_dir(spark, "enriched_comments")
     table.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+UNLABELLED_COMMENTS_SQL = """
+WITH valid AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_partition, log_offset) AS rn
+    FROM comment_log WHERE corrupt_record IS NULL
+  ) WHERE rn = 1
+), labelled AS (
+  SELECT DISTINCT TRY_CAST(k AS BIGINT) AS id FROM (
+    SELECT regexp_replace(msg_key, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS k
+    FROM sentiment_out
+  ) WHERE regexp_full_match(k, '[+-]?[0-9]+')
+)
+SELECT id, log_partition, log_offset, produced_at FROM valid
+WHERE id NOT IN (SELECT id FROM labelled WHERE id IS NOT NULL)
+"""

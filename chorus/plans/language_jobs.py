@@ -82,3 +82,15 @@ def language_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     return e.groupBy(community(F.col("subreddit")).alias("community"), "lang").agg(
         F.count(F.lit(1)).alias("qty")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LANGUAGE_NAME_LOOKUP_SQL = """
+SELECT s.sample_id, s.code, coalesce(n.name, 'undefined') AS lang
+FROM (
+  SELECT DISTINCT sample_id,
+         lower(regexp_replace(lang, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS code
+  FROM lang_samples
+) s LEFT JOIN lang_names n ON n.code = s.code
+"""

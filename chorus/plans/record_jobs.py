@@ -26,3 +26,32 @@ def comment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.sequence_rekey(comment_projection(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+COMMENT_PROJECTION_SQL = """
+SELECT DISTINCT log_partition, log_offset, id, subreddit, body, controversiality, score
+FROM comment_log WHERE corrupt_record IS NULL
+"""
+
+VALID_RECORD_FILTER_SQL = """
+SELECT DISTINCT log_partition, log_offset, id,
+       corrupt_record IS NULL AS valid,
+       CASE WHEN corrupt_record IS NOT NULL THEN 'undecodable' END AS reason
+FROM comment_log
+"""
+
+COMMENT_DEDUPE_SQL = """
+SELECT id, subreddit, body, controversiality, score, log_partition, log_offset, produced_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_partition, log_offset) AS rn
+  FROM comment_log WHERE corrupt_record IS NULL
+) WHERE rn = 1
+"""
+
+SEQUENCE_REKEY_SQL = """
+SELECT log_partition, log_offset, id,
+       row_number() OVER (ORDER BY log_partition, log_offset) - 1 AS seq
+FROM (SELECT DISTINCT log_partition, log_offset, id FROM comment_log WHERE corrupt_record IS NULL)
+"""

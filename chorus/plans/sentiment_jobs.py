@@ -96,3 +96,24 @@ def controversiality_by_sentiment(spark: SparkSession, data_dir: str) -> DataFra
         F.min(score).alias("min_score"),
         F.max(score).alias("max_score"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SENTIMENT_LABEL_LATEST_SQL = """
+WITH keyed AS (
+  SELECT *, regexp_replace(msg_key, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS k
+  FROM sentiment_out
+), parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(k, '[+-]?[0-9]+') THEN TRY_CAST(k AS BIGINT) END AS id
+  FROM keyed
+)
+SELECT id, sentiment, produced_at AS labelled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_partition DESC, log_offset DESC) AS rn
+  FROM parsed WHERE id IS NOT NULL
+) WHERE rn = 1
+"""
+
+SENTIMENT_REPORT_SQL = f"""
+SELECT sentiment, count(*) AS qty FROM ({SENTIMENT_LABEL_LATEST_SQL}) GROUP BY sentiment
+"""

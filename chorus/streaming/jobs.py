@@ -312,3 +312,11 @@ def stream_comment_label_join(spark: SparkSession, comments: str, labels: str) -
         )
     )
     return R.comment_label_join_result(spark, changes)
+
+
+# Reference SQL (DuckDB) for the final results of stream jobs whose
+# batch equivalent SQL can state.
+
+COMMENT_STREAM_SUBSCRIBE_SQL = "SELECT * FROM comment_log"
+
+TYPED_STREAM_VIEW_SQL = "SELECT msg_key, sentiment FROM sentiment_out"
