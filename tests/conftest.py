@@ -1,3 +1,4 @@
+import datetime
 import os
 import sys
 import tempfile
@@ -13,6 +14,13 @@ if ROOT not in sys.path:
 DATA = os.environ["TEST_DATA_DIR"]
 
 
+def _naive(v):
+    """DuckDB returns UTC timestamps with a zone; Spark returns them naive."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def data_dir(sf: str) -> str:
     return os.path.join(DATA, sf)
 
@@ -49,7 +57,7 @@ def duck():
         con.execute("SET TimeZone = 'UTC'")
         for t in tables:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf_dir}/{t}.parquet'")
-        return con.execute(sql).fetchall()
+        return [tuple(_naive(v) for v in r) for r in con.execute(sql).fetchall()]
 
     return run
 
