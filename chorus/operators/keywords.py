@@ -89,9 +89,14 @@ def content_word_flag(
 def candidate_phrases(flagged: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> DataFrame:
     """(id, sentence_pos, token_pos, phrase, n_words): runs of content words.
 
-    Gaps and islands: within a sentence, content tokens of one run share
-    ``token_pos - row_number``. A run longer than ``max_words`` keeps its
-    last ``max_words`` words.
+    Gaps and islands over the content tokens of a sentence, all with one
+    window ordering (id, sentence_pos, token_pos), so Spark sorts once:
+
+    * tokens of one run share ``island = token_pos - row_number``;
+    * a token is among the last ``max_words`` of its run when the content
+      token ``max_words`` places ahead belongs to another run;
+    * the phrase starts at the first such token, and its words are that
+      token and the following ones of the same run.
     """
     w = Window.partitionBy("id", "sentence_pos").orderBy("token_pos")
     content = flagged.where("is_content").select(
@@ -101,20 +106,31 @@ def candidate_phrases(flagged: DataFrame, max_words: int = MAX_PHRASE_WORDS) ->
         "token",
         (F.col("token_pos") - F.row_number().over(w)).alias("_island"),
     )
-    runs = content.groupBy("id", "sentence_pos", "_island").agg(
-        F.array_sort(F.collect_list(F.struct("token_pos", "token"))).alias("_run")
-    )
-    kept = runs.select(
-        "id",
-        "sentence_pos",
-        F.slice("_run", -F.least(F.size("_run"), F.lit(max_words)), max_words).alias("_kept"),
+    island = F.col("_island")
+
+    def same_run(k: int):
+        return F.coalesce(F.lead("_island", k).over(w) == island, F.lit(False))
+
+    in_tail = ~same_run(max_words)
+    starts = (
+        ~F.coalesce(F.lag("_island", 1).over(w) == island, F.lit(False))
+        | same_run(max_words - 1)
     )
-    return kept.select(
-        "id",
-        "sentence_pos",
-        F.col("_kept")[0]["token_pos"].alias("token_pos"),
-        F.array_join(F.transform("_kept", lambda x: x["token"]), " ").alias("phrase"),
-        F.size("_kept").alias("n_words"),
+    following = [
+        F.when(same_run(k), F.lead("token", k).over(w)) for k in range(1, max_words)
+    ]
+    n_words = sum((same_run(k).cast("int") for k in range(1, max_words)), F.lit(1))
+    return (
+        content.select(
+            "id",
+            "sentence_pos",
+            "token_pos",
+            (in_tail & starts).alias("_start"),
+            F.concat_ws(" ", F.col("token"), *following).alias("phrase"),
+            n_words.alias("n_words"),
+        )
+        .where("_start")
+        .drop("_start")
     )
 
 
@@ -145,10 +161,11 @@ def word_scores(phrases: DataFrame) -> DataFrame:
 def phrase_scores(phrases: DataFrame) -> DataFrame:
     """(id, phrase, score, first_pos): distinct phrases with summed word scores.
 
-    Word scores come from a window over (id, word), so no join is needed;
-    a phrase's score folds its word scores left to right. ``first_pos`` is
-    the ordinal of the phrase's first occurrence among the comment's
-    candidates in (sentence_pos, token_pos) order.
+    Word scores come from a window over (id, word), so no join is needed.
+    ``first_pos`` is the ordinal of the phrase's first occurrence among the
+    comment's candidates in (sentence_pos, token_pos) order. The score sum
+    is a plain aggregate; ranking compares scores rounded to
+    ``SCORE_DECIMALS``, so the order of the additions cannot change a tie.
     """
     ww = Window.partitionBy("id", "word")
     words = _phrase_words(phrases).withColumn(
@@ -156,11 +173,7 @@ def phrase_scores(phrases: DataFrame) -> DataFrame:
         F.sum("n_words").over(ww).cast("double") / F.count(F.lit(1)).over(ww),
     )
     scored = words.groupBy("id", "sentence_pos", "token_pos", "phrase").agg(
-        F.aggregate(
-            F.array_sort(F.collect_list(F.struct("word_pos", "_wscore"))),
-            F.lit(0.0),
-            lambda acc, x: acc + x["_wscore"],
-        ).alias("score")
+        F.sum("_wscore").alias("score")
     )
     wo = Window.partitionBy("id").orderBy("sentence_pos", "token_pos")
     ordinal = scored.withColumn("_ord", F.row_number().over(wo) - 1)
@@ -195,7 +208,9 @@ def top_keywords_per_comment(
 ) -> DataFrame:
     """(id, keywords) for every comment; ``[]`` when it has no phrase."""
     best = best_phrases(ranked, k)
-    return comments.select("id").join(best, "id", "left").select(
+    # Both sides are partitioned by id: a sort-merge join needs no exchange
+    # and never ships a side whose size grows with the data.
+    return comments.select("id").join(best.hint("merge"), "id", "left").select(
         "id",
         F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
     )

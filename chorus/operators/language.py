@@ -84,7 +84,7 @@ def language_detect(
         .where(F.col("_rn") == 1)
         .select(key, "code")
     )
-    return comments.select(key).join(best, key, "left")
+    return comments.select(key).join(best.hint("merge"), key, "left")
 
 
 def language_name_lookup(codes: DataFrame, names: DataFrame, code_col: str = "code") -> DataFrame:
@@ -105,7 +105,7 @@ def language_enrich(
     """Every comment with all its fields and ``lang`` appended."""
     codes = language_detect(comments, profiles)
     named = language_name_lookup(codes, names).select("id", "lang")
-    return comments.join(named, "id", "left").withColumn(
+    return comments.join(named.hint("merge"), "id", "left").withColumn(
         "lang", F.coalesce("lang", F.lit(UNDEFINED))
     )
 

@@ -83,4 +83,6 @@ def sentiment_classify(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
         .when(F.col("_neg"), "negative")
         .otherwise("neutral")
     )
-    return comments.select("id").join(hits, "id", "left").select("id", label.alias("sentiment"))
+    return comments.select("id").join(hits.hint("merge"), "id", "left").select(
+        "id", label.alias("sentiment")
+    )

@@ -36,10 +36,10 @@ def enriched_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     kw = keyword_jobs.comment_keywords(spark, data_dir, comments)
     table = (
         comments.select("id", "subreddit", "body", "controversiality", "score")
-        .join(lang, "id", "left")
-        .join(sent, "id", "left")
-        .join(ext, "id", "left")
-        .join(kw, "id", "left")
+        .join(lang.hint("merge"), "id", "left")
+        .join(sent.hint("merge"), "id", "left")
+        .join(ext.hint("merge"), "id", "left")
+        .join(kw.hint("merge"), "id", "left")
     )
     path = work_dir(spark, "enriched_comments")
     table.write.parquet(path)
