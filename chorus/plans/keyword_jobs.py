@@ -130,3 +130,14 @@ def top_keywords_by_subreddit(spark: SparkSession, data_dir: str, n: int = 5) ->
         comments.select("id", community(F.col("subreddit")).alias("community")), "id"
     )
     return K.top_keywords_by_group(exploded, "community", n)
+
+
+def keyword_sentiment(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most held keywords within each lexicon sentiment class."""
+    from chorus.operators import sentiment as S
+
+    comments = inputs.valid_comments(spark, data_dir)
+    kw = K.extract_keywords(comments, _stops(spark, data_dir))
+    classes = S.sentiment_classify(comments, inputs.table(spark, data_dir, "sentiment_lexicon"))
+    exploded = K.explode_keywords(kw).join(classes.hint("merge"), "id")
+    return K.top_keywords_by_group(exploded, "sentiment", n)

@@ -151,3 +151,27 @@ def test_keyword_counts_laws(spark, sf01):
     top = keyword_jobs.top_keywords(spark, sf01).collect()
     assert [r.rank for r in top] == list(range(1, 11))
     assert [r.qty for r in top] == sorted([r.qty for r in top], reverse=True)
+
+
+def test_group_top_k_matches_brute_force(spark, sf01):
+    from chorus.functions.text import community
+
+    comments = keyword_jobs.inputs.valid_comments(spark, sf01)
+    exploded = keyword_jobs.explode_keywords(spark, sf01).join(
+        comments.select("id", community(F.col("subreddit")).alias("community")), "id"
+    )
+    got = {
+        (r.community, r.rank): (r.keyword, r.qty)
+        for r in K.top_keywords_by_group(exploded, "community", 5).collect()
+    }
+    groups = {}
+    for r in exploded.collect():
+        g = groups.setdefault(r.community, {})
+        qty, first = g.get(r.keyword, (0, None))
+        g[r.keyword] = (qty + 1, min(first, (r.id, r.pos)) if first else (r.id, r.pos))
+    want = {}
+    for c, kws in groups.items():
+        order = sorted(kws.items(), key=lambda kv: (-kv[1][0], kv[1][1], kv[0]))[:5]
+        for i, (kw, (qty, _)) in enumerate(order, 1):
+            want[(c, i)] = (kw, qty)
+    assert got == want
