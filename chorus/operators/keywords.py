@@ -86,6 +86,24 @@ def content_word_flag(
     )
 
 
+def content_tokens(
+    tokens: DataFrame, stop_words: DataFrame, min_chars: int = MIN_WORD_CHARS
+) -> DataFrame:
+    """Only the content tokens, with ``is_content`` true.
+
+    The same rule as ``content_word_flag`` for pipelines that drop the
+    other tokens anyway: the cheap letter test runs first and the stop
+    words are removed with an anti join, so fewer rows reach the join.
+    """
+    stops = bounded_broadcast(stop_word_table(stop_words))
+    letters = tokens.where(
+        (F.length("token") >= min_chars) & F.col("token").rlike(r"\A[a-z]+\z")
+    )
+    return letters.join(stops, letters["token"] == stops["_stop"], "left_anti").select(
+        "id", "sentence_pos", "token_pos", "token", F.lit(True).alias("is_content")
+    )
+
+
 def candidate_phrases(flagged: DataFrame, max_words: int = MAX_PHRASE_WORDS) -> DataFrame:
     """(id, sentence_pos, token_pos, phrase, n_words): runs of content words.
 
@@ -224,8 +242,8 @@ def rake_ranked(
 ) -> DataFrame:
     """All phrases of every comment with score and rank."""
     tokens = tokenize_lowercase(sentence_split(comments))
-    flagged = content_word_flag(tokens, stop_words, min_chars)
-    return ranked_phrases(phrase_scores(candidate_phrases(flagged, max_words)))
+    content = content_tokens(tokens, stop_words, min_chars)
+    return ranked_phrases(phrase_scores(candidate_phrases(content, max_words)))
 
 
 def extract_keywords(
