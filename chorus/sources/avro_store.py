@@ -31,30 +31,37 @@ COMMENT_AVRO_SCHEMA = json.dumps(
 AVRO_FORMATS = ["avro", "org.apache.spark.sql.avro.AvroFileFormat"]
 
 
-def avro_format(spark: SparkSession) -> str:
-    for name in AVRO_FORMATS:
-        try:
-            spark.read.format(name).schema("x int").load(
-                spark.conf.get("spark.sql.warehouse.dir", "/") + "/__probe_missing__"
-            )
-        except Exception as e:  # AnalysisException for a missing path means it resolved
-            if "Failed to find data source" in str(e) or "DATA_SOURCE_NOT_FOUND" in str(e):
-                continue
-        return name
-    raise RuntimeError("no Avro data source on the class path")
+def _missing_source(e: Exception) -> bool:
+    text = str(e)
+    return "DATA_SOURCE_NOT_FOUND" in text or "Failed to find data source" in text
 
 
 def write_comments(df: DataFrame, path: str) -> None:
-    fmt = avro_format(df.sparkSession)
-    df.select(*[f.name for f in COMMENT_RECORD.fields]).write.format(fmt).option(
-        "avroSchema", COMMENT_AVRO_SCHEMA
-    ).save(path)
+    """Write comment records as Avro under the declared schema."""
+    for i, fmt in enumerate(AVRO_FORMATS):
+        try:
+            df.select(*[f.name for f in COMMENT_RECORD.fields]).write.format(fmt).option(
+                "avroSchema", COMMENT_AVRO_SCHEMA
+            ).save(path)
+            return
+        except Exception as e:
+            if i + 1 == len(AVRO_FORMATS) or not _missing_source(e):
+                raise
 
 
 def read_comments(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format(avro_format(spark))
-        .option("avroSchema", COMMENT_AVRO_SCHEMA)
-        .schema(COMMENT_RECORD)
-        .load(path)
-    )
+    """Read stored comment records back with the declared schema."""
+    for i, fmt in enumerate(AVRO_FORMATS):
+        try:
+            df = (
+                spark.read.format(fmt)
+                .option("avroSchema", COMMENT_AVRO_SCHEMA)
+                .schema(COMMENT_RECORD)
+                .load(path)
+            )
+            df.schema  # resolves the source now
+            return df
+        except Exception as e:
+            if i + 1 == len(AVRO_FORMATS) or not _missing_source(e):
+                raise
+    raise RuntimeError("unreachable")
