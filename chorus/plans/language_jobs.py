@@ -18,6 +18,12 @@ def fitted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.language_profile_fit(samples).checkpoint(eager=True)
 
 
+def language_profile_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(code, gram, weight): the trigram profiles fitted on all labelled samples."""
+    samples = L.clean_samples(inputs.table(spark, data_dir, "lang_samples"))
+    return L.language_profile_fit(samples)
+
+
 def language_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = inputs.valid_comments(spark, data_dir)
     return L.language_detect(comments, fitted_profiles(spark, data_dir))
