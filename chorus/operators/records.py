@@ -30,9 +30,9 @@ def distinct_positions(log: DataFrame) -> DataFrame:
 
 
 def valid_record_filter(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into a verdict per position and the rejected rows.
+    """Split records into a validity check per position and the rejected rows.
 
-    Returns ``(verdicts, rejected)``: verdicts has (log_partition,
+    Returns ``(checks, rejected)``: checks has (log_partition,
     log_offset, id, valid, reason); rejected keeps the raw text of each
     undecodable record for the quarantine table.
     """
@@ -40,7 +40,7 @@ def valid_record_filter(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         log.select(*POSITION, "id", "corrupt_record", "produced_at")
     )
     bad = F.col("corrupt_record").isNotNull()
-    verdicts = rows.select(
+    checks = rows.select(
         *POSITION,
         "id",
         (~bad).alias("valid"),
@@ -49,7 +49,7 @@ def valid_record_filter(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = rows.where(bad).select(
         *POSITION, "id", "corrupt_record", "produced_at", F.lit("undecodable").alias("reason")
     )
-    return verdicts, rejected
+    return checks, rejected
 
 
 def comment_projection(log: DataFrame) -> DataFrame:

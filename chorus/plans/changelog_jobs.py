@@ -34,7 +34,7 @@ def latest_value_per_key(spark: SparkSession, data_dir: str, n: int = REPORT_LIM
     return C.latest_value_per_key(changelog_limit(spark, data_dir, n))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as DuckDB SQL (tables registered as views under their names).
 
 COUNT_CHANGELOG_SQL = """
 SELECT seq, key, count(*) OVER (PARTITION BY key ORDER BY seq) AS qty FROM (

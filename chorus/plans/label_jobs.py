@@ -46,7 +46,7 @@ def enriched_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as DuckDB SQL (tables registered as views under their names).
 
 UNLABELLED_COMMENTS_SQL = """
 WITH valid AS (

@@ -90,7 +90,7 @@ def language_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as DuckDB SQL (tables registered as views under their names).
 
 LANGUAGE_NAME_LOOKUP_SQL = """
 SELECT s.sample_id, s.code, coalesce(n.name, 'undefined') AS lang

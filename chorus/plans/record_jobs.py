@@ -14,10 +14,10 @@ def comment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_record_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict per stored position; rejected records go to a quarantine table."""
-    verdicts, rejected = records.valid_record_filter(inputs.comment_log(spark, data_dir))
+    """Validity per stored position; rejected records go to a quarantine table."""
+    checks, rejected = records.valid_record_filter(inputs.comment_log(spark, data_dir))
     rejected.write.parquet(work_dir(spark, "quarantine/comments"))
-    return verdicts
+    return checks
 
 
 def comment_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def sequence_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.sequence_rekey(comment_projection(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as DuckDB SQL (tables registered as views under their names).
 
 COMMENT_PROJECTION_SQL = """
 SELECT DISTINCT log_partition, log_offset, id, subreddit, body, controversiality, score

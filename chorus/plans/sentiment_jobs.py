@@ -98,7 +98,7 @@ def controversiality_by_sentiment(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected results as DuckDB SQL (tables registered as views under their names).
 
 SENTIMENT_LABEL_LATEST_SQL = """
 WITH keyed AS (

@@ -314,8 +314,8 @@ def stream_comment_label_join(spark: SparkSession, comments: str, labels: str) -
     return R.comment_label_join_result(spark, changes)
 
 
-# Reference SQL (DuckDB) for the final results of stream jobs whose
-# batch equivalent SQL can state.
+# Expected final results of stream jobs, as DuckDB SQL, where the
+# batch equivalent can be stated in SQL.
 
 COMMENT_STREAM_SUBSCRIBE_SQL = "SELECT * FROM comment_log"
 
