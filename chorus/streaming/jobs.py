@@ -221,51 +221,44 @@ def stream_dedupe_comments(spark: SparkSession, comments: str) -> DataFrame:
     return R.dedupe_result(spark, changes)
 
 
-_EXPLODED = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("pos", T.IntegerType()),
-        T.StructField("keyword", T.StringType()),
-    ]
-)
+def _live_report(spark, comments, name, enrich, report) -> DataFrame:
+    changes, quarantine, checkpoint = _dirs(spark, f"{name}_report")
+    report_path = work_dir(spark, f"streams/{name}_report/table")
+    run_available(
+        R.start_live_report(
+            comment_stream(spark, comments, max_files=MAX_FILES),
+            enrich,
+            changes,
+            quarantine,
+            report,
+            report_path,
+            checkpoint,
+        )
+    )
+    return spark.read.parquet(report_path)
 
 
-def _keyword_rows(stop_words):
-    def enrich(valid: DataFrame) -> DataFrame:
-        return K.explode_keywords(K.extract_keywords(valid, stop_words))
+def _keywords_of(stop_words):
+    return lambda valid: K.extract_keywords(valid, stop_words)
 
-    return enrich
 
-
-def _live_report(spark, comments, name, enrich, schema, aggregate, finish) -> DataFrame:
-    derived, quarantine, checkpoint = _dirs(spark, f"{name}_enrich")
-    run_available(
-        R.start_distinct_comment_enrichment(
-            comment_stream(spark, comments, max_files=MAX_FILES), enrich, derived, quarantine, checkpoint
-        )
-    )
-    root = work_dir(spark, f"streams/{name}_report")
-    run_available(
-        R.start_count_report(
-            spark, derived, schema, aggregate, finish, f"{root}/report", f"{root}/checkpoint"
-        )
-    )
-    return spark.read.parquet(f"{root}/report")
+def _keyword_counts(current: DataFrame) -> DataFrame:
+    return K.keyword_counts(K.explode_keywords(current))
 
 
 def stream_keyword_counts(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     stops = inputs.table(spark, data_dir, "stop_words")
     return _live_report(
-        spark, comments, "keyword_counts", _keyword_rows(stops), _EXPLODED,
-        R.keyword_running_counts, lambda df: df.select("keyword", "qty", "first_id"),
+        spark, comments, "keyword_counts", _keywords_of(stops),
+        lambda cur: _keyword_counts(cur).select("keyword", "qty", "first_id"),
     )
 
 
 def stream_top_keywords_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     stops = inputs.table(spark, data_dir, "stop_words")
     return _live_report(
-        spark, comments, "top_keywords", _keyword_rows(stops), _EXPLODED,
-        R.keyword_running_counts, R.top_keywords_finish(),
+        spark, comments, "top_keywords", _keywords_of(stops),
+        lambda cur: K.top_keywords(_keyword_counts(cur)),
     )
 
 
@@ -276,20 +269,16 @@ def stream_language_report(spark: SparkSession, comments: str, data_dir: str) ->
     def enrich(valid: DataFrame) -> DataFrame:
         return L.language_enrich(valid, profiles, names).select("id", "lang")
 
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("lang", T.StringType())])
-    return _live_report(spark, comments, "language", enrich, schema, R.count_by("lang"), lambda d: d)
+    return _live_report(spark, comments, "language", enrich, R.count_by("lang"))
 
 
 def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     from chorus.operators import sentiment as SE
 
     lexicon = inputs.table(spark, data_dir, "sentiment_lexicon")
-    schema = T.StructType(
-        [T.StructField("id", T.LongType()), T.StructField("sentiment", T.StringType())]
-    )
     return _live_report(
-        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon), schema,
-        R.count_by("sentiment"), lambda d: d,
+        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon),
+        R.count_by("sentiment"),
     )
 
 

@@ -6,11 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions.text import strict_long
-from chorus.operators import keywords as K
 from chorus.schemas import COMMENT_FIELDS
 from chorus.streaming.io import BatchTable
 
@@ -18,65 +16,53 @@ POSITION = ["log_partition", "log_offset"]
 _DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def start_distinct_comment_enrichment(
+def start_live_report(
     stream: DataFrame,
     enrich: Callable[[DataFrame], DataFrame],
-    derived: BatchTable,
+    changes: BatchTable,
     quarantine: BatchTable,
+    report: Callable[[DataFrame], DataFrame],
+    report_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Enrich each valid comment id once, however often it is sent or landed.
-
-    The dedupe key is the id for decodable records and the position for
-    undecodable ones, so one state store covers both and a copy arriving
-    days later is still recognised.
+    """Enrich each valid comment id once and rewrite a report every trigger.
+
+    One stateful aggregate keeps, per valid comment id, its copy with the
+    smallest position (and, per undecodable record, that record), however
+    far apart in the stream the copies arrive. Each trigger receives the
+    keys whose kept copy was updated: undecodable records go to quarantine,
+    comments are enriched and stored with their position. The report is
+    ``report`` over the current value of every id, which is its stored
+    change with the smallest position.
     """
     key = F.when(
         F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
     ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        quarantine.write(
-            batch.where(F.col("corrupt_record").isNotNull()).drop("_key"), batch_id
-        )
-        valid = batch.where(F.col("corrupt_record").isNull()).select("id", *COMMENT_FIELDS)
-        derived.write(enrich(valid), batch_id)
-        batch.unpersist()
-
-    return (
-        stream.withColumn("_key", key)
-        .dropDuplicates(["_key"])
-        .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
-        .start()
+    kept = stream.withColumn("_key", key).groupBy("_key").agg(
+        F.min(
+            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
+        ).alias("r")
     )
 
-
-def start_count_report(
-    spark: SparkSession,
-    derived: BatchTable,
-    schema: T.StructType,
-    aggregate: Callable[[DataFrame], DataFrame],
-    finish: Callable[[DataFrame], DataFrame],
-    report_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Keep running aggregates over a derived stream; rewrite the report each batch.
-
-    ``aggregate`` is a streaming aggregation kept in the state store;
-    complete mode hands its whole result to ``finish`` every trigger.
-    """
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(report_path)
+        rows = batch.select("r.*").persist()
+        quarantine.write(rows.where(F.col("corrupt_record").isNotNull()), batch_id)
+        valid = rows.where(F.col("corrupt_record").isNull())
+        enriched = enrich(valid.select("id", *COMMENT_FIELDS)).join(
+            valid.select("id", *POSITION), "id"
+        )
+        changes.write(enriched, batch_id)
+        rows.unpersist()
+        stored = changes.read(batch.sparkSession).drop("batch_id")
+        value_cols = [c for c in stored.columns if c not in ("id", *POSITION)]
+        current = stored.groupBy("id").agg(
+            F.min(F.struct(*POSITION, *value_cols)).alias("_c")
+        ).select("id", *[F.col(f"_c.{c}").alias(c) for c in value_cols])
+        report(current).write.mode("overwrite").parquet(report_path)
 
     return (
-        aggregate(derived.read_stream(spark, schema))
-        .writeStream.outputMode("complete")
+        kept.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _DEFAULT_TRIGGER))
@@ -88,18 +74,6 @@ def count_by(col: str) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.groupBy(col).agg(F.count(F.lit(1)).alias("qty"))
 
 
-def keyword_running_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("qty"),
-        F.min("id").alias("first_id"),
-        F.min_by("pos", "id").alias("first_pos"),
-    )
-
-
-def top_keywords_finish(n: int = K.TOP_KEYWORDS) -> Callable[[DataFrame], DataFrame]:
-    return lambda counts: K.top_keywords(counts, n)
-
-
 def start_stream_dedupe(
     stream: DataFrame, changes: BatchTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
