@@ -1,21 +1,23 @@
 from chorus.operators.model_enrich import model_enrich
 
 
-def failing_factory():
-    calls = {"n": 0}
+def make_factory():
+    """A scorer factory defined in a function, so it ships with the task."""
 
-    def score(text):
-        calls["n"] += 1
-        if text == "boom":
-            raise ValueError("cannot score")
-        return "long" if len(text or "") > 5 else "short"
+    def factory():
+        def score(text):
+            if text == "boom":
+                raise ValueError("cannot score")
+            return "long" if len(text or "") > 5 else "short"
 
-    return score
+        return score
+
+    return factory
 
 
 def test_failing_row_gets_fallback(spark):
     df = spark.createDataFrame([(1, "hello world"), (2, "boom"), (3, "hi")], "id long, body string")
-    out = {r.id: (r.label, r.error) for r in model_enrich(df, failing_factory).collect()}
+    out = {r.id: (r.label, r.error) for r in model_enrich(df, make_factory()).collect()}
     assert out[1] == ("long", None)
     assert out[2][0] == "undefined" and "cannot score" in out[2][1]
     assert out[3] == ("short", None)
@@ -23,6 +25,6 @@ def test_failing_row_gets_fallback(spark):
 
 def test_keeps_every_row_and_column(spark, sf01):
     comments = spark.read.parquet(f"{sf01}/comment_log.parquet").select("id", "body")
-    out = model_enrich(comments, failing_factory)
+    out = model_enrich(comments, make_factory())
     assert out.count() == comments.count()
     assert out.columns == ["id", "body", "label", "error"]
