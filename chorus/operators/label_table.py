@@ -2,11 +2,15 @@
 
 The table holds every valid comment id with its keywords, and the outside
 label with the largest (log_partition, log_offset) seen for it. Labels may
-arrive before their comment, so every key's best label is kept in a side
-table and joined in when the comment is read. Each merge writes a new
-version (``v=<n>``) from the previous one, so a merge interrupted half way
-leaves the previous version intact, and merging the same input again
-changes nothing: known ids are skipped and the label maximum is stable.
+arrive before their comment, so every key's best label is kept and joined
+in when the table is read.
+
+Each merge writes only a delta as version ``v=<n>``: the comment ids not
+seen in earlier versions (with their keywords) and the labels that beat
+every stored label of their key. The table at version ``n`` is the union
+of the deltas up to ``n``, with the best label per key. Writes therefore
+grow with the batch, not with the table; a merge re-run for the same
+version rewrites the same delta, and merging an input again adds nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +24,10 @@ from chorus.operators import records
 from chorus.operators.labels import parse_label_keys
 
 POSITION = ["log_partition", "log_offset"]
+COMMENTS_SCHEMA = "id bigint, keywords array<string>"
+LABELS_SCHEMA = (
+    "id bigint, log_partition int, log_offset bigint, sentiment string, labelled_at timestamp"
+)
 
 
 class LabelTable:
@@ -33,46 +41,48 @@ class LabelTable:
         self.path = path.rstrip("/")
         self.keywords = keywords
 
-    def _part(self, version: int, name: str) -> str:
-        return f"{self.path}/v={version}/{name}"
-
-    def _read(self, version: int, name: str, schema: str) -> DataFrame:
-        if version < 0:
+    def _deltas(self, name: str, schema: str, upto: int) -> DataFrame:
+        """Union of the ``name`` deltas of versions 0..upto."""
+        if upto < 0:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._part(version, name))
+        root = f"{self.path}/{name}"
+        return (
+            self.spark.read.schema(f"{schema}, v int")
+            .option("basePath", root)
+            .parquet(f"{root}/v=*")
+            .where(F.col("v") <= upto)
+            .drop("v")
+        )
 
-    def merge(self, version: int, comment_rows: DataFrame, label_rows: DataFrame) -> None:
-        """Merge landed comment rows and label rows into version ``version``."""
-        known = self._read(version - 1, "comments", "id bigint, keywords array<string>")
-        fresh = records.comment_dedupe(comment_rows).join(known.select("id"), "id", "left_anti")
-        comments = known.unionByName(self.keywords(fresh).select("id", "keywords"))
-        comments.write.mode("overwrite").parquet(self._part(version, "comments"))
+    def _best_labels(self, labels: DataFrame) -> DataFrame:
+        w = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in POSITION])
+        return labels.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
-        stored = self._read(
-            version - 1,
-            "labels",
-            "id bigint, log_partition int, log_offset bigint, sentiment string, labelled_at timestamp",
+    def merge(self, version: int, comment_rows: DataFrame, label_rows: DataFrame) -> None:
+        """Merge landed comment rows and label rows as version ``version``."""
+        known = self._deltas("comments", COMMENTS_SCHEMA, version - 1).select("id")
+        fresh = records.comment_dedupe(comment_rows).join(known, "id", "left_anti")
+        self.keywords(fresh).select("id", "keywords").write.mode("overwrite").parquet(
+            f"{self.path}/comments/v={version}"
         )
+
+        stored = self._best_labels(self._deltas("labels", LABELS_SCHEMA, version - 1))
         parsed, _ = parse_label_keys(label_rows)
-        incoming = parsed.select(
-            "id", *POSITION, "sentiment", F.col("produced_at").alias("labelled_at")
+        incoming = self._best_labels(
+            parsed.select("id", *POSITION, "sentiment", F.col("produced_at").alias("labelled_at"))
         )
-        w = Window.partitionBy("id").orderBy(*[F.col(c).desc() for c in POSITION])
-        labels = (
-            stored.unionByName(incoming)
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1)
-            .drop("_rn")
+        s = stored.select("id", *[F.col(c).alias(f"_s_{c}") for c in POSITION])
+        better = incoming.join(s, "id", "left").where(
+            F.col("_s_log_partition").isNull()
+            | (F.struct(*POSITION) > F.struct(*[F.col(f"_s_{c}") for c in POSITION]))
+        )
+        better.select(*incoming.columns).write.mode("overwrite").parquet(
+            f"{self.path}/labels/v={version}"
         )
-        labels.write.mode("overwrite").parquet(self._part(version, "labels"))
 
     def read(self, version: int) -> DataFrame:
-        comments = self._read(version, "comments", "id bigint, keywords array<string>")
-        labels = self._read(
-            version,
-            "labels",
-            "id bigint, log_partition int, log_offset bigint, sentiment string, labelled_at timestamp",
-        )
+        comments = self._deltas("comments", COMMENTS_SCHEMA, version)
+        labels = self._best_labels(self._deltas("labels", LABELS_SCHEMA, version))
         return comments.join(labels, "id", "left").select(
             "id",
             "keywords",

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.operators import keywords as K
-from chorus.operators import language as L
 from chorus.operators import sentiment as S
 from chorus.plans import inputs, keyword_jobs, language_jobs, sentiment_jobs
 from chorus.session import work_dir

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from chorus.operators import keywords as K
 from chorus.operators import sketches

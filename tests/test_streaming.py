@@ -1,8 +1,5 @@
 import datetime as dt
-import os
-import uuid
 
-from pyspark.sql import functions as F
 
 from chorus.operators import keywords as K
 from chorus.operators import records
@@ -27,30 +24,15 @@ def log_rows():
 
 
 def land(spark, data, files=3):
-    folder = work_dir(spark, f"test-landing-{uuid.uuid4().hex}")
+    folder = work_dir(spark, "test-landing")
     df = spark.createDataFrame(data, COMMENT_LOG)
     df.repartitionByRange(files, "log_offset").write.parquet(folder)
     return folder, df
 
 
-def data_dir(spark, sf01):
-    return sf01
-
-
 def test_stream_dedupe_equals_batch(spark):
     folder, df = land(spark, log_rows())
-    got = rows(jobs.stream_dedupe_comments(spark, folder))
-    want = rows(records.comment_dedupe(df).select(*jobs.R.dedupe_result(spark, _empty_changes(spark)).columns))
-    assert got == want
-
-
-def _empty_changes(spark):
-    from chorus.streaming.io import BatchTable
-
-    path = work_dir(spark, "empty-changes")
-    schema = "id long, c struct<log_partition:int,log_offset:bigint,produced_at:timestamp,subreddit:string,body:string,controversiality:string,score:string>"
-    spark.createDataFrame([], schema).write.parquet(f"{path}/batch_id=0")
-    return BatchTable(path)
+    assert rows(jobs.stream_dedupe_comments(spark, folder)) == rows(records.comment_dedupe(df))
 
 
 def test_keyword_service_and_counts_equal_batch(spark, sf01):
