@@ -36,12 +36,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
-    elif not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    if not session.sparkContext.getCheckpointDir():
+        # Checkpoints go to spark.checkpoint.dir when set, else to a folder of this run.
+        root = session.conf.get("spark.checkpoint.dir", None)
+        session.sparkContext.setCheckpointDir(root or tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
