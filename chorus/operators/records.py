@@ -132,3 +132,15 @@ def sequence_rekey(projection: DataFrame, bucket: int = SEQUENCE_BUCKET) -> Data
     return global_sequence(
         projection.select(*POSITION, "id"), POSITION, position_bucket(bucket)
     ).select(*POSITION, "id", "seq")
+
+
+def first_in_arrival_order(df: DataFrame, n: int, seq_col: str = "seq") -> DataFrame:
+    """The first ``n`` rows by (log_partition, log_offset), numbered 0..n-1.
+
+    An ordered limit keeps each partition's best ``n`` rows before one
+    merge, so the work after the scan is bounded by ``n`` times the number
+    of partitions rather than by the table; the numbering runs over at
+    most ``n`` rows.
+    """
+    first = df.orderBy(*POSITION).limit(n)
+    return first.withColumn(seq_col, F.row_number().over(Window.orderBy(*POSITION)) - 1)

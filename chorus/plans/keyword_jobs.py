@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.text import community
@@ -99,26 +99,17 @@ def keyword_report_limited(spark: SparkSession, data_dir: str, n: int = 9459) ->
     """
     log = inputs.comment_log(spark, data_dir)
     arrivals = records.comment_projection(log).select(*records.POSITION, "id")
-    kw_path = work_dir(spark, "comment_keywords")
-    K.extract_keywords(records.comment_dedupe(log), _stops(spark, data_dir)).write.parquet(
-        kw_path
-    )
-    kw = spark.read.parquet(kw_path)
-    # Each arrival owns as many update numbers as its id has keywords.
-    numbered = records.global_sequence(
-        arrivals.join(kw, "id").withColumn("_k", F.size("keywords")),
-        records.POSITION,
-        records.position_bucket(),
-        "first_update",
-        weight="_k",
-    )
-    updates = numbered.where(F.col("first_update") < n).select(
-        "first_update", F.posexplode("keywords").alias("pos", "keyword")
-    )
-    first = updates.where(F.col("first_update") + F.col("pos") < n)
-    counts = first.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("qty"),
-        F.min(F.col("first_update") + F.col("pos")).alias("first_id"),
+    kw = K.extract_keywords(records.comment_dedupe(log), _stops(spark, data_dir))
+    # Every arrival with keywords holds at least one update, so the first n
+    # updates lie within the first n such arrivals: an ordered limit bounds
+    # the rest of the work by n.
+    contributing = arrivals.join(kw.where(F.size("keywords") > 0), "id")
+    first = records.first_in_arrival_order(contributing, n)
+    updates = first.select("seq", F.posexplode("keywords").alias("pos", "keyword"))
+    w = Window.orderBy("seq", "pos")
+    numbered = updates.withColumn("u", F.row_number().over(w) - 1).where(F.col("u") < n)
+    counts = numbered.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("qty"), F.min("u").alias("first_id")
     ).withColumn("first_pos", F.lit(0))
     return K.top_keywords(counts)
 

@@ -76,10 +76,16 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_report_limited(spark: SparkSession, data_dir: str, n: int = 5000) -> DataFrame:
-    """Counts over the first ``n`` valid records in arrival order, retries included."""
+    """Counts over the first ``n`` valid records in arrival order, retries included.
+
+    Only the comments among those records are language-detected.
+    """
     log = inputs.comment_log(spark, data_dir)
-    first = records.sequence_rekey(records.comment_projection(log)).where(F.col("seq") < n)
-    langs = enriched(spark, data_dir, records.comment_dedupe(log)).select("id", "lang")
+    first = records.first_in_arrival_order(
+        records.comment_projection(log).select(*records.POSITION, "id"), n
+    )
+    needed = records.comment_dedupe(log).join(first.select("id").distinct(), "id", "left_semi")
+    langs = enriched(spark, data_dir, needed).select("id", "lang")
     return count_by_lang(first.join(langs, "id"))
 
 

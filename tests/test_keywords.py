@@ -175,3 +175,22 @@ def test_group_top_k_matches_brute_force(spark, sf01):
         for i, (kw, (qty, _)) in enumerate(order, 1):
             want[(c, i)] = (kw, qty)
     assert got == want
+
+
+def test_limited_report_matches_full_numbering(spark, sf01):
+    from chorus.plans import record_jobs
+
+    n = 9459
+    seq = record_jobs.sequence_rekey(spark, sf01)
+    kw = keyword_jobs.comment_keywords(spark, sf01)
+    updates = sorted(
+        (r.seq, r.pos, r.keyword)
+        for r in seq.join(kw, "id").select("seq", F.posexplode("keywords").alias("pos", "keyword")).collect()
+    )[:n]
+    qty, first = {}, {}
+    for i, (_, _, k) in enumerate(updates):
+        qty[k] = qty.get(k, 0) + 1
+        first.setdefault(k, i)
+    want = [(k, qty[k]) for k in sorted(qty, key=lambda k: (-qty[k], first[k]))[:10]]
+    got = [(r.keyword, r.qty) for r in keyword_jobs.keyword_report_limited(spark, sf01).orderBy("rank").collect()]
+    assert got == want

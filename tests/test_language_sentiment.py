@@ -73,3 +73,13 @@ def test_trained_model_quality(spark, sf01):
     acc = test.agg(F.avg((F.col("sentiment") == F.col("label")).cast("double"))).first()[0]
     top = test.groupBy("label").count().orderBy(F.desc("count")).first()[1] / test.count()
     assert acc >= 0.75 and acc >= top + 0.1
+
+
+def test_limited_language_report_matches_full_numbering(spark, sf01):
+    from chorus.plans import record_jobs
+
+    seq = record_jobs.sequence_rekey(spark, sf01).where("seq < 5000")
+    langs = language_jobs.enriched(spark, sf01).select("id", "lang")
+    want = {r.lang: r["count"] for r in seq.join(langs, "id").groupBy("lang").count().collect()}
+    got = {r.lang: r.qty for r in language_jobs.language_report_limited(spark, sf01).collect()}
+    assert got == want and sum(got.values()) == 5000
