@@ -290,6 +290,18 @@ def stream_sentiment_label_counts(spark: SparkSession, labels: str) -> DataFrame
     return R.latest_label_counts(spark, changes)
 
 
+def stream_count_changelog(spark: SparkSession, labels: str) -> DataFrame:
+    """The label stream's count changelog per sentiment, built trigger by trigger."""
+    changes, _, checkpoint = _dirs(spark, "count_changelog")
+    totals = work_dir(spark, "streams/count_changelog/totals")
+    run_available(
+        R.start_count_changelog(
+            label_stream(spark, labels, max_files=MAX_FILES), "sentiment", changes, totals, checkpoint
+        )
+    )
+    return changes.read(spark).drop("batch_id")
+
+
 def stream_comment_label_join(spark: SparkSession, comments: str, labels: str) -> DataFrame:
     changes, _, checkpoint = _dirs(spark, "comment_label_join")
     run_available(

@@ -180,3 +180,61 @@ def comment_label_join_result(spark: SparkSession, changes: BatchTable) -> DataF
         F.col("l.sentiment").alias("sentiment"),
         F.col("l.labelled_at").alias("labelled_at"),
     )
+
+
+def start_count_changelog(
+    stream: DataFrame,
+    key: str,
+    changelog: BatchTable,
+    totals_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Emit (seq, key, qty) for every streamed record: the count changelog.
+
+    Records are taken in (log_partition, log_offset) order within each
+    micro-batch and micro-batches in arrival order. Per trigger, the
+    batch is numbered after the records of earlier triggers, the running
+    count per key is the bucketed prefix sum of ``changelog.count_changelog``
+    (never one task per key), and each key's total from earlier triggers is
+    added from a small versioned totals table (one row per key). A trigger
+    re-run after a failure reads and writes the same versions.
+    """
+    from chorus.functions.sizing import bounded_broadcast
+    from chorus.operators import changelog as C
+    from chorus.operators import records
+
+    def totals(spark: SparkSession, version: int) -> DataFrame:
+        if version < 0:
+            return spark.createDataFrame([], "key string, total bigint")
+        return spark.read.parquet(f"{totals_root}/v={version}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = totals(spark, batch_id - 1).persist()
+        offset = before.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        numbered = records.global_sequence(
+            batch.select(*POSITION, F.col(key).alias("_k")), POSITION, records.position_bucket()
+        ).withColumn("seq", F.col("seq") + F.lit(offset))
+        log = C.count_changelog(numbered, "_k")
+        prev = bounded_broadcast(before.select(F.col("key"), F.col("total").alias("_prev")))
+        out = log.join(prev, "key", "left").select(
+            "seq", "key", (F.col("qty") + F.coalesce("_prev", F.lit(0))).alias("qty")
+        )
+        changelog.write(out, batch_id)
+        added = numbered.groupBy(F.col("_k").alias("key")).agg(F.count(F.lit(1)).alias("total"))
+        (
+            before.unionByName(added)
+            .groupBy("key")
+            .agg(F.sum("total").alias("total"))
+            .write.mode("overwrite")
+            .parquet(f"{totals_root}/v={batch_id}")
+        )
+        before.unpersist()
+
+    return (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or _DEFAULT_TRIGGER))
+        .start()
+    )
