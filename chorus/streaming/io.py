@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.schemas import COMMENT_LOG, SENTIMENT_OUT
@@ -46,6 +47,18 @@ class BatchTable:
             reader = reader.schema(schema)
         return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
+    def read_before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """Rows of the batches stored before ``batch_id``."""
+        if batch_id <= 0:
+            return spark.createDataFrame([], schema)
+        return (
+            spark.read.schema(f"{schema}, batch_id bigint")
+            .option("basePath", self.path)
+            .parquet(f"{self.path}/batch_id=*")
+            .where(F.col("batch_id") < batch_id)
+            .drop("batch_id")
+        )
+
     def read_stream(self, spark: SparkSession, schema) -> DataFrame:
         return (
             spark.readStream.schema(schema)

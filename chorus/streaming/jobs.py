@@ -262,6 +262,23 @@ def stream_top_keywords_report(spark: SparkSession, comments: str, data_dir: str
     )
 
 
+def _live_counts(spark, comments, name, enrich, group) -> DataFrame:
+    changes, quarantine, checkpoint = _dirs(spark, f"{name}_report")
+    report_root = work_dir(spark, f"streams/{name}_report/table")
+    run_available(
+        R.start_live_counts(
+            comment_stream(spark, comments, max_files=MAX_FILES),
+            enrich,
+            group,
+            changes,
+            quarantine,
+            report_root,
+            checkpoint,
+        )
+    )
+    return spark.read.parquet(f"{report_root}/current")
+
+
 def stream_language_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     profiles = _profiles(spark, data_dir)
     names = inputs.table(spark, data_dir, "lang_names")
@@ -269,16 +286,15 @@ def stream_language_report(spark: SparkSession, comments: str, data_dir: str) ->
     def enrich(valid: DataFrame) -> DataFrame:
         return L.language_enrich(valid, profiles, names).select("id", "lang")
 
-    return _live_report(spark, comments, "language", enrich, R.count_by("lang"))
+    return _live_counts(spark, comments, "language", enrich, "lang")
 
 
 def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     from chorus.operators import sentiment as SE
 
     lexicon = inputs.table(spark, data_dir, "sentiment_lexicon")
-    return _live_report(
-        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon),
-        R.count_by("sentiment"),
+    return _live_counts(
+        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon), "sentiment"
     )
 
 

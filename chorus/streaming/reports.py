@@ -70,6 +70,88 @@ def start_live_report(
     )
 
 
+def start_live_counts(
+    stream: DataFrame,
+    enrich: Callable[[DataFrame], DataFrame],
+    group: str,
+    changes: BatchTable,
+    quarantine: BatchTable,
+    report_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Comments per ``group`` value, kept exact by a delta per trigger.
+
+    Like ``start_live_report``, each valid comment id counts once with the
+    value of its earliest copy. Per trigger, the ids whose kept copy was
+    updated are looked up among the values stored by earlier triggers; an
+    id whose kept copy changed moves from its old value to its new one, a
+    new id adds one. The report version of the trigger is the previous
+    version plus those moves, so a trigger's cost grows with its own input
+    and the (small) report, not with every id seen so far. The newest
+    report is also written to ``<report_root>/current``.
+    """
+    key = F.when(
+        F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
+    ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
+    kept = stream.withColumn("_key", key).groupBy("_key").agg(
+        F.min(
+            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
+        ).alias("r")
+    )
+    stored_schema = f"id bigint, {group} string, log_partition int, log_offset bigint"
+
+    def report_version(spark: SparkSession, version: int) -> DataFrame:
+        if version < 0:
+            return spark.createDataFrame([], f"{group} string, qty bigint")
+        return spark.read.parquet(f"{report_root}/v={version}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("r.*").persist()
+        quarantine.write(rows.where(F.col("corrupt_record").isNotNull()), batch_id)
+        valid = rows.where(F.col("corrupt_record").isNull())
+        now = enrich(valid.select("id", *COMMENT_FIELDS)).join(
+            valid.select("id", *POSITION), "id"
+        ).select("id", group, *POSITION).persist()
+        changes.write(now, batch_id)
+        earlier = changes.read_before(spark, batch_id, stored_schema).join(
+            now.select("id"), "id", "left_semi"
+        )
+        prev = earlier.groupBy("id").agg(F.min(F.struct(*POSITION, group)).alias("_p"))
+        moved = now.join(prev, "id", "left").where(
+            F.col("_p").isNull()
+            | (F.struct(*POSITION) != F.struct(*[F.col(f"_p.{c}") for c in POSITION]))
+        )
+        delta = moved.select(F.col(group), F.lit(1).alias("qty")).unionByName(
+            moved.where(F.col("_p").isNotNull()).select(
+                F.col(f"_p.{group}").alias(group), F.lit(-1).alias("qty")
+            )
+        )
+        report = (
+            report_version(spark, batch_id - 1)
+            .select(group, F.col("qty").cast("long"))
+            .unionByName(delta.select(group, F.col("qty").cast("long")))
+            .groupBy(group)
+            .agg(F.sum("qty").alias("qty"))
+            .where(F.col("qty") > 0)
+        )
+        report.write.mode("overwrite").parquet(f"{report_root}/v={batch_id}")
+        spark.read.parquet(f"{report_root}/v={batch_id}").write.mode("overwrite").parquet(
+            f"{report_root}/current"
+        )
+        now.unpersist()
+        rows.unpersist()
+
+    return (
+        kept.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or _DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 def count_by(col: str) -> Callable[[DataFrame], DataFrame]:
     return lambda df: df.groupBy(col).agg(F.count(F.lit(1)).alias("qty"))
 

@@ -53,3 +53,36 @@ def test_resume_neither_loses_nor_repeats(spark, sf01):
     positions = [(r.log_partition, r.log_offset) for r in out.collect()]
     assert len(positions) == len(set(positions))
     assert len(positions) == records.comment_projection(df).count()
+
+
+def land_in_order(spark, parts):
+    """Append each list of rows as its own file, one after another."""
+    import time
+
+    folder = work_dir(spark, "test-landing-ordered")
+    for rows_ in parts:
+        spark.createDataFrame(rows_, COMMENT_LOG).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1)
+    return folder
+
+
+def test_live_counts_move_an_id_when_an_earlier_copy_arrives_later(spark, sf01):
+    from chorus.operators import sentiment as S
+
+    def rec(cid, body, off):
+        return (cid, "news", body, "0", "1", None, 0, off, T0)
+
+    # Made-up records: id 1's later-position copy arrives first with another body.
+    late_first = [rec(1, "This is terrible.", 15), rec(2, "I love this.", 16)]
+    early_second = [rec(1, "I love this.", 3), rec(3, "Nothing here.", 4)]
+    folder = land_in_order(spark, [late_first, early_second])
+    got = rows(jobs.stream_sentiment_report(spark, folder, sf01))
+    everything = spark.createDataFrame(late_first + early_second, COMMENT_LOG)
+    lexicon = spark.read.parquet(f"{sf01}/sentiment_lexicon.parquet")
+    want = rows(
+        S.sentiment_classify(records.comment_dedupe(everything), lexicon)
+        .groupBy("sentiment")
+        .count()
+        .withColumnRenamed("count", "qty")
+    )
+    assert got == want == [("neutral", 1), ("positive", 2)]
