@@ -47,6 +47,10 @@ class BatchTable:
             reader = reader.schema(schema)
         return reader.option("basePath", self.path).parquet(f"{self.path}/batch_id=*")
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows stored for one batch."""
+        return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
+
     def read_before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
         """Rows of the batches stored before ``batch_id``."""
         if batch_id <= 0:

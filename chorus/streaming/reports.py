@@ -111,10 +111,12 @@ def start_live_counts(
         rows = batch.select("r.*").persist()
         quarantine.write(rows.where(F.col("corrupt_record").isNotNull()), batch_id)
         valid = rows.where(F.col("corrupt_record").isNull())
-        now = enrich(valid.select("id", *COMMENT_FIELDS)).join(
+        enriched = enrich(valid.select("id", *COMMENT_FIELDS)).join(
             valid.select("id", *POSITION), "id"
-        ).select("id", group, *POSITION).persist()
-        changes.write(now, batch_id)
+        )
+        changes.write(enriched.select("id", group, *POSITION), batch_id)
+        # Later steps read the stored batch, so the enrichment runs once.
+        now = changes.read_batch(spark, batch_id)
         earlier = changes.read_before(spark, batch_id, stored_schema).join(
             now.select("id"), "id", "left_semi"
         )
@@ -140,7 +142,6 @@ def start_live_counts(
         spark.read.parquet(f"{report_root}/v={batch_id}").write.mode("overwrite").parquet(
             f"{report_root}/current"
         )
-        now.unpersist()
         rows.unpersist()
 
     return (
