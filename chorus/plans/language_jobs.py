@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chorus.functions.text import community
+from chorus.functions.text import community, strip_ws
 from chorus.operators import language as L
 from chorus.operators import records
 from chorus.plans import inputs
@@ -31,8 +31,7 @@ def language_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = inputs.table(spark, data_dir, "lang_samples").dropDuplicates(["sample_id"])
-    codes = samples.select("sample_id", F.lower(F.trim(F.col("lang"))).alias("code"))
-    codes = codes.withColumn("code", F.regexp_replace("code", r"\A\s+|\s+\z", ""))
+    codes = samples.select("sample_id", F.lower(strip_ws(F.col("lang"))).alias("code"))
     return L.language_name_lookup(codes, inputs.table(spark, data_dir, "lang_names")).select(
         "sample_id", "code", "lang"
     )

@@ -12,24 +12,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on; callers may override them.
+# Runtime settings the jobs assume; callers may override them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+# Set when building the session for large stream state (dedupe, live reports).
+STATE_STORE_PROVIDER = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs assume (AQE, UTC)."""
+    """Apply the runtime settings that the jobs assume (AQE, UTC, Arrow)."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.streaming.stateStore.providerClass":
-            continue  # static per query; set it at session build time
         spark.conf.set(key, value)
     return spark
 
