@@ -52,6 +52,17 @@ def valid_record_filter(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checks, rejected
 
 
+def undecodable(log: DataFrame) -> DataFrame:
+    """The quarantine rows alone: undecodable records, one per position.
+
+    Filtering first keeps the position dedupe to the few rejected rows.
+    """
+    bad = log.where(F.col("corrupt_record").isNotNull())
+    return distinct_positions(
+        bad.select(*POSITION, "id", "corrupt_record", "produced_at")
+    ).withColumn("reason", F.lit("undecodable"))
+
+
 def comment_projection(log: DataFrame) -> DataFrame:
     """Typed comments, one per distinct position of a decodable record."""
     valid = log.where(F.col("corrupt_record").isNull())

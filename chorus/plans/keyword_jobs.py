@@ -78,8 +78,7 @@ def top_keywords_report(spark: SparkSession, data_dir: str) -> DataFrame:
     written as the report table.
     """
     log = inputs.comment_log(spark, data_dir)
-    _, rejected = records.valid_record_filter(log)
-    rejected.write.parquet(work_dir(spark, "quarantine/comments"))
+    records.undecodable(log).write.parquet(work_dir(spark, "quarantine/comments"))
     kw_path = work_dir(spark, "comment_keywords")
     K.extract_keywords(records.comment_dedupe(log), _stops(spark, data_dir)).write.parquet(
         kw_path

@@ -65,8 +65,7 @@ def language_detect_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, quarantine, dedupe, detect, name, store and count."""
     log = inputs.comment_log(spark, data_dir)
-    _, rejected = records.valid_record_filter(log)
-    rejected.write.parquet(work_dir(spark, "quarantine/comments"))
+    records.undecodable(log).write.parquet(work_dir(spark, "quarantine/comments"))
     enriched_path = work_dir(spark, "comments_with_lang")
     enriched(spark, data_dir, records.comment_dedupe(log)).write.parquet(enriched_path)
     report_path = work_dir(spark, "language_report")

@@ -86,3 +86,15 @@ def test_live_counts_move_an_id_when_an_earlier_copy_arrives_later(spark, sf01):
         .withColumnRenamed("count", "qty")
     )
     assert got == want == [("neutral", 1), ("positive", 2)]
+
+
+def test_dedupe_across_log_partitions(spark):
+    # Made-up records in two log partitions: id 7's copy in partition 0 lands last.
+    def rec(cid, body, part, off):
+        return (cid, "news", body, "0", "1", None, part, off, T0)
+
+    first = [rec(7, "later copy", 1, 0), rec(8, "only", 1, 1)]
+    second = [rec(7, "earlier copy", 0, 50), rec(9, "other", 0, 51)]
+    folder = land_in_order(spark, [first, second])
+    got = {r.id: (r.body, r.log_partition, r.log_offset) for r in jobs.stream_dedupe_comments(spark, folder).collect()}
+    assert got == {7: ("earlier copy", 0, 50), 8: ("only", 1, 1), 9: ("other", 0, 51)}
