@@ -16,6 +16,22 @@ POSITION = ["log_partition", "log_offset"]
 _DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def kept_copies(stream: DataFrame) -> DataFrame:
+    """Per valid comment id its copy with the smallest position, and per
+    undecodable record that record, as one stateful aggregate (column ``r``).
+
+    Update mode emits every key that received input in a trigger.
+    """
+    key = F.when(
+        F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
+    ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
+    return stream.withColumn("_key", key).groupBy("_key").agg(
+        F.min(
+            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
+        ).alias("r")
+    )
+
+
 def start_live_report(
     stream: DataFrame,
     enrich: Callable[[DataFrame], DataFrame],
@@ -36,14 +52,7 @@ def start_live_report(
     ``report`` over the current value of every id, which is its stored
     change with the smallest position.
     """
-    key = F.when(
-        F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
-    ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
-    kept = stream.withColumn("_key", key).groupBy("_key").agg(
-        F.min(
-            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
-        ).alias("r")
-    )
+    kept = kept_copies(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("r.*").persist()
@@ -91,14 +100,7 @@ def start_live_counts(
     and the (small) report, not with every id seen so far. The newest
     report is also written to ``<report_root>/current``.
     """
-    key = F.when(
-        F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
-    ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
-    kept = stream.withColumn("_key", key).groupBy("_key").agg(
-        F.min(
-            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
-        ).alias("r")
-    )
+    kept = kept_copies(stream)
     stored_schema = f"id bigint, {group} string, log_partition int, log_offset bigint"
 
     def report_version(spark: SparkSession, version: int) -> DataFrame:
