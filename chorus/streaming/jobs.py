@@ -299,11 +299,15 @@ def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str) -
 
 
 def stream_sentiment_label_counts(spark: SparkSession, labels: str) -> DataFrame:
+    """Live comments per outside label class, each key counted with its latest label."""
     changes, _, checkpoint = _dirs(spark, "label_counts")
+    report_root = work_dir(spark, "streams/label_counts/table")
     run_available(
-        R.start_latest_labels(label_stream(spark, labels, max_files=MAX_FILES), changes, checkpoint)
+        R.start_live_label_counts(
+            label_stream(spark, labels, max_files=MAX_FILES), changes, report_root, checkpoint
+        )
     )
-    return R.latest_label_counts(spark, changes)
+    return spark.read.parquet(f"{report_root}/current")
 
 
 def stream_count_changelog(spark: SparkSession, labels: str) -> DataFrame:

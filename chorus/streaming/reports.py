@@ -79,6 +79,55 @@ def start_live_report(
     )
 
 
+def apply_count_moves(
+    spark: SparkSession,
+    changes: BatchTable,
+    batch_id: int,
+    group: str,
+    report_root: str,
+    pick,
+) -> None:
+    """Fold one trigger's stored values into the per-``group`` counts.
+
+    ``changes`` holds (id, group, log_partition, log_offset) per trigger; an
+    id's current value is the one whose position ``pick`` (``F.min`` or
+    ``F.max``) selects. The trigger's rows are compared with each id's
+    value from earlier triggers: a new id adds one to its value, an id
+    whose current position changed moves from its old value to its new
+    one. Report version ``batch_id`` is version ``batch_id - 1`` plus those
+    moves; the newest is also copied to ``<report_root>/current``.
+    """
+    schema = f"id bigint, {group} string, log_partition int, log_offset bigint"
+    # One row per id: the stateful aggregate emits each key's all-time best.
+    now = changes.read_batch(spark, batch_id)
+    earlier = changes.read_before(spark, batch_id, schema).join(now.select("id"), "id", "left_semi")
+    prev = earlier.groupBy("id").agg(pick(F.struct(*POSITION, group)).alias("_p"))
+    moved = now.join(prev, "id", "left").where(
+        F.col("_p").isNull()
+        | (F.struct(*POSITION) != F.struct(*[F.col(f"_p.{c}") for c in POSITION]))
+    )
+    delta = moved.select(F.col(group), F.lit(1).alias("qty")).unionByName(
+        moved.where(F.col("_p").isNotNull()).select(
+            F.col(f"_p.{group}").alias(group), F.lit(-1).alias("qty")
+        )
+    )
+    if batch_id > 0:
+        before = spark.read.parquet(f"{report_root}/v={batch_id - 1}")
+    else:
+        before = spark.createDataFrame([], f"{group} string, qty bigint")
+    report = (
+        before.select(group, F.col("qty").cast("long"))
+        .unionByName(delta.select(group, F.col("qty").cast("long")))
+        .groupBy(group)
+        .agg(F.sum("qty").alias("qty"))
+        .where(F.col("qty") > 0)
+    )
+    report.write.mode("overwrite").parquet(f"{report_root}/v={batch_id}")
+    spark.read.parquet(f"{report_root}/v={batch_id}").write.mode("overwrite").parquet(
+        f"{report_root}/current"
+    )
+
+
 def start_live_counts(
     stream: DataFrame,
     enrich: Callable[[DataFrame], DataFrame],
@@ -101,13 +150,6 @@ def start_live_counts(
     report is also written to ``<report_root>/current``.
     """
     kept = kept_copies(stream)
-    stored_schema = f"id bigint, {group} string, log_partition int, log_offset bigint"
-
-    def report_version(spark: SparkSession, version: int) -> DataFrame:
-        if version < 0:
-            return spark.createDataFrame([], f"{group} string, qty bigint")
-        return spark.read.parquet(f"{report_root}/v={version}")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("r.*").persist()
@@ -117,33 +159,7 @@ def start_live_counts(
             valid.select("id", *POSITION), "id"
         )
         changes.write(enriched.select("id", group, *POSITION), batch_id)
-        # Later steps read the stored batch, so the enrichment runs once.
-        now = changes.read_batch(spark, batch_id)
-        earlier = changes.read_before(spark, batch_id, stored_schema).join(
-            now.select("id"), "id", "left_semi"
-        )
-        prev = earlier.groupBy("id").agg(F.min(F.struct(*POSITION, group)).alias("_p"))
-        moved = now.join(prev, "id", "left").where(
-            F.col("_p").isNull()
-            | (F.struct(*POSITION) != F.struct(*[F.col(f"_p.{c}") for c in POSITION]))
-        )
-        delta = moved.select(F.col(group), F.lit(1).alias("qty")).unionByName(
-            moved.where(F.col("_p").isNotNull()).select(
-                F.col(f"_p.{group}").alias(group), F.lit(-1).alias("qty")
-            )
-        )
-        report = (
-            report_version(spark, batch_id - 1)
-            .select(group, F.col("qty").cast("long"))
-            .unionByName(delta.select(group, F.col("qty").cast("long")))
-            .groupBy(group)
-            .agg(F.sum("qty").alias("qty"))
-            .where(F.col("qty") > 0)
-        )
-        report.write.mode("overwrite").parquet(f"{report_root}/v={batch_id}")
-        spark.read.parquet(f"{report_root}/v={batch_id}").write.mode("overwrite").parquet(
-            f"{report_root}/current"
-        )
+        apply_count_moves(spark, changes, batch_id, group, report_root, F.min)
         rows.unpersist()
 
     return (
@@ -155,10 +171,6 @@ def start_live_counts(
     )
 
 
-def count_by(col: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.groupBy(col).agg(F.count(F.lit(1)).alias("qty"))
-
-
 def start_stream_dedupe(
     stream: DataFrame, changes: BatchTable, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -189,29 +201,38 @@ def _label_events(labels: DataFrame) -> DataFrame:
     return labels.withColumn("id", strict_long(F.col("msg_key"))).where(F.col("id").isNotNull())
 
 
-def start_latest_labels(
-    labels: DataFrame, changes: BatchTable, checkpoint: str, trigger: dict | None = None
+def start_live_label_counts(
+    labels: DataFrame,
+    changes: BatchTable,
+    report_root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the label at the largest position per comment key (update mode)."""
+    """Comments per outside label class, counting each key's latest label.
+
+    A stateful aggregate keeps the label at the largest position per key;
+    each trigger stores the keys it updated and folds the moves between
+    classes into the report (see ``apply_count_moves``).
+    """
     latest = _label_events(labels).groupBy("id").agg(
-        F.max(F.struct(*POSITION, "sentiment", "produced_at")).alias("l")
+        F.max(F.struct(*POSITION, "sentiment")).alias("l")
     )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changes.write(
+            batch.select("id", "l.sentiment", "l.log_partition", "l.log_offset"), batch_id
+        )
+        apply_count_moves(batch.sparkSession, changes, batch_id, "sentiment", report_root, F.max)
+
     return (
         latest.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: changes.write(b, i))
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or _DEFAULT_TRIGGER))
         .start()
     )
 
 
-def latest_label_counts(spark: SparkSession, changes: BatchTable) -> DataFrame:
-    current = changes.read(spark).groupBy("id").agg(F.max("l").alias("l"))
-    return current.groupBy(F.col("l.sentiment").alias("sentiment")).agg(
-        F.count(F.lit(1)).alias("qty")
-    )
-
-
 def start_comment_label_join(
     comments: DataFrame,
     labels: DataFrame,
