@@ -135,13 +135,16 @@ def rake_reference(body, stop):
 
 
 def test_keywords_match_brute_force_on_table(spark, sf01):
-    comments = keyword_jobs.inputs.valid_comments(spark, sf01)
-    stop = {r.word for r in spark.read.parquet(f"{sf01}/stop_words.parquet").collect()}
-    got = {r.id: r.keywords for r in keyword_jobs.comment_keywords(spark, sf01, comments).collect()}
-    bodies = {r.id: r.body for r in comments.select("id", "body").collect()}
-    assert got.keys() == bodies.keys()
-    bad = [i for i, b in bodies.items() if rake_reference(b, stop) != got[i]]
-    assert not bad, bad[:5]
+    import os
+
+    for folder in (sf01, os.path.join(os.path.dirname(sf01), "odd")):
+        comments = keyword_jobs.inputs.valid_comments(spark, folder)
+        stop = {r.word for r in spark.read.parquet(f"{folder}/stop_words.parquet").collect()}
+        got = {r.id: r.keywords for r in keyword_jobs.comment_keywords(spark, folder, comments).collect()}
+        bodies = {r.id: r.body for r in comments.select("id", "body").collect()}
+        assert got.keys() == bodies.keys()
+        bad = [i for i, b in bodies.items() if rake_reference(b, stop) != got[i]]
+        assert not bad, (folder, bad[:5])
 
 
 def test_keyword_counts_laws(spark, sf01):

@@ -83,3 +83,39 @@ def test_limited_language_report_matches_full_numbering(spark, sf01):
     want = {r.lang: r["count"] for r in seq.join(langs, "id").groupBy("lang").count().collect()}
     got = {r.lang: r.qty for r in language_jobs.language_report_limited(spark, sf01).collect()}
     assert got == want and sum(got.values()) == 5000
+
+
+def classify_reference(body, lexicon):
+    """The sentiment rule written plainly, one comment at a time."""
+    import re
+
+    text = (body or "").lower().replace("’", "'")
+    signs = set()
+    for clause in re.split(r"[.!?,;:\n]", text):
+        words = [w.strip("'") for w in re.findall(r"[a-z']+", clause)]
+        words = [w for w in words if w]
+        for i, w in enumerate(words):
+            if w not in lexicon:
+                continue
+            before = words[max(0, i - 2):i]
+            negated = any(p in ("not", "no", "never") or p.endswith("n't") for p in before)
+            signs.add(-lexicon[w] if negated else lexicon[w])
+    if 1 in signs and -1 in signs:
+        return "mixed"
+    if 1 in signs:
+        return "positive"
+    if -1 in signs:
+        return "negative"
+    return "neutral"
+
+
+def test_classifier_matches_plain_rule_on_tables(spark, sf01):
+    import os
+
+    for folder in (sf01, os.path.join(os.path.dirname(sf01), "odd")):
+        lex = {r.word.lower(): r.polarity for r in spark.read.parquet(f"{folder}/sentiment_lexicon.parquet").collect()}
+        comments = sentiment_jobs.inputs.valid_comments(spark, folder)
+        got = {r.id: r.sentiment for r in sentiment_jobs.sentiment_classify(spark, folder).collect()}
+        bodies = {r.id: r.body for r in comments.select("id", "body").collect()}
+        bad = [i for i, b in bodies.items() if classify_reference(b, lex) != got[i]]
+        assert not bad, bad[:5]
