@@ -119,3 +119,49 @@ def test_classifier_matches_plain_rule_on_tables(spark, sf01):
         bodies = {r.id: r.body for r in comments.select("id", "body").collect()}
         bad = [i for i, b in bodies.items() if classify_reference(b, lex) != got[i]]
         assert not bad, bad[:5]
+
+
+def test_crosstab_laws(spark, sf01):
+    from chorus.functions.text import community
+
+    comments = sentiment_jobs.inputs.valid_comments(spark, sf01)
+    per_comm = {
+        r.community: r["count"]
+        for r in comments.groupBy(community(F.col("subreddit")).alias("community")).count().collect()
+    }
+    by_lang = {}
+    for r in language_jobs.language_by_subreddit(spark, sf01).collect():
+        by_lang[r.community] = by_lang.get(r.community, 0) + r.qty
+    assert by_lang == per_comm
+    shares = {}
+    for r in sentiment_jobs.sentiment_by_subreddit(spark, sf01).collect():
+        shares[r.community] = shares.get(r.community, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in shares.values()) and shares.keys() == per_comm.keys()
+    per_class = {r.sentiment: r.qty for r in sentiment_jobs.sentiment_counts(spark, sf01).collect()}
+    sums = {}
+    for r in sentiment_jobs.sentiment_by_language(spark, sf01).collect():
+        sums[r.sentiment] = sums.get(r.sentiment, 0) + r.qty
+    assert sums == per_class
+
+
+def test_controversiality_rules(spark, sf01):
+    import re
+
+    classes = {r.id: r.sentiment for r in sentiment_jobs.sentiment_classify(spark, sf01).collect()}
+    want = {}
+    for r in sentiment_jobs.inputs.valid_comments(spark, sf01).collect():
+        w = want.setdefault(classes[r.id], {"comments": 0, "controversial": 0, "scores": []})
+        w["comments"] += 1
+        if r.controversiality is not None and r.controversiality.strip(" \t\n\x0b\f\r") == "1":
+            w["controversial"] += 1
+        s = (r.score or "").strip(" \t\n\x0b\f\r") if r.score is not None else None
+        if s is not None and re.fullmatch(r"-?[0-9]+", s):
+            w["scores"].append(int(s))
+    got = {r.sentiment: r for r in sentiment_jobs.controversiality_by_sentiment(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert (g.comments, g.controversial, g.scored) == (w["comments"], w["controversial"], len(w["scores"]))
+        if w["scores"]:
+            assert (g.min_score, g.max_score) == (min(w["scores"]), max(w["scores"]))
+            assert abs(g.avg_score - sum(w["scores"]) / len(w["scores"])) < 1e-9
