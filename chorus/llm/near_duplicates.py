@@ -13,11 +13,12 @@ most shingles first. Both documents rank equal parts alike, so a similar
 pair always has a sent part in common, and parts that say little (none or
 one shingle) are hardly ever sent.
 
-Copies with equal shingles are one node throughout. Nodes that share a
-part are first compared with the smallest of them. Only nodes that this
-leaves in different components are then compared with each other, after a
-test of small sketches, so large groups of copies cost no more than their
-size and no link is lost.
+Copies with equal shingles are one node throughout. Each node is first
+compared with one other that it shares a part with, the smallest, and if
+that leaves them unconnected with the largest. Only nodes that are still
+in different components are then compared with each other, after a test
+of their sketches, so large groups of copies cost no more than their size
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ class Sketcher:
 
     @staticmethod
     def small_sketch(own: np.ndarray, band: int) -> np.ndarray:
-        """A parity sketch of 2**band bits, at least 64, as 64-bit numbers."""
-        size = max(64, 1 << band)
+        """A parity sketch of two to four bits for each shingle, at least 64, as 64-bit numbers."""
+        size = max(64, 4 << band)
         odd = np.flatnonzero(np.bincount((own & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1)
         bits = np.zeros(size, np.uint8)
         bits[odd] = 1
@@ -180,20 +181,20 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     sent = stored.filter(F.col("keys").isNotNull()).select("node", F.explode("keys").alias("key"))
     same = Window.partitionBy("key")
     spread = sent.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-    shared = cut_lineage(spark, spread.filter(F.col("low") != F.col("high")).select("key", "node", "low"), "shared-parts")
+    shared = cut_lineage(spark, spread.filter(F.col("low") != F.col("high")), "shared-parts")
     nodes = rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("of_doc"))
     nodes = cut_lineage(spark, nodes, "nodes")
 
-    stars = shared.filter(F.col("low") != F.col("node")).select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
-    stars = cut_lineage(spark, stars, "pairs")
-    links = cut_lineage(spark, verified(docs, nodes, stars, sketcher), "links")
+    nearest_low = shared.groupBy(F.col("node").alias("b")).agg(F.min("low").alias("a")).filter(F.col("a") != F.col("b"))
+    tested = cut_lineage(spark, nearest_low.select("a", "b"), "pairs")
+    links = cut_lineage(spark, verified(docs, nodes, tested, sketcher), "links")
     found = components(links)
-
-    rest = _unlinked_pairs(stored, shared, found, sketcher).join(stars, ["a", "b"], "left_anti")
-    rest = cut_lineage(spark, rest, "pairs")
-    if not rest.isEmpty():
-        links = links.union(verified(docs, nodes, rest, sketcher))
-        found = components(links)
+    for more in (_unlinked_to_high, _unlinked_pairs):
+        pairs = cut_lineage(spark, more(stored, shared, found, sketcher).join(tested, ["a", "b"], "left_anti"), "pairs")
+        if not pairs.isEmpty():
+            tested = tested.union(pairs)
+            links = cut_lineage(spark, links.union(verified(docs, nodes, pairs, sketcher)), "links")
+            found = components(links)
 
     labelled = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.filter(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -202,6 +203,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     )
 
 
+def _unlinked_to_high(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """For each node, the largest node that it shares a part with, if that is in another component."""
+    highs = shared.groupBy("node").agg(F.max("high").alias("high")).filter(F.col("node") != F.col("high"))
+    of_high = found.select(F.col("node").alias("high"), F.col("component").alias("of_high"))
+    placed = highs.join(found, "node", "left").join(of_high, "high", "left")
+    apart = ~F.coalesce(F.col("component") == F.col("of_high"), F.lit(False))
+    return placed.filter(apart).select(F.col("high").alias("a"), F.col("node").alias("b"))
+
+
 def _unlinked_pairs(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Pairs of nodes that share a part, are in different components, and may be similar by their small sketches."""
     same = Window.partitionBy("key")
