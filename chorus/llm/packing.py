@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chorus.functions.shipping import ship_by_value
 from chorus.llm.cutting_stock import plan
-from chorus.llm.tokenizing import PieceEncoder, byte_level_encoder, id_bytes, vocabulary_text
+from chorus.llm.tokenizing import byte_level_encoder, long_pieces, vocabulary_text
 from chorus.session import cut_lineage
 
 CLASSES = 128
@@ -39,11 +39,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_i
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(byte_level_encoder(vocabulary), id_bytes)
+        to_ids = byte_level_encoder(vocabulary)
         for batch in batches:
             rows, size = [], 0
-            for doc, parts in zip(batch.column(0).to_pylist(), encoder(x.as_py() for x in batch.column(1))):
-                ids = b"".join(parts) + end
+            for doc, source in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = to_ids(long_pieces(source.as_py() or ""))[0].astype("<u4").tobytes() + end
                 n = len(ids) // 4
                 for a in range(0, n, length):
                     rows.append((doc, a, min(length, n - a), n, ids[4 * a : 4 * (a + length)]))

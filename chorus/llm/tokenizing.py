@@ -120,6 +120,15 @@ def byte_level_encoder(vocabulary: str) -> Encode:
     return encode
 
 
+def long_pieces(text: str, size: int = 500_000) -> list[str]:
+    """``text`` in pieces of at least ``size`` characters, for encoders that are fast on long texts."""
+    pieces, a, cut = [], 0, re.compile(r" (?=\S)")
+    while len(text) - a > size and (m := cut.search(text, a + size)):
+        pieces.append(text[a : m.start()])
+        a = m.start()
+    return [*pieces, text[a:]] if text else []
+
+
 def id_counts(ids: np.ndarray, offsets: np.ndarray) -> list[int]:
     return np.diff(offsets).tolist()
 

@@ -72,16 +72,16 @@ class SeverityModel:
 
 
 def telling_keys(keys: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
-    """Features found in clearly more toxic texts than their share of all texts explains."""
+    """Features whose share of toxic texts is higher than chance explains, given how many features there are."""
     names = np.unique(keys[toxic[text]])
     where = np.minimum(np.searchsorted(names, keys), len(names) - 1)
     seen = names[where] == keys
     once = np.unique(where[seen] * len(toxic) + text[seen])
     where, marked = once // len(toxic), toxic[once % len(toxic)]
     n1, n0 = np.bincount(where[marked], minlength=len(names)), np.bincount(where[~marked], minlength=len(names))
-    rate1, rate0 = (n1 + 0.1) / (toxic.sum() + 1), (n0 + 0.5) / ((~toxic).sum() + 1)
-    gain = n1 * np.log(rate1 / rate0)
-    good = (n1 >= 2) & (rate1 > 4 * rate0) & (n1 > 2 * n0)
+    n, share = n1 + n0, toxic.mean()
+    gain = n1 * np.log(n1 / n / share) + n0 * np.log(np.maximum(n0, 1e-9) / n / (1 - share))
+    good = (n1 > 2 * n0) & (gain > 0.6 * np.log(len(names) + 1))
     order = np.argsort(-gain[good], kind="stable")[:most]
     return np.sort(names[good][order])
 
