@@ -6,6 +6,8 @@ comment stream and the outside label stream); ``data_dir`` holds the
 lookup tables and labelled samples. All outputs, checkpoints and
 quarantine tables go below the shared checkpoint folder. Pass a
 ``trigger`` such as ``{"processingTime": "1 minute"}`` to run live.
+A trigger takes all files that have arrived; set the session's
+``spark.chorus.maxFilesPerTrigger`` to work through a backlog in steps.
 """
 
 from __future__ import annotations
@@ -25,7 +27,13 @@ from chorus.streaming import reports as R
 from chorus.streaming import services as S
 from chorus.streaming.io import BatchTable, comment_stream, label_stream, run_available
 
-MAX_FILES = 1
+FILES_SETTING = "spark.chorus.maxFilesPerTrigger"
+
+
+def _max_files(spark: SparkSession) -> int | None:
+    """How many landed files a trigger may take: all there are, unless the session sets a limit."""
+    limit = spark.conf.get(FILES_SETTING, None)
+    return int(limit) if limit else None
 
 
 def _dirs(spark: SparkSession, name: str) -> tuple[BatchTable, BatchTable, str]:
@@ -54,7 +62,7 @@ def _run_service(spark, comments, enrich, name, trigger=None) -> DataFrame:
     out, quarantine, checkpoint = _dirs(spark, name)
     run_available(
         S.start_service(
-            comment_stream(spark, comments, max_files=MAX_FILES), enrich, out, quarantine, checkpoint, trigger
+            comment_stream(spark, comments, max_files=_max_files(spark)), enrich, out, quarantine, checkpoint, trigger
         )
     )
     return out.read(spark).drop("batch_id")
@@ -85,7 +93,7 @@ def stream_fanout(spark: SparkSession, comments: str, data_dir: str) -> DataFram
     for name, enrich in services.items():
         out, quarantine, checkpoint = _dirs(spark, f"fanout_{name}")
         q = S.start_service(
-            comment_stream(spark, comments, max_files=MAX_FILES), enrich, out, quarantine, checkpoint
+            comment_stream(spark, comments, max_files=_max_files(spark)), enrich, out, quarantine, checkpoint
         )
         started[name] = (q, out)
     for q, _ in started.values():
@@ -97,28 +105,27 @@ def stream_fanout(spark: SparkSession, comments: str, data_dir: str) -> DataFram
     return lang.join(sent, pos).join(kw, pos)
 
 
-def stream_resume(
-    spark: SparkSession, comments: str, data_dir: str, timeout_s: float = 600
-) -> DataFrame:
+def stream_resume(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
     """Run the keyword service live, stop it after its first micro-batch,
     then restart it from the same checkpoint and run it to the end."""
     out, quarantine, checkpoint = _dirs(spark, "resume")
     enrich = keyword_service(spark, data_dir)
     first = S.start_service(
-        comment_stream(spark, comments, max_files=MAX_FILES),
+        comment_stream(spark, comments, max_files=_max_files(spark)),
         enrich,
         out,
         quarantine,
         checkpoint,
         {"processingTime": "1 second"},
     )
-    deadline = time.time() + timeout_s
-    while first.isActive and not first.recentProgress and time.time() < deadline:
+    while first.isActive and not first.recentProgress:
         time.sleep(0.5)
+    if first.exception() is not None:
+        raise first.exception()
     first.stop()
     run_available(
         S.start_service(
-            comment_stream(spark, comments, max_files=MAX_FILES), enrich, out, quarantine, checkpoint
+            comment_stream(spark, comments, max_files=_max_files(spark)), enrich, out, quarantine, checkpoint
         )
     )
     return out.read(spark).drop("batch_id")
@@ -128,7 +135,7 @@ def comment_stream_subscribe(spark: SparkSession, comments: str) -> DataFrame:
     """Every stored record, replays and undecodable ones included, via a file sink."""
     root = work_dir(spark, "streams/subscribe")
     q = (
-        comment_stream(spark, comments, max_files=MAX_FILES)
+        comment_stream(spark, comments, max_files=_max_files(spark))
         .writeStream.format("parquet")
         .option("path", f"{root}/out")
         .option("checkpointLocation", f"{root}/checkpoint")
@@ -143,7 +150,7 @@ def comment_stream_publish(spark: SparkSession, comments: str) -> DataFrame:
     """Publish each decodable record once per position to an append-only folder."""
     root = work_dir(spark, "streams/publish")
     published = (
-        comment_stream(spark, comments, max_files=MAX_FILES)
+        comment_stream(spark, comments, max_files=_max_files(spark))
         .where(F.col("corrupt_record").isNull())
         .dropDuplicates(["log_partition", "log_offset"])
         .select(*[f.name for f in COMMENT_RECORD.fields])
@@ -163,7 +170,7 @@ def typed_stream_view(spark: SparkSession, labels: str, name: str = "sentiment_l
     """Declare a typed view over the label stream (twice) and store ``SELECT *``."""
     root = work_dir(spark, "streams/view")
     for _ in range(2):
-        label_stream(spark, labels, max_files=MAX_FILES).select(
+        label_stream(spark, labels, max_files=_max_files(spark)).select(
             "msg_key", "sentiment"
         ).createOrReplaceTempView(name)
     q = (
@@ -183,7 +190,7 @@ def derived_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFra
     out, quarantine, checkpoint = _dirs(spark, "derived_source")
     run_available(
         S.start_service(
-            comment_stream(spark, comments, max_files=MAX_FILES),
+            comment_stream(spark, comments, max_files=_max_files(spark)),
             keyword_service(spark, data_dir),
             out,
             quarantine,
@@ -216,7 +223,7 @@ def derived_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFra
 def stream_dedupe_comments(spark: SparkSession, comments: str) -> DataFrame:
     changes, _, checkpoint = _dirs(spark, "dedupe")
     run_available(
-        R.start_stream_dedupe(comment_stream(spark, comments, max_files=MAX_FILES), changes, checkpoint)
+        R.start_stream_dedupe(comment_stream(spark, comments, max_files=_max_files(spark)), changes, checkpoint)
     )
     return R.dedupe_result(spark, changes)
 
@@ -226,7 +233,7 @@ def _live_report(spark, comments, name, enrich, report) -> DataFrame:
     report_path = work_dir(spark, f"streams/{name}_report/table")
     run_available(
         R.start_live_report(
-            comment_stream(spark, comments, max_files=MAX_FILES),
+            comment_stream(spark, comments, max_files=_max_files(spark)),
             enrich,
             changes,
             quarantine,
@@ -267,7 +274,7 @@ def _live_counts(spark, comments, name, enrich, group) -> DataFrame:
     report_root = work_dir(spark, f"streams/{name}_report/table")
     run_available(
         R.start_live_counts(
-            comment_stream(spark, comments, max_files=MAX_FILES),
+            comment_stream(spark, comments, max_files=_max_files(spark)),
             enrich,
             group,
             changes,
@@ -304,7 +311,7 @@ def stream_sentiment_label_counts(spark: SparkSession, labels: str) -> DataFrame
     report_root = work_dir(spark, "streams/label_counts/table")
     run_available(
         R.start_live_label_counts(
-            label_stream(spark, labels, max_files=MAX_FILES), changes, report_root, checkpoint
+            label_stream(spark, labels, max_files=_max_files(spark)), changes, report_root, checkpoint
         )
     )
     return spark.read.parquet(f"{report_root}/current")
@@ -316,7 +323,7 @@ def stream_count_changelog(spark: SparkSession, labels: str) -> DataFrame:
     totals = work_dir(spark, "streams/count_changelog/totals")
     run_available(
         R.start_count_changelog(
-            label_stream(spark, labels, max_files=MAX_FILES), "sentiment", changes, totals, checkpoint
+            label_stream(spark, labels, max_files=_max_files(spark)), "sentiment", changes, totals, checkpoint
         )
     )
     return changes.read(spark).drop("batch_id")
@@ -326,8 +333,8 @@ def stream_comment_label_join(spark: SparkSession, comments: str, labels: str) -
     changes, _, checkpoint = _dirs(spark, "comment_label_join")
     run_available(
         R.start_comment_label_join(
-            comment_stream(spark, comments, max_files=MAX_FILES),
-            label_stream(spark, labels, max_files=MAX_FILES),
+            comment_stream(spark, comments, max_files=_max_files(spark)),
+            label_stream(spark, labels, max_files=_max_files(spark)),
             changes,
             checkpoint,
         )

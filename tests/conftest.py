@@ -33,6 +33,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.chorus.maxFilesPerTrigger", "1")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
