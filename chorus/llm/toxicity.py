@@ -26,6 +26,9 @@ SENT_ROWS = 2_000
 
 def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all words' beginnings, and the text each is from: two keys for a word of over four bytes."""
+    if len(texts) > SENT_ROWS:
+        parts = [(word_starts(texts.slice(i, SENT_ROWS)), i) for i in range(0, len(texts), SENT_ROWS)]
+        return np.concatenate([k for (k, _), _ in parts]), np.concatenate([t + i for (_, t), i in parts])
     raw, offsets = text_bytes(texts)
     letter = np.zeros(256, np.uint64)
     letter[65:91] = letter[97:123] = np.arange(97, 123)
