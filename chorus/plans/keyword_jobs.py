@@ -131,3 +131,16 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     classes = S.sentiment_classify(comments, inputs.table(spark, data_dir, "sentiment_lexicon"))
     exploded = K.explode_keywords(kw).join(classes.hint("merge"), "id")
     return K.top_keywords_by_group(exploded, "sentiment", n)
+
+
+def keyword_trend_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many comments of each UTC day hold a keyword, and the change from the day before."""
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(produced_at) / 86400000000) as int))")
+    days = inputs.valid_comments(spark, data_dir).select("id", day.alias("day"))
+    counts = explode_keywords(spark, data_dir).select("id", "keyword").join(days, "id").groupBy("day", "keyword").agg(
+        F.count("*").alias("qty")
+    )
+    earlier = Window.partitionBy("keyword").orderBy("day")
+    was_yesterday = F.lag("day").over(earlier) == F.date_sub("day", 1)
+    before = F.when(was_yesterday, F.lag("qty").over(earlier)).otherwise(0)
+    return counts.withColumn("change", F.col("qty") - before)

@@ -1,10 +1,11 @@
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
 
 from chorus.operators import keywords as K
 from chorus.plans import keyword_jobs
-from tests.conftest import rows
+from tests.conftest import data_dir, rows
 
 STOPS = ["is", "for", "and", "the", "of", "i", "t", "don't"]
 
@@ -197,3 +198,15 @@ def test_limited_report_matches_full_numbering(spark, sf01):
     want = [(k, qty[k]) for k in sorted(qty, key=lambda k: (-qty[k], first[k]))[:10]]
     got = [(r.keyword, r.qty) for r in keyword_jobs.keyword_report_limited(spark, sf01).orderBy("rank").collect()]
     assert got == want
+
+
+def test_daily_counts_sum_to_all_counts(spark):
+    data = data_dir("sf0.001")
+    total, by_day = {}, {}
+    for r in keyword_jobs.keyword_trend_by_day(spark, data).collect():
+        total[r.keyword] = total.get(r.keyword, 0) + r.qty
+        by_day[r.day, r.keyword] = r
+    assert total == {r.keyword: r.qty for r in keyword_jobs.keyword_counts(spark, data).collect()}
+    for (day, keyword), r in by_day.items():
+        before = by_day.get((day - dt.timedelta(days=1), keyword))
+        assert r.change == r.qty - (before.qty if before else 0)
