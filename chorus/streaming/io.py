@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +33,25 @@ def label_stream(
 class BatchTable:
     """A table made of one sub-folder per micro-batch, ``batch_id=<n>``.
 
-    Writing a batch replaces that batch's folder, so a batch replayed after
-    a failure is stored once. Readers see the union of all batches.
+    A batch is written beside the table and appears in it at once, whole.
+    A batch replayed after a failure is left as it was first published, so
+    neither readers nor streams that follow the table see a row twice.
+    Readers see the union of all batches.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        paths = df.sparkSession._jvm.org.apache.hadoop.fs
+        final = paths.Path(f"{self.path}/batch_id={batch_id}")
+        files = final.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf())
+        if files.exists(final):
+            return
+        unpublished = f"{self.path}/_unpublished/{uuid.uuid4().hex}"
+        df.write.parquet(unpublished)
+        if not files.rename(paths.Path(unpublished), final):
+            raise OSError(f"could not publish {final}")
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read

@@ -4,8 +4,10 @@ available input is processed and returns the stored result.
 ``comments`` and ``labels`` are folders of landed parquet files (the
 comment stream and the outside label stream); ``data_dir`` holds the
 lookup tables and labelled samples. All outputs, checkpoints and
-quarantine tables go below the shared checkpoint folder. Pass a
-``trigger`` such as ``{"processingTime": "1 minute"}`` to run live.
+quarantine tables go to ``folder``: a job called again with the same folder
+goes on where it stopped. Without one, each call begins anew in a fresh
+folder below the shared checkpoint folder. Pass a ``trigger`` such as
+``{"processingTime": "1 minute"}`` to run live, until the query is stopped.
 A trigger takes all files that have arrived; set the session's
 ``spark.chorus.maxFilesPerTrigger`` to work through a backlog in steps.
 """
@@ -28,6 +30,7 @@ from chorus.streaming import services as S
 from chorus.streaming.io import BatchTable, comment_stream, label_stream, run_available
 
 FILES_SETTING = "spark.chorus.maxFilesPerTrigger"
+CATCH_UP = {"availableNow": True}
 
 
 def _max_files(spark: SparkSession) -> int | None:
@@ -36,8 +39,8 @@ def _max_files(spark: SparkSession) -> int | None:
     return int(limit) if limit else None
 
 
-def _dirs(spark: SparkSession, name: str) -> tuple[BatchTable, BatchTable, str]:
-    root = work_dir(spark, f"streams/{name}")
+def _dirs(spark: SparkSession, name: str, folder: str | None = None) -> tuple[BatchTable, BatchTable, str]:
+    root = folder or work_dir(spark, f"streams/{name}")
     return BatchTable(f"{root}/out"), BatchTable(f"{root}/quarantine"), f"{root}/checkpoint"
 
 
@@ -58,8 +61,8 @@ def keyword_service(spark, data_dir):
     return S.keyword_enricher(inputs.table(spark, data_dir, "stop_words"))
 
 
-def _run_service(spark, comments, enrich, name, trigger=None) -> DataFrame:
-    out, quarantine, checkpoint = _dirs(spark, name)
+def _run_service(spark, comments, enrich, name, folder, trigger) -> DataFrame:
+    out, quarantine, checkpoint = _dirs(spark, name, folder)
     run_available(
         S.start_service(
             comment_stream(spark, comments, max_files=_max_files(spark)), enrich, out, quarantine, checkpoint, trigger
@@ -68,16 +71,16 @@ def _run_service(spark, comments, enrich, name, trigger=None) -> DataFrame:
     return out.read(spark).drop("batch_id")
 
 
-def language_enrich_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
-    return _run_service(spark, comments, language_service(spark, data_dir), "language_service")
+def language_enrich_stream(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_service(spark, comments, language_service(spark, data_dir), "language_service", folder, trigger)
 
 
-def sentiment_enrich_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
-    return _run_service(spark, comments, sentiment_service(spark, data_dir), "sentiment_service")
+def sentiment_enrich_stream(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_service(spark, comments, sentiment_service(spark, data_dir), "sentiment_service", folder, trigger)
 
 
-def keyword_enrich_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
-    return _run_service(spark, comments, keyword_service(spark, data_dir), "keyword_service")
+def keyword_enrich_stream(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_service(spark, comments, keyword_service(spark, data_dir), "keyword_service", folder, trigger)
 
 
 def stream_fanout(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
@@ -131,24 +134,24 @@ def stream_resume(spark: SparkSession, comments: str, data_dir: str) -> DataFram
     return out.read(spark).drop("batch_id")
 
 
-def comment_stream_subscribe(spark: SparkSession, comments: str) -> DataFrame:
+def comment_stream_subscribe(spark: SparkSession, comments: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Every stored record, replays and undecodable ones included, via a file sink."""
-    root = work_dir(spark, "streams/subscribe")
+    root = folder or work_dir(spark, "streams/subscribe")
     q = (
         comment_stream(spark, comments, max_files=_max_files(spark))
         .writeStream.format("parquet")
         .option("path", f"{root}/out")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
     run_available(q)
     return spark.read.parquet(f"{root}/out")
 
 
-def comment_stream_publish(spark: SparkSession, comments: str) -> DataFrame:
+def comment_stream_publish(spark: SparkSession, comments: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Publish each decodable record once per position to an append-only folder."""
-    root = work_dir(spark, "streams/publish")
+    root = folder or work_dir(spark, "streams/publish")
     published = (
         comment_stream(spark, comments, max_files=_max_files(spark))
         .where(F.col("corrupt_record").isNull())
@@ -159,7 +162,7 @@ def comment_stream_publish(spark: SparkSession, comments: str) -> DataFrame:
         published.writeStream.format("parquet")
         .option("path", f"{root}/comments")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
     run_available(q)
@@ -220,17 +223,18 @@ def derived_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFra
     return spark.read.parquet(f"{root}/stream")
 
 
-def stream_dedupe_comments(spark: SparkSession, comments: str) -> DataFrame:
-    changes, _, checkpoint = _dirs(spark, "dedupe")
+def stream_dedupe_comments(spark: SparkSession, comments: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    changes, _, checkpoint = _dirs(spark, "dedupe", folder)
     run_available(
-        R.start_stream_dedupe(comment_stream(spark, comments, max_files=_max_files(spark)), changes, checkpoint)
+        R.start_stream_dedupe(comment_stream(spark, comments, max_files=_max_files(spark)), changes, checkpoint, trigger)
     )
     return R.dedupe_result(spark, changes)
 
 
-def _live_report(spark, comments, name, enrich, report) -> DataFrame:
-    changes, quarantine, checkpoint = _dirs(spark, f"{name}_report")
-    report_path = work_dir(spark, f"streams/{name}_report/table")
+def _live_report(spark, comments, name, enrich, report, folder, trigger) -> DataFrame:
+    folder = folder or work_dir(spark, f"streams/{name}_report")
+    changes, quarantine, checkpoint = _dirs(spark, name, folder)
+    report_path = f"{folder}/table"
     run_available(
         R.start_live_report(
             comment_stream(spark, comments, max_files=_max_files(spark)),
@@ -240,6 +244,7 @@ def _live_report(spark, comments, name, enrich, report) -> DataFrame:
             report,
             report_path,
             checkpoint,
+            trigger,
         )
     )
     return spark.read.parquet(report_path)
@@ -253,25 +258,26 @@ def _keyword_counts(current: DataFrame) -> DataFrame:
     return K.keyword_counts(K.explode_keywords(current))
 
 
-def stream_keyword_counts(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
+def stream_keyword_counts(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     stops = inputs.table(spark, data_dir, "stop_words")
     return _live_report(
         spark, comments, "keyword_counts", _keywords_of(stops),
-        lambda cur: _keyword_counts(cur).select("keyword", "qty", "first_id"),
+        lambda cur: _keyword_counts(cur).select("keyword", "qty", "first_id"), folder, trigger,
     )
 
 
-def stream_top_keywords_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
+def stream_top_keywords_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     stops = inputs.table(spark, data_dir, "stop_words")
     return _live_report(
         spark, comments, "top_keywords", _keywords_of(stops),
-        lambda cur: K.top_keywords(_keyword_counts(cur)),
+        lambda cur: K.top_keywords(_keyword_counts(cur)), folder, trigger,
     )
 
 
-def _live_counts(spark, comments, name, enrich, group) -> DataFrame:
-    changes, quarantine, checkpoint = _dirs(spark, f"{name}_report")
-    report_root = work_dir(spark, f"streams/{name}_report/table")
+def _live_counts(spark, comments, name, enrich, group, folder, trigger) -> DataFrame:
+    folder = folder or work_dir(spark, f"streams/{name}_report")
+    changes, quarantine, checkpoint = _dirs(spark, name, folder)
+    report_root = f"{folder}/table"
     run_available(
         R.start_live_counts(
             comment_stream(spark, comments, max_files=_max_files(spark)),
@@ -281,62 +287,66 @@ def _live_counts(spark, comments, name, enrich, group) -> DataFrame:
             quarantine,
             report_root,
             checkpoint,
+            trigger,
         )
     )
     return spark.read.parquet(f"{report_root}/current")
 
 
-def stream_language_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
+def stream_language_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     profiles = _profiles(spark, data_dir)
     names = inputs.table(spark, data_dir, "lang_names")
 
     def enrich(valid: DataFrame) -> DataFrame:
         return L.language_enrich(valid, profiles, names).select("id", "lang")
 
-    return _live_counts(spark, comments, "language", enrich, "lang")
+    return _live_counts(spark, comments, "language", enrich, "lang", folder, trigger)
 
 
-def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
+def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     from chorus.operators import sentiment as SE
 
     lexicon = inputs.table(spark, data_dir, "sentiment_lexicon")
     return _live_counts(
-        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon), "sentiment"
+        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon), "sentiment", folder, trigger
     )
 
 
-def stream_sentiment_label_counts(spark: SparkSession, labels: str) -> DataFrame:
+def stream_sentiment_label_counts(spark: SparkSession, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Live comments per outside label class, each key counted with its latest label."""
-    changes, _, checkpoint = _dirs(spark, "label_counts")
-    report_root = work_dir(spark, "streams/label_counts/table")
+    folder = folder or work_dir(spark, "streams/label_counts")
+    changes, _, checkpoint = _dirs(spark, "label_counts", folder)
+    report_root = f"{folder}/table"
     run_available(
         R.start_live_label_counts(
-            label_stream(spark, labels, max_files=_max_files(spark)), changes, report_root, checkpoint
+            label_stream(spark, labels, max_files=_max_files(spark)), changes, report_root, checkpoint, trigger
         )
     )
     return spark.read.parquet(f"{report_root}/current")
 
 
-def stream_count_changelog(spark: SparkSession, labels: str) -> DataFrame:
+def stream_count_changelog(spark: SparkSession, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The label stream's count changelog per sentiment, built trigger by trigger."""
-    changes, _, checkpoint = _dirs(spark, "count_changelog")
-    totals = work_dir(spark, "streams/count_changelog/totals")
+    folder = folder or work_dir(spark, "streams/count_changelog")
+    changes, _, checkpoint = _dirs(spark, "count_changelog", folder)
+    totals = f"{folder}/totals"
     run_available(
         R.start_count_changelog(
-            label_stream(spark, labels, max_files=_max_files(spark)), "sentiment", changes, totals, checkpoint
+            label_stream(spark, labels, max_files=_max_files(spark)), "sentiment", changes, totals, checkpoint, trigger
         )
     )
     return changes.read(spark).drop("batch_id")
 
 
-def stream_comment_label_join(spark: SparkSession, comments: str, labels: str) -> DataFrame:
-    changes, _, checkpoint = _dirs(spark, "comment_label_join")
+def stream_comment_label_join(spark: SparkSession, comments: str, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    changes, _, checkpoint = _dirs(spark, "comment_label_join", folder)
     run_available(
         R.start_comment_label_join(
             comment_stream(spark, comments, max_files=_max_files(spark)),
             label_stream(spark, labels, max_files=_max_files(spark)),
             changes,
             checkpoint,
+            trigger,
         )
     )
     return R.comment_label_join_result(spark, changes)

@@ -1,11 +1,13 @@
 import datetime as dt
 
+import pytest
 
 from chorus.operators import keywords as K
 from chorus.operators import records
 from chorus.schemas import COMMENT_LOG
 from chorus.session import work_dir
 from chorus.streaming import jobs
+from chorus.streaming.io import BatchTable, run_available
 from tests.conftest import rows
 
 T0 = dt.datetime(2030, 4, 1)
@@ -98,3 +100,33 @@ def test_dedupe_across_log_partitions(spark):
     folder = land_in_order(spark, [first, second])
     got = {r.id: (r.body, r.log_partition, r.log_offset) for r in jobs.stream_dedupe_comments(spark, folder).collect()}
     assert got == {7: ("earlier copy", 0, 50), 8: ("only", 1, 1), 9: ("other", 0, 51)}
+
+
+def test_replayed_batch_reaches_subscribers_once(spark):
+    table = BatchTable(work_dir(spark, "test-batches"))
+    table.write(spark.range(5), 0)
+
+    def follow():
+        query = table.read_stream(spark, "id long").writeStream.format("parquet").option("path", f"{table.path}-copy")
+        run_available(query.option("checkpointLocation", f"{table.path}-state").trigger(availableNow=True).start())
+        return spark.read.parquet(f"{table.path}-copy").count()
+
+    assert follow() == 5
+    table.write(spark.range(5), 0)
+    assert follow() == 5 and table.read(spark).count() == 5
+
+
+@pytest.mark.parametrize("name", ["publish", "service", "dedupe", "sentiment_report", "keyword_counts"])
+def test_restarted_job_goes_on_where_it_stopped(spark, sf01, name):
+    job = {
+        "publish": lambda comments, folder: jobs.comment_stream_publish(spark, comments, folder=folder),
+        "service": lambda comments, folder: jobs.sentiment_enrich_stream(spark, comments, sf01, folder=folder),
+        "dedupe": lambda comments, folder: jobs.stream_dedupe_comments(spark, comments, folder=folder),
+        "sentiment_report": lambda comments, folder: jobs.stream_sentiment_report(spark, comments, sf01, folder=folder),
+        "keyword_counts": lambda comments, folder: jobs.stream_keyword_counts(spark, comments, sf01, folder=folder),
+    }[name]
+    landed, folder, data = work_dir(spark, "test-landing"), work_dir(spark, "test-job"), log_rows()
+    for part in (data[:14], data[14:]):
+        spark.createDataFrame(part, COMMENT_LOG).coalesce(1).write.mode("append").parquet(landed)
+        got = rows(job(landed, folder))
+    assert got == rows(job(landed, None))
