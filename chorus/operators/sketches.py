@@ -1,13 +1,8 @@
 """Bounded-memory estimates: heavy hitters, distinct counts, quantiles.
 
-Heavy hitters: each partition builds a mergeable Misra-Gries summary
-(Misra and Gries, 1982; Agarwal et al., "Mergeable Summaries", 2012) of
-at most ``k = ceil(1 / eps)`` counters, batch by batch on the executors.
-A value dropped from every partition's summary occurs at most
-``sum(n_p / (k + 1)) < eps * N`` times, so the union of the summaries
-holds every value above ``eps * N``. The candidates are then counted
-exactly in a second pass that keeps state only for them, so memory is
-bounded by ``partitions * k`` whatever the vocabulary size.
+Heavy hitters come from Spark's frequent-items sketch (``approx_top_k``),
+which every task fills for its own rows before the sketches are merged, so
+memory is bounded whatever the vocabulary size.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``) and
 quantiles Spark's ``percentile_approx``; both are partial aggregates
@@ -18,58 +13,39 @@ from __future__ import annotations
 
 import math
 
-from chorus.functions.shipping import ship_by_value
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from chorus.functions.sizing import bounded_broadcast
 
 EPS = 0.001
-
-
-def misra_gries_candidates(values: DataFrame, col: str, eps: float = EPS) -> DataFrame:
-    """Distinct ``col`` values that may occur more than ``eps * N`` times."""
-    k = math.ceil(1.0 / eps)
-
-    def summarise(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count and drop what falls to zero.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({col: pd.Series(counters.index, dtype=object)})
-
-    schema = T.StructType([T.StructField(col, T.StringType())])
-    return values.select(col).mapInPandas(summarise, schema).distinct()
+MOST_TRACKED = 1_000_000  # the most values that approx_top_k can track
 
 
 def heavy_hitter_counts(values: DataFrame, col: str, eps: float = EPS) -> DataFrame:
-    """(col, est) for every value above ``eps * N`` and possibly a few more.
+    """(col, est) for every value that makes up ``eps`` of all rows, and possibly more.
 
-    ``est`` is the exact count of each candidate: the second pass joins the
-    values to the candidate set (broadcast when its row count is within the
-    lookup bound) and aggregates only those.
+    ``est`` is off by less than ``eps / 4`` of all rows.
     """
-    candidates = bounded_broadcast(misra_gries_candidates(values, col, eps).checkpoint(eager=True))
-    return (
-        values.select(col)
-        .join(candidates, col)
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("est"))
-    )
+    tracked = min(math.ceil(16 / eps), MOST_TRACKED)
+    top = F.expr(f"approx_top_k({col}, {tracked}, {tracked})")
+    found = values.where(F.col(col).isNotNull()).agg(top.alias("_top")).select(F.explode("_top").alias("_t"))
+    return found.select(F.col("_t.item").alias(col), F.col("_t.count").cast("long").alias("est"))
+
 
+def top_values(values: DataFrame, col: str, n: int, eps: float = EPS) -> DataFrame:
+    """(rank, col, est): ``n`` values with the highest estimates, ties by value.
 
-def top_by_estimate(estimates: DataFrame, col: str, n: int) -> DataFrame:
-    """(rank, col, est): the ``n`` highest estimates, ties by value."""
-    top = estimates.orderBy(F.col("est").desc(), col).limit(n)
-    w = Window.orderBy(F.col("est").desc(), col)
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), col, "est")
+    Where fewer than ``n`` values are frequent enough for an estimate, any
+    others fill the places, counted exactly. Only these ``n`` rows pass
+    through the driver.
+    """
+    best = heavy_hitter_counts(values, col, eps).orderBy(F.col("est").desc(), col).limit(n).collect()
+    if len(best) < n:
+        others = values.where(F.col(col).isNotNull() & ~F.col(col).isin([r[col] for r in best]))
+        some = [r[col] for r in others.select(col).distinct().limit(n - len(best)).collect()]
+        best += values.where(F.col(col).isin(some)).groupBy(col).agg(F.count("*").alias("est")).collect()
+    best = sorted(((r[col], r["est"]) for r in best), key=lambda x: (-x[1], x[0]))
+    ranked = [(i, value, est) for i, (value, est) in enumerate(best, 1)]
+    return values.sparkSession.createDataFrame(ranked, f"rank int, {col} string, est long")
 
 
 def distinct_per_group(df: DataFrame, group: str, col: str, rsd: float = 0.01) -> DataFrame:
@@ -97,6 +73,3 @@ def quantiles(df: DataFrame, col: str, ps: list[float], accuracy: int = 10_000)
         F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("_i") + 1).alias("p"),
         "value",
     )
-
-
-ship_by_value(__name__)

@@ -9,20 +9,14 @@ from chorus.functions.text import community
 from chorus.operators import keywords as K
 from chorus.operators import sketches
 from chorus.plans import inputs, keyword_jobs, sentiment_jobs
-from chorus.session import cut_lineage
 
 
 def approx_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy-hitter keyword counts; the exploded keywords are stored once and
-    read by both passes (candidate summaries and candidate counts)."""
-    exploded = cut_lineage(
-        spark, keyword_jobs.explode_keywords(spark, data_dir), "exploded_keywords"
-    )
-    return sketches.heavy_hitter_counts(exploded, "keyword")
+    return sketches.heavy_hitter_counts(keyword_jobs.explode_keywords(spark, data_dir), "keyword")
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return sketches.top_by_estimate(approx_keyword_counts(spark, data_dir), "keyword", n)
+    return sketches.top_values(keyword_jobs.explode_keywords(spark, data_dir), "keyword", n)
 
 
 def approx_distinct_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

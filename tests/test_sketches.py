@@ -16,13 +16,23 @@ def test_heavy_hitters_within_bound(spark, sf01):
         assert abs(e - exact[kw]) <= 0.001 * n
 
 
-def test_misra_gries_keeps_heavy_values(spark):
-    # Made-up stream of values: one heavy value among many rare ones.
+def test_heavy_value_among_rare_ones(spark):
+    # Made-up stream of values: one heavy value among many rare ones, and nulls.
     values = spark.createDataFrame(
-        [("hot",)] * 300 + [(f"v{i}",) for i in range(3000)], "keyword string"
+        [("hot",)] * 300 + [(f"v{i}",) for i in range(3000)] + [(None,)] * 9, "keyword string"
     ).repartition(4)
-    cands = {r.keyword for r in sketches.misra_gries_candidates(values, "keyword", 0.01).collect()}
-    assert "hot" in cands
+    est = {r.keyword: r.est for r in sketches.heavy_hitter_counts(values, "keyword", 0.01).collect()}
+    assert None not in est and abs(est["hot"] - 300) <= 33
+
+
+def test_top_values_fill_up_where_none_is_frequent(spark):
+    flat = spark.range(40_000).selectExpr("concat('v', id) as keyword")
+    top = sketches.top_values(flat, "keyword", 10).collect()
+    assert [r["rank"] for r in top] == list(range(1, 11)) and len({r.keyword for r in top}) == 10
+    assert all(abs(r.est - 1) <= 40 for r in top)
+    few = sketches.top_values(spark.createDataFrame([("b",), ("a",), ("b",)], "keyword string"), "keyword", 10)
+    assert [tuple(r) for r in few.collect()] == [(1, "b", 2), (2, "a", 1)]
+    assert sketches.top_values(flat.limit(0), "keyword", 10).count() == 0
 
 
 def test_distinct_estimates(spark, sf01):
