@@ -3,8 +3,8 @@
 ``model_enrich`` appends a label and an error column. The model is built
 once per task by ``scorer_factory`` (not once per row, and never on the
 driver), and is then applied to Arrow batches in ``mapInPandas``. A row
-whose scoring raises gets ``fallback`` as its label and the error text in
-``error``; its neighbours are unaffected. On a stream, use it inside
+whose scoring raises or gives no label gets ``fallback`` as its label and
+what went wrong in ``error``; its neighbours are unaffected. On a stream, use it inside
 ``foreachBatch`` or directly: ``mapInPandas`` is stateless.
 """
 
@@ -38,8 +38,9 @@ def model_enrich(
             labels, errors = [], []
             for text in batch[text_col].tolist():
                 try:
-                    labels.append(score(text))
-                    errors.append(None)
+                    label = score(text)
+                    labels.append(fallback if label is None else label)
+                    errors.append("the model gave no label" if label is None else None)
                 except Exception as e:  # isolate the row, keep going
                     labels.append(fallback)
                     errors.append(f"{type(e).__name__}: {e}")

@@ -25,7 +25,7 @@ from chorus.operators.sentiment import clause_words, negated_words, sentiment_cl
 
 MAX_NEUTRAL = 0.25
 MIN_LEAN = 0.6
-Z = 3.0
+Z = 1.5
 
 
 def wilson_lower(hits, n, z: float):

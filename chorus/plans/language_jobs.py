@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chorus.functions.text import community, strip_ws
 from chorus.operators import language as L
+from chorus.operators import multilingual as M
 from chorus.operators import records
 from chorus.plans import inputs
-from chorus.session import work_dir
+from chorus.session import cut_lineage, work_dir
 
 
 def fitted_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,15 @@ def language_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multilingual_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best two keywords of every comment, by the stop words of its own language."""
+    comments = inputs.valid_comments(spark, data_dir)
+    samples = L.clean_samples(inputs.table(spark, data_dir, "lang_samples"))
+    stops = M.language_stop_words(samples, inputs.table(spark, data_dir, "stop_words")).checkpoint(eager=True)
+    codes = cut_lineage(spark, L.language_detect(comments, fitted_profiles(spark, data_dir)), "comment-languages")
+    return M.multilingual_keywords(comments, codes, stops)
+
+
 # Expected results as DuckDB SQL (tables registered as views under their names).
 
 LANGUAGE_NAME_LOOKUP_SQL = """

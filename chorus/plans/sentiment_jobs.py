@@ -9,6 +9,8 @@ from chorus.functions.text import community, integer_score, strip_ws
 from chorus.operators import labels as LB
 from chorus.operators import sentiment as S
 from chorus.operators import sentiment_model as M
+from chorus.operators.lexicon_model import lexicon_model
+from chorus.operators.model_enrich import model_enrich
 from chorus.plans import inputs, language_jobs
 from chorus.session import work_dir
 
@@ -64,6 +66,23 @@ def sentiment_model_train(spark: SparkSession, data_dir: str, folds: int = 10) -
     return M.predict(comments.select("id", "body"), lexicon)
 
 
+def sentiment_model_accuracy(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
+    """How often the trained model agrees with the outside labels of comments it never saw, per label."""
+    unseen = latest_labels(spark, data_dir).where(F.pmod(F.col("id"), F.lit(folds)) == 0)
+    predicted = sentiment_model_train(spark, data_dir, folds).withColumnRenamed("sentiment", "ours")
+    judged = unseen.join(predicted, "id").groupBy("sentiment").agg(
+        F.count("*").alias("comments"), F.count_if(F.col("sentiment") == F.col("ours")).alias("correct")
+    )
+    return judged.withColumn("accuracy", F.col("correct") / F.col("comments"))
+
+
+def model_enrich_labels(spark: SparkSession, data_dir: str, model=None, fallback: str = "undefined") -> DataFrame:
+    """Label every valid comment with ``model``, a factory as ``model_enrich`` takes it; by default the lexicon's."""
+    model = model or lexicon_model(inputs.table(spark, data_dir, "sentiment_lexicon"))
+    comments = inputs.valid_comments(spark, data_dir).select("id", "body")
+    return model_enrich(comments, model, fallback=fallback).select("id", "label", "error")
+
+
 def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = inputs.valid_comments(spark, data_dir)
     langs = language_jobs.enriched(spark, data_dir, comments).select("id", "lang")

@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
 from chorus.operators import language as L
 from chorus.operators import sentiment as S
 from chorus.plans import language_jobs, sentiment_jobs
+from tests.conftest import data_dir
 
 
 def test_held_out_accuracy(spark, sf01):
@@ -165,3 +167,11 @@ def test_controversiality_rules(spark, sf01):
         if w["scores"]:
             assert (g.min_score, g.max_score) == (min(w["scores"]), max(w["scores"]))
             assert abs(g.avg_score - sum(w["scores"]) / len(w["scores"])) < 1e-9
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
+def test_trained_model_agrees_with_unseen_labels(spark, sf):
+    per_label = sentiment_jobs.sentiment_model_accuracy(spark, data_dir(sf)).collect()
+    comments = sum(r.comments for r in per_label)
+    share = sum(r.correct for r in per_label) / comments
+    assert share >= 0.75 and share >= 0.1 + max(r.comments for r in per_label) / comments

@@ -1,4 +1,5 @@
 from chorus.operators.model_enrich import model_enrich
+from chorus.plans import inputs, sentiment_jobs
 
 
 def make_factory():
@@ -28,3 +29,21 @@ def test_keeps_every_row_and_column(spark, sf01):
     out = model_enrich(comments, make_factory())
     assert out.count() == comments.count()
     assert out.columns == ["id", "body", "label", "error"]
+
+
+def test_no_label_counts_as_a_failure(spark):
+    df = spark.createDataFrame([(1, "x")], "id long, body string")
+    row = model_enrich(df, lambda: lambda text: None, fallback="none").first()
+    assert row.label == "none" and row.error
+
+
+def test_lexicon_model_gives_the_class_of_the_sql_rule(spark, sf01):
+    got = {r.id: r for r in sentiment_jobs.model_enrich_labels(spark, sf01).collect()}
+    want = {r.id: r.sentiment for r in sentiment_jobs.sentiment_classify(spark, sf01).collect()}
+    body = {r.id: r.body for r in inputs.valid_comments(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    for i, r in got.items():
+        if any(c.isalpha() for c in body[i] or ""):
+            assert (r.label, r.error) == (want[i], None)
+        else:
+            assert r.label == "undefined" and r.error
