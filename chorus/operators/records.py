@@ -154,4 +154,15 @@ def first_in_arrival_order(df: DataFrame, n: int, seq_col: str = "seq") -> DataF
     most ``n`` rows.
     """
     first = df.orderBy(*POSITION).limit(n)
-    return first.withColumn(seq_col, F.row_number().over(Window.orderBy(*POSITION)) - 1)
+    number = F.row_number().over(Window.orderBy(*POSITION)) - 1
+    return first.withColumn(seq_col, number.cast("long"))
+
+
+def comments_of(log: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """``comment_dedupe`` for the ids of ``arrivals`` alone.
+
+    Other comments are dropped before the dedupe, so its shuffle holds
+    only copies of the wanted ones.
+    """
+    ids = bounded_broadcast(arrivals.select("id").distinct())
+    return comment_dedupe(log.join(ids, "id", "left_semi"))

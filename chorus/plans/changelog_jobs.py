@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chorus.operators import changelog as C
 from chorus.operators import records
 from chorus.plans import inputs
+from chorus.session import cut_lineage
 
 REPORT_LIMIT = 5000
 
@@ -27,7 +28,13 @@ def count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changelog_limit(spark: SparkSession, data_dir: str, n: int = REPORT_LIMIT) -> DataFrame:
-    return C.changelog_limit(count_changelog(spark, data_dir), n)
+    """The first ``n`` updates, counted over the first ``n`` label rows alone.
+
+    Every label row is one update, so later rows can't change them.
+    """
+    labels = inputs.table(spark, data_dir, "sentiment_out").select(*records.POSITION, "sentiment")
+    first = cut_lineage(spark, records.first_in_arrival_order(labels, n), "first-labels")
+    return C.count_changelog(first, "sentiment").select("seq", "key", F.col("qty").cast("long"))
 
 
 def latest_value_per_key(spark: SparkSession, data_dir: str, n: int = REPORT_LIMIT) -> DataFrame:

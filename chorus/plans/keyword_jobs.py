@@ -9,7 +9,7 @@ from chorus.functions.text import community
 from chorus.operators import keywords as K
 from chorus.operators import records
 from chorus.plans import inputs
-from chorus.session import work_dir
+from chorus.session import cut_lineage, work_dir
 
 
 def _stops(spark, data_dir):
@@ -89,21 +89,31 @@ def top_keywords_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(report_path)
 
 
+def _first_with_keywords(
+    spark: SparkSession, data_dir: str, arrivals: DataFrame, comments: DataFrame, n: int
+) -> DataFrame:
+    """The first ``n`` arrivals whose comment has keywords, with them: they hold at least ``n`` updates."""
+    kw = comment_keywords(spark, data_dir, comments).where(F.size("keywords") > 0)
+    first = records.first_in_arrival_order(arrivals.join(kw, "id"), n)
+    return cut_lineage(spark, first, "first-keywords")
+
+
 def keyword_report_limited(spark: SparkSession, data_dir: str, n: int = 9459) -> DataFrame:
     """Top ten over the first ``n`` keyword updates in arrival order.
 
     Every stored record (producer retries included) is one arrival with
     the keywords of its id; its array elements are updates in (seq, pos)
-    order. The keyword ranking is per id, computed once per valid comment.
+    order. Most arrivals hold an update or two, so the first ``n`` of them
+    nearly always hold enough; only if not are the keywords of all
+    comments extracted.
     """
     log = inputs.comment_log(spark, data_dir)
     arrivals = records.comment_projection(log).select(*records.POSITION, "id")
-    kw = K.extract_keywords(records.comment_dedupe(log), _stops(spark, data_dir))
-    # Every arrival with keywords holds at least one update, so the first n
-    # updates lie within the first n such arrivals: an ordered limit bounds
-    # the rest of the work by n.
-    contributing = arrivals.join(kw.where(F.size("keywords") > 0), "id")
-    first = records.first_in_arrival_order(contributing, n)
+    near = cut_lineage(spark, records.first_in_arrival_order(arrivals, n).drop("seq"), "first-arrivals")
+    first = _first_with_keywords(spark, data_dir, near, records.comments_of(log, near), n)
+    held = first.agg(F.sum(F.size("keywords"))).first()[0] or 0
+    if held < n and near.count() == n:
+        first = _first_with_keywords(spark, data_dir, arrivals, records.comment_dedupe(log), n)
     updates = first.select("seq", F.posexplode("keywords").alias("pos", "keyword"))
     w = Window.orderBy("seq", "pos")
     numbered = updates.withColumn("u", F.row_number().over(w) - 1).where(F.col("u") < n)

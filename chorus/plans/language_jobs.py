@@ -83,8 +83,8 @@ def language_report_limited(spark: SparkSession, data_dir: str, n: int = 5000) -
     first = records.first_in_arrival_order(
         records.comment_projection(log).select(*records.POSITION, "id"), n
     )
-    needed = records.comment_dedupe(log).join(first.select("id").distinct(), "id", "left_semi")
-    langs = enriched(spark, data_dir, needed).select("id", "lang")
+    first = cut_lineage(spark, first, "first-arrivals")
+    langs = enriched(spark, data_dir, records.comments_of(log, first)).select("id", "lang")
     return count_by_lang(first.join(langs, "id"))
 
 

@@ -200,6 +200,18 @@ def test_limited_report_matches_full_numbering(spark, sf01):
     assert got == want
 
 
+def test_limited_report_looks_further_when_early_comments_have_no_keywords(spark, tmp_path):
+    log = spark.sql(
+        "select id, if(id < 8, '123', 'green apple') as body, 0 as log_partition, id as log_offset, "
+        "timestamp'2024-01-01' as produced_at, 'x' as subreddit, '0' as controversiality, '1' as score, "
+        "cast(null as string) as corrupt_record from range(12)"
+    )
+    log.write.parquet(f"{tmp_path}/comment_log.parquet")
+    spark.read.parquet(f"{data_dir('sf0.001')}/stop_words.parquet").write.parquet(f"{tmp_path}/stop_words.parquet")
+    got = keyword_jobs.keyword_report_limited(spark, str(tmp_path), n=3).collect()
+    assert [(r.rank, r.keyword, r.qty) for r in got] == [(1, "green apple", 3)]
+
+
 def test_daily_counts_sum_to_all_counts(spark):
     data = data_dir("sf0.001")
     total, by_day = {}, {}

@@ -42,3 +42,10 @@ def test_sequence_is_gap_free_across_buckets(spark):
     )
     seq = records.sequence_rekey(df, bucket=4).orderBy("log_partition", "log_offset").collect()
     assert [r.seq for r in seq] == list(range(len(seq)))
+
+
+def test_first_updates_need_no_full_numbering(spark, sf01):
+    few = changelog_jobs.changelog_limit(spark, sf01, 70)
+    every = changelog_jobs.count_changelog(spark, sf01)
+    assert few.dtypes == every.dtypes
+    assert rows(few) == rows(every.where("seq < 70"))
