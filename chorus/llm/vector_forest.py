@@ -61,7 +61,7 @@ class Forest:
         return low, high
 
     def search(self, queries: np.ndarray, k: int, effort: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, row, score) of at least the ``k`` best candidates of each query, ties included."""
+        """(query, row, score) of the ``k`` best candidates of each query, and of those as good as the last."""
         trees, rows = len(self.planes), len(self.rows)
         low, high = self.ranges(queries, min(max(effort * rows, trees * 2 * k), trees * rows))
         found = []
@@ -77,7 +77,13 @@ class Forest:
                 found.append((asked[i], order[a + j], scores[i, j]))
         query, row, score = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
         _, once = np.unique(query * len(self.rows) + row, return_index=True)
-        return query[once], row[once], score[once]
+        query, row, score = query[once], row[once], score[once]
+        counts = np.bincount(query, minlength=len(queries))
+        full = np.flatnonzero(counts >= k)  # trees offer k each: only the best of all trees go on
+        least = np.full(len(queries), -np.inf)
+        least[full] = score[np.lexsort((-score, query))][(np.cumsum(counts) - counts)[full] + k - 1]
+        best = score >= least[query]
+        return query[best], row[best], score[best]
 
 
 def usable(vector: Column) -> Column:

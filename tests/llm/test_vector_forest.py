@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from chorus.llm.vector_forest import nearest
+from chorus.llm.vector_forest import Forest, nearest
 
 
 def brute_force(rows, k, every):
@@ -45,3 +45,9 @@ def test_odd_vectors_and_few_rows(spark):
     want = brute_force(rows, 5, 10)
     assert {q: [(i, s) for _, i, s in f] for q, f in got.items()} == {q: [(i, -s) for s, i in f] for q, f in want.items() if f}
     assert search(spark, [], 5) == {}
+
+
+def test_trees_together_give_the_best_and_their_ties():
+    x = np.array([[1.0, 0.0], [0.0, 1.0], [0.5, 0.5], [0.5, -0.5], [0.1, 0.0]])
+    query, row, score = Forest(x, trees=4).search(np.array([[1.0, 0.0], [0.0, 2.0]]), k=2, effort=4)
+    assert sorted(zip(query.tolist(), row.tolist(), score.tolist())) == [(0, 0, 1.0), (0, 2, 0.5), (0, 3, 0.5), (1, 1, 2.0), (1, 2, 1.0)]
