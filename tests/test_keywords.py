@@ -201,6 +201,7 @@ def test_limited_report_matches_full_numbering(spark, sf01):
 
 
 def test_limited_report_looks_further_when_early_comments_have_no_keywords(spark, tmp_path):
+    # Comments made up for this test: the first eight hold no word.
     log = spark.sql(
         "select id, if(id < 8, '123', 'green apple') as body, 0 as log_partition, id as log_offset, "
         "timestamp'2024-01-01' as produced_at, 'x' as subreddit, '0' as controversiality, '1' as score, "
