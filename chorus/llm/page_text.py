@@ -1,25 +1,25 @@
-"""Extract the main text of web pages with wrappers inferred from each host's pages.
-
-A page is read as a stream of block tags and texts. Pages of one host
-come from few templates, so their streams are aligned one after another
-into a union-free regular expression: runs that repeat become repeated
-groups, parts that only some pages have become optional groups, and texts
-become slots. Each slot's texts are summed up over all the host's pages.
-Slots that hold the same text on every page, lists of links, and parts
-that are named as menus, notices, comments and the like are template; the
-slots of the part with the most remaining text are the article.
-
-Every page takes part. Wrappers are first built within each task, then
-merged by host, so a host of any size is spread over all tasks.
+"""Extract the main text of web pages by what each host's pages have in common.
+
+A page is read as blocks of text, each with the path of elements that it
+lies in. A text that nearly all pages of a host have in the same place is
+template, however many other texts stand beside it. So are parts that are
+named as menus, notices, comments and the like, and lists of links. The
+article is then chosen on every page by itself, as pages of one host have
+different layouts: the article or main element with the most remaining
+text, or else the innermost part that holds most of it.
+
+Every page takes part. Texts are counted by host and place with grouping
+that sums up within each task first, so a host of any size is spread over
+all tasks.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections.abc import Iterator
-from difflib import SequenceMatcher
+from collections.abc import Callable, Iterator
+from functools import wraps
+from hashlib import blake2b
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -36,13 +36,15 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An open element of these ends when another of them begins.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
-TEMPLATE_TAGS = frozenset("nav footer aside form button menu dialog".split())
+TEMPLATE_TAGS = frozenset("nav footer aside button menu dialog".split())
 TEMPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice"
     r"|pagination|pager|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|signup|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
-REPEAT = r"(.{1,16}?)\1+"
-TEXT = "#"
+# Elements whose names tell pages of a kind apart, not parts of a page.
+WHOLE = frozenset("html body article main".split())
+# Elements that divide a page; others, such as lists and quotes, are parts of a text.
+PARTS = frozenset("html body div section article main td center form".split())
 
 
 class PageReader:
@@ -52,9 +54,9 @@ class PageReader:
         self.markup = re.compile(MARKUP, re.S | re.I)
         self.names = re.compile(NAMES, re.I)
 
-    def blocks(self, page: str) -> tuple[list[str], list[tuple[str, str, int]]]:
-        """The stream of block tags and texts, and (path, text, characters in links) of each block."""
-        stream, found, path, parts = [], [], [], []
+    def blocks(self, page: str) -> list[tuple[str, str, int]]:
+        """(path, text, characters in links) of each block."""
+        found, path, parts = [], [], []
         linked, link_chars, at = False, 0, 0
 
         def end_block() -> None:
@@ -62,7 +64,6 @@ class PageReader:
             text = " ".join("".join(parts).split())
             if text:
                 found.append((">".join(path), text, link_chars))
-                stream.append(TEXT)
             parts, link_chars = [], 0
 
         def leave(names: str) -> None:
@@ -92,7 +93,6 @@ class PageReader:
                 if any(x.partition(".")[0] == tag for x in path):
                     while path.pop().partition(".")[0] != tag:
                         pass
-                    stream.append(f"/{tag}")
                 continue
             if tag in SIBLINGS:
                 leave(SIBLINGS[tag])
@@ -100,117 +100,98 @@ class PageReader:
                 path.pop()  # a paragraph ends where another block begins
             names = " ".join(x.strip("\"'") for x in self.names.findall(m[4])).lower()
             step = f"{tag}.{re.sub(r'[^a-z_ -]+', '', names)}" if names else tag
-            stream.append(step)
             if tag not in EMPTY:
                 path.append(step)
         parts.append(html.unescape(page[at:]))
         end_block()
-        return stream, found
+        return found
 
 
-class Wrapper:
-    """A host's template: a union-free regular expression over tags and slots, and what its slots held.
+def remembered(use: Callable) -> Callable:
+    """``use`` with its results for the latest paths kept; unlike the standard cache, it can be sent to tasks by value."""
+    known = {}
 
-    ``items`` are (element, optional) pairs; an element is a tag, a text
-    slot or a repeated group of them. ``slots`` has for each path: pages,
-    characters, characters in links, whether it repeats within a page, and
-    its text if that was the same on all pages.
-    """
+    @wraps(use)
+    def look(path: str):
+        if path not in known:
+            if len(known) >= 100_000:
+                known.clear()
+            known[path] = use(path)
+        return known[path]
+
+    return look
+
+
+@remembered
+def place_of(path: str) -> str:
+    """The path without the names of elements that most pages name differently."""
+    return ">".join(tag if (tag := x.partition(".")[0]) in WHOLE else x for x in path.split(">"))
+
+
+@remembered
+def parts_of(path: str) -> tuple[str, ...]:
+    """The path of every element that ``path`` lies in, outermost first, and ``path`` itself."""
+    steps = path.split(">")
+    return tuple(">".join(steps[:i]) for i in range(1, len(steps) + 1))
+
+
+@remembered
+def in_template_tag(path: str) -> bool:
+    """Whether an element of the path is of a kind that holds no article."""
+    tags = [x.partition(".")[0] for x in path.split(">")]
+    outer = tags[: next((i for i, x in enumerate(tags) if x in ("article", "main")), len(tags))]
+    return "header" in outer or not TEMPLATE_TAGS.isdisjoint(tags)
+
+
+@remembered
+def suspects(path: str) -> tuple[str, ...]:
+    """The elements of the path that are forms or named as something other than the article."""
+
+    def suspect(part: str) -> bool:
+        tag, _, names = part.rpartition(">")[2].partition(".")
+        return tag == "form" or (tag not in ("html", "body") and bool(TEMPLATE_NAMES.search(names)))
+
+    return tuple(x for x in parts_of(path) if suspect(x))
 
-    def __init__(self, items: list | None = None, slots: dict | None = None):
-        self.items: list[tuple[str, bool]] = [tuple(x) for x in items or []]
-        self.slots: dict[str, list] = slots or {}
-        self.known: set[str] = set()
-
-    @staticmethod
-    def fold(stream: list[str]) -> list[str]:
-        """The stream with every run that repeats written once, as a group."""
-        codes: dict[str, str] = {}
-        line = "".join(codes.setdefault(x, chr(0xE000 + len(codes) % 6000)) for x in stream)
-        names = {c: x for x, c in codes.items()}
-
-        def group(m: re.Match) -> str:
-            body = " ".join(names[c] for c in m[1])
-            code = codes.setdefault(f"({body})+", chr(0x20000 + len(codes)))
-            names[code] = f"({body})+"
-            return code
-
-        while (shorter := re.sub(REPEAT, group, line)) != line:
-            line = shorter
-        return [names[c] for c in line]
-
-    def learn(self, stream: list[str], blocks: list[tuple[str, str, int]]) -> None:
-        """Align one more page with the template."""
-        folded = self.fold(stream)
-        shape = " ".join(folded)
-        if shape not in self.known:
-            self.known.add(shape)
-            self.align([(x, False) for x in folded])
-        texts: dict[str, list] = {}
-        for path, text, link_chars in blocks:
-            slot = texts.setdefault(path, [1, 0, 0, False, text])
-            slot[3] = slot[1] > 0
-            slot[1] += len(text)
-            slot[2] += link_chars
-        self.add(texts)
-
-    def align(self, other: list[tuple[str, bool]]) -> None:
-        """Make the template match ``other`` too: what only one of them has becomes optional."""
-        if not self.items:
-            self.items = other
-            return
-        mine, merged = self.items, []
-        matcher = SequenceMatcher(None, [x for x, _ in mine], [x for x, _ in other], autojunk=False)
-        for kind, a, b, c, d in matcher.get_opcodes():
-            if kind == "equal":
-                merged += [(x, p or q) for (x, p), (_, q) in zip(mine[a:b], other[c:d])]
-            else:
-                merged += [(x, True) for x, _ in mine[a:b] + other[c:d]]
-        self.items = merged
-
-    def add(self, slots: dict[str, list]) -> None:
-        for path, (pages, chars, link_chars, repeats, text) in slots.items():
-            slot = self.slots.setdefault(path, [0, 0, 0, False, text])
-            slot[0] += pages
-            slot[1] += chars
-            slot[2] += link_chars
-            slot[3] = slot[3] or repeats
-            slot[4] = text if slot[4] == text else None
-
-    def expression(self) -> str:
-        """The template as a regular expression."""
-        return " ".join(f"({x})?" if optional else x for x, optional in self.items)
-
-    def article_slots(self) -> list[str]:
-        """Paths of the slots that hold the article."""
-        own = {p: s for p, s in self.slots.items() if not is_template(p) and s[2] < 0.6 * s[1]}
-        varied = {p: s for p, s in own.items() if s[0] < 3 or s[3] or s[4] is None}
-        if not any(s[4] is None for s in own.values()):
-            varied = own  # all pages are alike, which says nothing about the template
-        weights: dict[str, int] = {}
-        for path, slot in varied.items():
-            steps = path.split(">")
-            for i in range(len(steps) + 1):
-                part = ">".join(steps[:i])
-                weights[part] = weights.get(part, 0) + slot[1]
-        named = [p for p in weights if re.search(r"(?:^|>)(?:article|main)(?:\.[^>]*)?$", p)]
-        whole = max(weights.values(), default=0)
-        if named:
-            best = max(named, key=lambda p: (weights[p], len(p)))
-        else:  # the innermost part with most of the text
-            best = max((p for p in weights if weights[p] >= 0.7 * whole and not re.search(r"(?:^|>)(?:p|h\d|li)(?:\.[^>]*)?$", p)), key=len, default="")
-        return sorted(p for p in varied if not best or p == best or p.startswith(f"{best}>"))
-
-
-def is_template(path: str) -> bool:
-    """Whether an element of the path is named as something other than the article."""
-    inside = False
-    for step in path.split(">"):
-        tag, _, names = step.partition(".")
-        inside = inside or tag in ("article", "main")
-        if tag in TEMPLATE_TAGS or (tag == "header" and not inside) or (tag not in ("html", "body") and TEMPLATE_NAMES.search(names)):
-            return True
-    return False
+
+def sizes(blocks: list[tuple[str, str, int]]) -> dict[str, int]:
+    """Characters of text in every element."""
+    texts, found = {}, {}
+    for path, text, _ in blocks:
+        texts[path] = texts.get(path, 0) + len(text)
+    for path, chars in texts.items():
+        for part in parts_of(path):
+            found[part] = found.get(part, 0) + chars
+    return found
+
+
+def heading(blocks: list[tuple[str, str, int]]) -> str | None:
+    """Path of the first heading of the highest rank."""
+    ranks = [(tag, i) for i, (path, _, _) in enumerate(blocks) if re.fullmatch(r"h[1-6]", tag := path.rpartition(">")[2].partition(".")[0])]
+    return blocks[min(ranks)[1]][0] if ranks else None
+
+
+def text_key(host: str, path: str, text: str = "") -> int:
+    """Equal for equal texts in the same place of a host's pages."""
+    return int.from_bytes(blake2b("\n".join((host, place_of(path), text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def article_blocks(blocks: list[tuple[str, str, int]], host: str = "", fixed: frozenset[int] | set[int] = frozenset()) -> list[str]:
+    """Texts of the article among a page's ``blocks``; ``fixed`` has the keys of the host's template texts."""
+    rest = [x for x in blocks if not in_template_tag(x[0])]
+    rest = [x for x in rest if not suspects(x[0])]
+    varied = [x for x in rest if text_key(host, x[0], x[1]) not in fixed] if fixed else rest
+    # A page without any text of its own says nothing about the template.
+    varied = [(place_of(path), text, links) for path, text, links in varied or rest if links < 0.6 * len(text)]
+    inside, whole, head = sizes(varied), sum(len(x[1]) for x in varied), heading(varied)
+    tag = lambda part: part.rpartition(">")[2].partition(".")[0]
+    named = [x for x in inside if tag(x) in ("article", "main")]
+    if named:
+        best = max(named, key=lambda x: (inside[x], len(x)))
+    else:
+        most = [x for x in inside if inside[x] >= 0.7 * whole and tag(x) in PARTS and (head is None or x in parts_of(head))]
+        best = max(most, key=len, default="")
+    return [text for path, text, _ in varied if not best or path == best or path.startswith(f"{best}>")]
 
 
 def host_of(url: str | None) -> str:
@@ -221,29 +202,31 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host``, its template's ``expression`` and the paths of its article's ``slots``, from all rows of ``pages``."""
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, hosts = PageReader(), {}
-        for batch in batches:
-            for url, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if page := page.as_py():
-                    hosts.setdefault(host_of(url), Wrapper()).learn(*reader.blocks(page))
-        if hosts:
-            parts = [json.dumps([w.items, w.slots]) for w in hosts.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(hosts)), pa.array(parts)], ["host", "part"])
+def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.8) -> DataFrame:
+    """``of_host`` and the keys of its template's texts, ``fixed``, from all rows of ``pages``.
 
-    def merge(table: pa.Table) -> pa.Table:
-        whole = Wrapper()
-        for part in sorted(table.column("part").to_pylist()):
-            items, slots = json.loads(part)
-            whole.align([tuple(x) for x in items])
-            whole.add(slots)
-        return pa.table({"host": table.column("host")[:1], "expression": [whole.expression()], "slots": pa.array([whole.article_slots()], pa.list_(pa.string()))})
+    A text is template when at least ``min_pages`` different pages of its
+    host have it, and ``min_share`` of those that have any text in its place.
+    """
 
-    parts = pages.select("url", "html").mapInArrow(learn, "host string, part string")
-    return parts.groupBy("host").applyInArrow(merge, "host string, expression string, slots array<string>")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader()
+        for batch in batches:
+            rows = []
+            for url, source, page in zip(*(x.to_pylist() for x in batch.columns)):
+                host = host_of(url)
+                found = {(path, text) for path, text, _ in reader.blocks(source or "") if not in_template_tag(path)}
+                places = {path: text_key(host, path) for path, _ in found}
+                rows += {(host, x, None, page) for x in places.values()} | {(host, places[path], text_key(host, path, text), page) for path, text in found}
+            columns = zip(*rows) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.string(), *[pa.int64()] * 3))], ["host", "place", "key", "page"])
+
+    found = pages.select("url", "html", F.xxhash64("html").alias("page")).mapInArrow(read, "host string, place long, key long, page long")
+    counts = found.distinct().groupBy("host", "place", "key").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages)
+    counts = cut_lineage(pages.sparkSession, counts, "page-text-counts")
+    places = counts.filter(F.col("key").isNull()).select("place", F.col("n").alias("of"))
+    fixed = counts.filter(F.col("key").isNotNull()).join(places, "place").filter(F.col("n") >= min_share * F.col("of"))
+    return fixed.groupBy(F.col("host").alias("of_host")).agg(F.collect_set("key").alias("fixed"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -251,7 +234,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space within a block is
     one space. A null or empty page, or one without an article, has an
-    empty text. Pages without a valid address share one wrapper. Columns
+    empty text. Pages without a valid address count as one host's. Columns
     named ``text`` are replaced.
     """
 
@@ -260,20 +243,19 @@ def main_texts(pages: DataFrame) -> DataFrame:
         return pa.array([host_of(x) for x in url.to_pylist()], pa.string())
 
     @F.arrow_udf("string")
-    def extract(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def extract(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         reader = PageReader()
-        for page, slots in columns:
+        for page, hosts, fixed in columns:
             texts = []
-            for source, known in zip(page, slots):
-                keep = set(known.as_py() or ())
-                blocks = reader.blocks(source.as_py() or "")[1]
-                texts.append("\n".join(text for path, text, _ in blocks if path in keep))
+            for source, name, known in zip(page, hosts, fixed):
+                blocks = reader.blocks(source.as_py() or "")
+                texts.append("\n".join(article_blocks(blocks, name.as_py(), set(known.as_py() or ()))))
             yield pa.array(texts, pa.string())
 
-    wrappers = cut_lineage(pages.sparkSession, host_wrappers(pages).select(F.col("host").alias("of_host"), "slots"), "wrappers")
+    templates = cut_lineage(pages.sparkSession, template_texts(pages), "page-templates")
     named = pages.withColumn("page_host", host("url"))
-    joined = named.join(bounded_broadcast(wrappers, 20_000), F.col("page_host") == F.col("of_host"), "left")
-    return joined.withColumn("text", extract("html", "slots")).drop("page_host", "of_host", "slots")
+    joined = named.join(bounded_broadcast(templates, 20_000), F.col("page_host") == F.col("of_host"), "left")
+    return joined.withColumn("text", extract("html", "page_host", "fixed")).drop("page_host", "of_host", "fixed")
 
 
 ship_by_value(__name__)

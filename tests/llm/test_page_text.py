@@ -1,4 +1,4 @@
-from chorus.llm.page_text import PageReader, Wrapper, main_texts
+from chorus.llm.page_text import main_texts
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
@@ -40,8 +40,20 @@ def test_articles_of_two_hosts(spark):
     assert main_texts(pages.limit(0)).count() == 0
 
 
-def test_template_has_repeated_and_optional_groups():
-    reader, wrapper = PageReader(), Wrapper()
-    for page in ("<div><p>a</p><p>b</p></div>", "<div><h2>t</h2><p>a</p><p>b</p><p>c</p></div>"):
-        wrapper.learn(*reader.blocks(page))
-    assert wrapper.expression() == "div (h2)? (#)? (/h2)? (p # /p)+ /div"
+def texts_of(spark, pages, url="http://c.example/{}"):
+    rows = [(i, url and url.format(i), page) for i, page in enumerate(pages)]
+    return [r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_every_layout_of_a_host_has_its_article(spark):
+    layouts = [
+        '<body class="single"><article class="post category-news">{}</article>',
+        '<body class="home"><article class="post category-sport">{}</article>',
+        '<body class="page"><div id="content">{}</div>',
+        "<body><main><section>{}</section></main>",
+    ]
+    bodies = [article(i, 3) for i in range(32)]
+    pages = [layouts[i % 4].format("".join(f"<p>{x}</p>" for x in body)) + f"<footer>f{i}</footer>" for i, body in enumerate(bodies)]
+    want = ["\n".join(x) for x in bodies]
+    assert texts_of(spark, pages) == want
+    assert texts_of(spark, pages, url=None) == want
