@@ -3,10 +3,10 @@
 A page is read as blocks of text, each with the path of elements that it
 lies in. A text that nearly all pages of a host have in the same place is
 template, however many other texts stand beside it. So are parts that are
-named as menus, notices, comments and the like, and lists of links. The
-article is then chosen on every page by itself, as pages of one host have
-different layouts: the article or main element with the most remaining
-text, or else the innermost part that holds most of it.
+named as menus, notices, comments and the like, unless they hold most of
+the page. The article is then chosen on every page by itself, as pages of
+one host have different layouts: the article or main element with the
+most remaining text, or else the innermost part that holds most of it.
 
 Every page takes part. Texts are counted by host and place with grouping
 that sums up within each task first, so a host of any size is spread over
@@ -41,6 +41,7 @@ TEMPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|notice"
     r"|pagination|pager|popup|promo\w*|related|replies|reply|respond|share|sharing|sidebar|signup|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+DISCUSSION_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|comment-?list|disqus|related|replies|reply|respond)(?:$|[\s_-])")
 # Elements whose names tell pages of a kind apart, not parts of a page.
 WHOLE = frozenset("html body article main".split())
 # Elements that divide a page; others, such as lists and quotes, are parts of a text.
@@ -143,6 +144,12 @@ def in_template_tag(path: str) -> bool:
     return "header" in outer or not TEMPLATE_TAGS.isdisjoint(tags)
 
 
+@remembered
+def is_discussion(part: str) -> bool:
+    """Whether the path's last element is named as comments or links to other articles."""
+    return bool(DISCUSSION_NAMES.search(part.rpartition(">")[2].partition(".")[2]))
+
+
 @remembered
 def suspects(path: str) -> tuple[str, ...]:
     """The elements of the path that are forms or named as something other than the article."""
@@ -171,6 +178,32 @@ def heading(blocks: list[tuple[str, str, int]]) -> str | None:
     return blocks[min(ranks)[1]][0] if ranks else None
 
 
+def article_start(blocks: list[tuple[str, str, int]]) -> str:
+    """Path of the first block in an article or main element that is no part of a discussion, else of the main heading."""
+    for path, _, _ in blocks:
+        for part in parts_of(path):
+            if part.rpartition(">")[2].partition(".")[0] in ("article", "main"):
+                return path
+            if is_discussion(part):
+                break
+    return heading(blocks) or ""
+
+
+def without_named_parts(blocks: list[tuple[str, str, int]]) -> list[tuple[str, str, int]]:
+    """``blocks`` outside elements that are named as something other than the article.
+
+    The name of an element that holds most of the page says nothing. A
+    discussion can be longer than its article, so it counts as one unless
+    the article begins in it.
+    """
+    if not any(suspects(x[0]) for x in blocks):
+        return blocks
+    begin = parts_of(article_start(blocks))
+    own = [x for x in blocks if all(part in begin or not is_discussion(part) for part in suspects(x[0]))]
+    inside, whole = sizes(own), sum(len(x[1]) for x in own)
+    return [x for x in own if all(2 * inside[part] > whole for part in suspects(x[0]))]
+
+
 def text_key(host: str, path: str, text: str = "") -> int:
     """Equal for equal texts in the same place of a host's pages."""
     return int.from_bytes(blake2b("\n".join((host, place_of(path), text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
@@ -179,11 +212,13 @@ def text_key(host: str, path: str, text: str = "") -> int:
 def article_blocks(blocks: list[tuple[str, str, int]], host: str = "", fixed: frozenset[int] | set[int] = frozenset()) -> list[str]:
     """Texts of the article among a page's ``blocks``; ``fixed`` has the keys of the host's template texts."""
     rest = [x for x in blocks if not in_template_tag(x[0])]
-    rest = [x for x in rest if not suspects(x[0])]
+    rest = without_named_parts(rest)
     varied = [x for x in rest if text_key(host, x[0], x[1]) not in fixed] if fixed else rest
     # A page without any text of its own says nothing about the template.
-    varied = [(place_of(path), text, links) for path, text, links in varied or rest if links < 0.6 * len(text)]
-    inside, whole, head = sizes(varied), sum(len(x[1]) for x in varied), heading(varied)
+    varied = [(place_of(path), text, links) for path, text, links in varied or rest]
+    is_link = lambda x: x[2] >= 0.6 * len(x[1])
+    told = [x for x in varied if not is_link(x)] or varied
+    inside, whole, head = sizes(told), sum(len(x[1]) for x in told), heading(varied)
     tag = lambda part: part.rpartition(">")[2].partition(".")[0]
     named = [x for x in inside if tag(x) in ("article", "main")]
     if named:
@@ -191,7 +226,9 @@ def article_blocks(blocks: list[tuple[str, str, int]], host: str = "", fixed: fr
     else:
         most = [x for x in inside if inside[x] >= 0.7 * whole and tag(x) in PARTS and (head is None or x in parts_of(head))]
         best = max(most, key=len, default="")
-    return [text for path, text, _ in varied if not best or path == best or path.startswith(f"{best}>")]
+    if tag(best) in ("", "html", "body"):  # no part stands out, so lists of links may be menus
+        return [x[1] for x in varied if not is_link(x) or re.fullmatch(r"h[1-6]", tag(x[0]))]
+    return [text for path, text, _ in varied if path == best or path.startswith(f"{best}>")]
 
 
 def host_of(url: str | None) -> str:

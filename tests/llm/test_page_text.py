@@ -57,3 +57,18 @@ def test_every_layout_of_a_host_has_its_article(spark):
     want = ["\n".join(x) for x in bodies]
     assert texts_of(spark, pages) == want
     assert texts_of(spark, pages, url=None) == want
+
+
+def test_names_and_links_do_not_hide_the_article(spark):
+    layouts = [
+        '<body><div class="has-sidebar"><div class="text"><h1>{h}</h1>{b}</div><div class="sidebar"><p>Popular {h}</p></div></div>',
+        '<body><article class="post comments-open"><h1><a href="/x">{h}</a></h1>{b}<ul><li><a href="/y">Source {h}</a></li></ul></article>',
+        '<body><form><div id="content"><h2><a href="/x">{h}</a></h2>{b}</div></form>',
+    ]
+    comments = '<section id="comments">' + "".join(f"<article class='comment'><p>{x}</p></article>" for x in article(99, 9)) + "</section>"
+    pages, want = [], []
+    for i in range(12):
+        body = article(i, 2)
+        pages.append(layouts[i % 3].format(h=f"Head {i}", b="".join(f"<p>{x}</p>" for x in body)) + comments)
+        want.append("\n".join([f"Head {i}", *body, *([f"Source Head {i}"] if i % 3 == 1 else [])]))
+    assert texts_of(spark, pages) == want
