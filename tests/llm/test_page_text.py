@@ -72,3 +72,11 @@ def test_names_and_links_do_not_hide_the_article(spark):
         pages.append(layouts[i % 3].format(h=f"Head {i}", b="".join(f"<p>{x}</p>" for x in body)) + comments)
         want.append("\n".join([f"Head {i}", *body, *([f"Source Head {i}"] if i % 3 == 1 else [])]))
     assert texts_of(spark, pages) == want
+
+
+def test_fixed_text_beside_paragraphs_is_template(spark):
+    bodies = [article(i, 1 + i % 3) for i in range(12)]
+    fixed = "<p>Printed on recycled paper</p>"
+    pages = ["<body><article>" + "".join(f"<p>{x}</p>" for x in body[:1]) + fixed + "".join(f"<p>{x}</p>" for x in body[1:]) + "</article>" for body in bodies]
+    assert texts_of(spark, pages) == ["\n".join(x) for x in bodies]
+    assert texts_of(spark, pages[:1] * 5) == ["\n".join([bodies[0][0], "Printed on recycled paper"])] * 5  # copies of one page tell nothing
