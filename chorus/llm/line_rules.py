@@ -102,13 +102,14 @@ def apply_rules(
     max_line_share: float = 0.001,
     min_left_share: float = 0.2,
 ) -> DataFrame:
-    """``docs`` with its measures, ``base_failed``, ``n_left_words`` and ``kept``.
+    """``docs`` with its measures, ``base_failed``, ``left_text``, ``n_left_words`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_share`` of them in repeated runs. A line is above the
     limits when more than ``max_line_docs`` distinct texts of its host,
     and more than ``max_line_share`` of them, hold it; one text keeps it.
-    ``n_left_words`` are the words in lines that stay. ``kept`` is false
+    ``left_text`` is the text without the lines that it loses, the others
+    in order, and ``n_left_words`` are the words in them. ``kept`` is false
     for a failed document and for one left with less than
     ``min_left_share`` of its words. A null host is a host of its own.
     Null and empty texts fail. Equal rows get equal results. Columns that
@@ -132,16 +133,18 @@ def apply_rules(
         lines.alias("l")
         .join(over.alias("o"), same)
         .groupBy(F.col("l.host").alias("of_host"), F.col("l.doc").alias("of_doc"))
-        .agg(F.sum("words").alias("removed"))
+        .agg(F.sum("words").alias("removed"), F.collect_set("l.line").alias("removed_lines"))
     )
     measured = docs.withColumns(text_measures(F.col(text)) | {"in_text": F.xxhash64(whole)})
     n, repeated = F.col("in_words.n"), F.col("in_words.repeated")
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
+    stays = lambda line: ~line.rlike(WORD) | ~F.array_contains("removed_lines", line_key(line))
+    left_lines = F.array_join(F.filter(F.split(F.col(text), "\n"), stays), "\n")
     return (
         measured.withColumns({"n_words": n.cast("long"), "n_repeat_words": repeated.cast("long")})
         .join(removed, F.col(host).eqNullSafe(F.col("of_host")) & (F.col("in_text") == F.col("of_doc")), "left")
-        .withColumn("n_left_words", left)
+        .withColumns({"n_left_words": left, "left_text": F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left_lines)})
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_left_words") >= min_left_share * F.col("n_words")))
-        .drop("in_words", "in_text", "of_host", "of_doc", "removed")
+        .drop("in_words", "in_text", "of_host", "of_doc", "removed", "removed_lines")
     )

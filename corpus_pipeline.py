@@ -28,8 +28,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def within_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the rules on words, repeats and lines that a source repeats."""
-    return apply_rules(docs).filter("kept").select(docs.columns)
+    """Documents that pass the rules on words and repeats, without the lines that their source repeats."""
+    left = {"text": F.col("left_text"), "n_chars": F.length("left_text").cast(docs.schema["n_chars"].dataType)}
+    return apply_rules(docs).filter("kept").withColumns(left).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chorus.llm.line_rules import apply_rules
 from chorus.llm.source_mix import mix_sources
+from corpus_pipeline import within_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -43,6 +44,20 @@ def test_lines_of_too_many_documents_are_removed_within_their_host(spark):
     assert apply_rules(docs.limit(0)).count() == 0
 
 
+def test_removed_lines_are_not_in_the_text_passed_on(spark):
+    line = "Subscribe to our letter and read 5 more stories like this one"
+    own = lambda i, k: " ".join(chr(97 + i % 26) + chr(97 + i // 26) + chr(97 + j) * k for j in range(15))
+    rows = [(i, f"{own(i, 1)}\n\n{line}\n {own(i, 2)}\n{line.upper()}\n", "en", "a", 0) for i in range(120)] + [(200, None, "en", "a", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r for r in apply_rules(docs).collect()}
+    assert got[200].left_text is None
+    left = [i for i in range(120) if got[i].left_text == f"{own(i, 1)}\n\n {own(i, 2)}\n"]
+    assert len(left) == 119 and all(got[i].left_text == got[i].text for i in set(range(120)) - set(left))
+    assert all(got[i].n_left_words == len(got[i].left_text.split()) for i in range(120))
+    passed = within_rules(spark, docs, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in passed} == {i: (got[i].left_text, len(got[i].left_text)) for i in range(120)}
+
+
 def test_mix_follows_weights_and_limits(spark):
     rng = random.Random(4)
     sizes = {"a": 40, "b": 900, "c": 500, "d": 3, None: 200, "empty": 0}
