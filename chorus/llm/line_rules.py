@@ -2,11 +2,13 @@
 
 Each text is measured alone (words, symbols, repeated lines and word
 runs). Then its lines are normalised and hashed, and every line's
-distinct documents are counted per host. A line found in more of a
-host's documents than the limit is boilerplate: it is removed from all
-of them but one, and a document that loses most of its words that way is
-depleted and rejected. Exact copies of a text count as one document. All
-steps are SQL functions, grouping and joins.
+distinct documents are counted per host. A line of some length found in
+more than a few of a host's documents is boilerplate, however many the
+host has; a short one can recur by chance, so it also has to be in a
+share of them. Boilerplate is removed from all of them but one, and a
+document that loses most of its words that way is depleted and rejected.
+Exact copies of a text count as one document. All steps are SQL
+functions, grouping and joins.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from chorus.llm.words import SPACE, WORD
 from chorus.session import cut_lineage
 
 BLANKS = " \t\n\x0b\f\r"
+LETTERS = r"\p{L}[^\x20\x09-\x0D]*"  # a word with a letter; rows of numbers are alike by chance
 SYMBOLS = "#*$%&|<>"
 RUN = 8
 
@@ -79,16 +82,18 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(plain, r"\d+", "0"))
 
 
-def common_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share: float) -> DataFrame:
+def common_lines(lines: DataFrame, hosts: DataFrame, max_docs: int, max_share: float, long_line: int) -> DataFrame:
     """Lines that too many of a host's distinct texts hold, with the text that keeps them.
 
+    ``max_share`` holds for lines of less than ``long_line`` words only.
     ``lines`` has one row for each ``host``, ``line`` and ``doc``. Counts
     are summed before they are shuffled, so a line on every page of a
     large host costs no task more than another.
     """
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc").alias("keeper")).filter(F.col("n") > max_docs)
+    counts = lines.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc").alias("keeper"), F.max("length").alias("length"))
+    counts = counts.filter(F.col("n") > max_docs)
     limits = hosts.select(F.col("host").alias("of"), (F.col("docs") * max_share).alias("most"))
-    over = counts.join(limits, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("n") > F.col("most"))
+    over = counts.join(limits, F.col("host").eqNullSafe(F.col("of"))).filter((F.col("length") >= long_line) | (F.col("n") > F.col("most")))
     return over.select("host", "line", "keeper")
 
 
@@ -98,16 +103,18 @@ def apply_rules(
     text: str = "text",
     min_words: int = 20,
     max_repeat_share: float = 0.3,
-    max_line_docs: int = 100,
+    max_line_docs: int = 10,
     max_line_share: float = 0.001,
+    long_line: int = 8,
     min_left_share: float = 0.2,
 ) -> DataFrame:
     """``docs`` with its measures, ``base_failed``, ``left_text``, ``n_left_words`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_share`` of them in repeated runs. A line is above the
-    limits when more than ``max_line_docs`` distinct texts of its host,
-    and more than ``max_line_share`` of them, hold it; one text keeps it.
+    limits when more than ``max_line_docs`` distinct texts of its host hold
+    it and, if it has less than ``long_line`` words with letters, more than
+    ``max_line_share`` of them; one text keeps it.
     ``left_text`` is the text without the lines that it loses, the others
     in order, and ``n_left_words`` are the words in them. ``kept`` is false
     for a failed document and for one left with less than
@@ -121,13 +128,13 @@ def apply_rules(
         docs.select(F.col(host).alias("host"), F.xxhash64(whole).alias("doc"), F.posexplode(F.split(whole, "\n")).alias("at", "line"))
         .filter(F.col("line").rlike(WORD))
         .groupBy("host", "doc", "at", line_key(F.col("line")).alias("line"))
-        .agg(F.max(F.regexp_count("line", F.lit(WORD))).alias("words"))
+        .agg(F.max(F.regexp_count("line", F.lit(WORD))).alias("words"), F.max(F.regexp_count("line", F.lit(LETTERS))).alias("length"))
         .groupBy("host", "doc", "line")
-        .agg(F.sum("words").alias("words")),
+        .agg(F.sum("words").alias("words"), F.max("length").alias("length")),
         "text-lines",
     )
     hosts = lines.groupBy("host").agg(F.approx_count_distinct("doc", 0.02).alias("docs"))
-    over = bounded_broadcast(cut_lineage(docs.sparkSession, common_lines(lines, hosts, max_line_docs, max_line_share), "common-lines"))
+    over = bounded_broadcast(cut_lineage(docs.sparkSession, common_lines(lines, hosts, max_line_docs, max_line_share, long_line), "common-lines"))
     same = (F.col("l.host").eqNullSafe(F.col("o.host"))) & (F.col("l.line") == F.col("o.line")) & (F.col("l.doc") != F.col("o.keeper"))
     removed = (
         lines.alias("l")

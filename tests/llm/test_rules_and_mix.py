@@ -58,6 +58,20 @@ def test_removed_lines_are_not_in_the_text_passed_on(spark):
     assert {r.doc_id: (r.text, r.n_chars) for r in passed} == {i: (got[i].left_text, len(got[i].left_text)) for i in range(120)}
 
 
+def test_repeated_lines_are_removed_from_small_and_large_sources_alike(spark):
+    line = "This story was first printed in our weekend paper"
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(25)), lambda k: F.translate(F.concat_ws("x", "id", k), "0123456789", "abcdefghij")), " ")
+    docs = spark.range(30_040).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") < 40, "small").otherwise("large").alias("source"),
+        F.concat(own, F.when((F.col("id") % 40 < 20) & (F.col("id") < 80), f"\n{line}\nThank you").otherwise("")).alias("text"),
+    )
+    got = apply_rules(docs).filter(F.col("text").contains(line))
+    left = got.groupBy("source").agg(F.count_if(F.col("left_text").contains(line)), F.count_if(F.col("left_text").contains("Thank you")), F.count("*")).collect()
+    # A short line in 20 of 30,000 texts can be chance; in 20 of 40 it is not.
+    assert {tuple(r) for r in left} == {("small", 1, 1, 20), ("large", 1, 20, 20)}
+
+
 def test_mix_follows_weights_and_limits(spark):
     rng = random.Random(4)
     sizes = {"a": 40, "b": 900, "c": 500, "d": 3, None: 200, "empty": 0}
