@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.llm.divergence import source_divergence as compare_sources
+from chorus.llm.language_spans import fit_languages, with_languages
 from chorus.llm.line_rules import apply_rules
 from chorus.llm.near_duplicates import similar_documents
 from chorus.llm.packing import pack_documents
 from chorus.llm.page_text import main_texts
+from chorus.llm.phrases import collocations
 from chorus.llm.quality_model import fit_quality, quality_score
 from chorus.llm.source_mix import mix_sources
 from chorus.llm.token_counts import with_token_counts
@@ -90,3 +93,22 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = fit_severity(docs, read_table(spark, data_dir, "labels"))
     return with_severity(docs, model).select("doc_id", "severity", "toxicity", "toxic")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labelled = with_languages(docs, fit_languages(docs, learn_from=~held_out))
+    found = F.col("language.main").alias("lang_pred"), F.col("language.score").alias("score"), F.col("language.spans").alias("spans")
+    return labelled.select("doc_id", held_out.alias("held_out"), *found)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of every language are apart in their words, and the words that set each apart."""
+    return compare_sources(read_table(spark, data_dir, "documents"))
