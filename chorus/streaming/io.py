@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.schemas import COMMENT_LOG, SENTIMENT_OUT
 
+CATCH_UP = {"availableNow": True}
+
 
 def comment_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None
@@ -18,7 +21,7 @@ def comment_stream(
     reader = spark.readStream.schema(COMMENT_LOG).option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(COMMENT_LOG.names)  # the folder may have sub-folders for batches
 
 
 def label_stream(
@@ -63,17 +66,13 @@ class BatchTable:
         """The rows stored for one batch."""
         return spark.read.parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read_before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
-        """Rows of the batches stored before ``batch_id``."""
-        if batch_id <= 0:
-            return spark.createDataFrame([], schema)
-        return (
-            spark.read.schema(f"{schema}, batch_id bigint")
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/batch_id=*")
-            .where(F.col("batch_id") < batch_id)
-            .drop("batch_id")
-        )
+    def newest(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The last batch published, or the last one before batch ``before``."""
+        paths = spark._jvm.org.apache.hadoop.fs
+        pattern = paths.Path(f"{self.path}/batch_id=*")
+        found = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+        numbers = [int(x.getPath().getName().split("=")[1]) for x in found or []]
+        return max((n for n in numbers if before is None or n < before), default=None)
 
     def read_stream(self, spark: SparkSession, schema) -> DataFrame:
         return (
@@ -83,6 +82,30 @@ class BatchTable:
         )
 
 
+def run_chain(starts: list[Callable[[], StreamingQuery]], trigger: dict | None = None) -> None:
+    """Run queries of which each follows what the one before it stores.
+
+    To catch up, each runs to its end before the next begins. Live, they all
+    run at once, until one of them stops or fails; then the others stop too.
+    """
+    if trigger is None or "availableNow" in trigger or "once" in trigger:
+        for start in starts:
+            run_available(start())
+        return
+    queries = []
+    try:
+        for start in starts:
+            queries.append(start())
+        while all(query.isActive for query in queries):
+            time.sleep(0.5)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

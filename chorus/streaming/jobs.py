@@ -18,19 +18,19 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chorus.operators import keywords as K
 from chorus.operators import language as L
+from chorus.operators import sentiment as SE
 from chorus.plans import inputs
-from chorus.schemas import COMMENT_RECORD
+from chorus.schemas import COMMENT_RECORD, KEYWORD_RECORD
 from chorus.session import work_dir
+from chorus.streaming import live_counts as LC
 from chorus.streaming import reports as R
 from chorus.streaming import services as S
-from chorus.streaming.io import BatchTable, comment_stream, label_stream, run_available
+from chorus.streaming.io import CATCH_UP, BatchTable, comment_stream, label_stream, run_available, run_chain
 
 FILES_SETTING = "spark.chorus.maxFilesPerTrigger"
-CATCH_UP = {"availableNow": True}
 
 
 def _max_files(spark: SparkSession) -> int | None:
@@ -188,39 +188,26 @@ def typed_stream_view(spark: SparkSession, labels: str, name: str = "sentiment_l
     return spark.read.parquet(f"{root}/out")
 
 
-def derived_stream(spark: SparkSession, comments: str, data_dir: str) -> DataFrame:
-    """The keyword stream exploded to one keyword per row, stored as its own stream."""
-    out, quarantine, checkpoint = _dirs(spark, "derived_source")
-    run_available(
-        S.start_service(
-            comment_stream(spark, comments, max_files=_max_files(spark)),
-            keyword_service(spark, data_dir),
-            out,
-            quarantine,
-            checkpoint,
+def derived_stream(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The keyword stream exploded to one keyword per row, stored as its own stream.
+
+    Two queries: the keyword service, and one that follows what it publishes.
+    Both keep their progress in ``folder``.
+    """
+    folder = folder or work_dir(spark, "streams/exploded_keywords")
+    out, quarantine, checkpoint = _dirs(spark, "derived", folder)
+
+    def start_exploded():
+        exploded = out.read_stream(spark, KEYWORD_RECORD).select(
+            "log_partition", "log_offset", "id", F.posexplode("keywords").alias("pos", "keyword")
         )
-    )
-    schema = T.StructType(
-        [
-            T.StructField("log_partition", T.IntegerType()),
-            T.StructField("log_offset", T.LongType()),
-            T.StructField("id", T.LongType()),
-            T.StructField("keywords", T.ArrayType(T.StringType())),
-        ]
-    )
-    root = work_dir(spark, "streams/exploded_keywords")
-    exploded = out.read_stream(spark, schema).select(
-        "log_partition", "log_offset", "id", F.posexplode("keywords").alias("pos", "keyword")
-    )
-    q = (
-        exploded.writeStream.format("parquet")
-        .option("path", f"{root}/stream")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(q)
-    return spark.read.parquet(f"{root}/stream")
+        query = exploded.writeStream.format("parquet").option("path", f"{folder}/stream")
+        return query.option("checkpointLocation", f"{folder}/stream-checkpoint").trigger(**(trigger or CATCH_UP)).start()
+
+    source = comment_stream(spark, comments, max_files=_max_files(spark))
+    service = keyword_service(spark, data_dir)
+    run_chain([lambda: S.start_service(source, service, out, quarantine, checkpoint, trigger), start_exploded], trigger)
+    return spark.read.parquet(f"{folder}/stream")
 
 
 def stream_dedupe_comments(spark: SparkSession, comments: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
@@ -231,98 +218,76 @@ def stream_dedupe_comments(spark: SparkSession, comments: str, folder: str | Non
     return R.dedupe_result(spark, changes)
 
 
-def _live_report(spark, comments, name, enrich, report, folder, trigger) -> DataFrame:
-    folder = folder or work_dir(spark, f"streams/{name}_report")
-    changes, quarantine, checkpoint = _dirs(spark, name, folder)
-    report_path = f"{folder}/table"
-    run_available(
-        R.start_live_report(
-            comment_stream(spark, comments, max_files=_max_files(spark)),
-            enrich,
-            changes,
-            quarantine,
-            report,
-            report_path,
-            checkpoint,
-            trigger,
-        )
-    )
-    return spark.read.parquet(report_path)
+def _values_of(spark: SparkSession, data_dir: str, kind: str):
+    """How the values of comments are found: their ``language``, ``sentiment`` or ``keywords``."""
+    if kind == "language":
+        profiles, names = _profiles(spark, data_dir), inputs.table(spark, data_dir, "lang_names")
+        return lambda comments: L.language_enrich(comments, profiles, names).select("id", F.array("lang").alias("values"))
+    if kind == "sentiment":
+        lexicon = inputs.table(spark, data_dir, "sentiment_lexicon")
+        return lambda comments: SE.sentiment_classify(comments, lexicon).select("id", F.array("sentiment").alias("values"))
+    stop_words = inputs.table(spark, data_dir, "stop_words")
+    return lambda comments: K.extract_keywords(comments, stop_words).withColumnRenamed("keywords", "values")
+
 
+def live_counts(spark: SparkSession, comments: str, data_dir: str, kind: str, folder: str, trigger: dict | None = None, top: int | None = None):
+    """The queries that keep the number of comments per language, sentiment class or keyword current.
 
-def _keywords_of(stop_words):
-    return lambda valid: K.extract_keywords(valid, stop_words)
+    Returns how to start them, one after another, with the totals and the
+    list of the ``top`` values that they keep in ``folder``.
+    """
+    values, moves, quarantine = (BatchTable(f"{folder}/{name}") for name in ("out", "moves", "quarantine"))
+    totals, best = LC.Totals(f"{folder}/totals"), LC.TopList(f"{folder}/top", top) if top else None
+    enrich = S.value_enricher(_values_of(spark, data_dir, kind))
+    source = lambda: comment_stream(spark, comments, max_files=_max_files(spark))
+    starts = [
+        lambda: S.start_service(source(), enrich, values, quarantine, f"{folder}/checkpoint", trigger),
+        lambda: LC.start_moves(values.read_stream(spark, LC.VALUES), moves, f"{folder}/moves-checkpoint", trigger),
+        lambda: LC.start_totals(spark, moves, totals, f"{folder}/totals-checkpoint", trigger, best),
+    ]
+    return starts, totals, best
 
 
-def _keyword_counts(current: DataFrame) -> DataFrame:
-    return K.keyword_counts(K.explode_keywords(current))
+def _live_totals(spark, comments, data_dir, kind, folder, trigger) -> DataFrame:
+    starts, totals, _ = live_counts(spark, comments, data_dir, kind, folder or work_dir(spark, f"streams/{kind}_counts"), trigger)
+    run_chain(starts, trigger)
+    return totals.read(spark)
 
 
 def stream_keyword_counts(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
-    stops = inputs.table(spark, data_dir, "stop_words")
-    return _live_report(
-        spark, comments, "keyword_counts", _keywords_of(stops),
-        lambda cur: _keyword_counts(cur).select("keyword", "qty", "first_id"), folder, trigger,
-    )
+    counts = _live_totals(spark, comments, data_dir, "keywords", folder, trigger)
+    return counts.select(F.col("value").alias("keyword"), "qty", F.col("first.id").alias("first_id"))
 
 
 def stream_top_keywords_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
-    stops = inputs.table(spark, data_dir, "stop_words")
-    return _live_report(
-        spark, comments, "top_keywords", _keywords_of(stops),
-        lambda cur: K.top_keywords(_keyword_counts(cur)), folder, trigger,
-    )
-
-
-def _live_counts(spark, comments, name, enrich, group, folder, trigger) -> DataFrame:
-    folder = folder or work_dir(spark, f"streams/{name}_report")
-    changes, quarantine, checkpoint = _dirs(spark, name, folder)
-    report_root = f"{folder}/table"
-    run_available(
-        R.start_live_counts(
-            comment_stream(spark, comments, max_files=_max_files(spark)),
-            enrich,
-            group,
-            changes,
-            quarantine,
-            report_root,
-            checkpoint,
-            trigger,
-        )
-    )
-    return spark.read.parquet(f"{report_root}/current")
+    folder = folder or work_dir(spark, "streams/top_keywords")
+    starts, _, top = live_counts(spark, comments, data_dir, "keywords", folder, trigger, top=K.TOP_KEYWORDS)
+    run_chain(starts, trigger)
+    return top.read(spark).withColumnRenamed("value", "keyword")
 
 
 def stream_language_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
-    profiles = _profiles(spark, data_dir)
-    names = inputs.table(spark, data_dir, "lang_names")
-
-    def enrich(valid: DataFrame) -> DataFrame:
-        return L.language_enrich(valid, profiles, names).select("id", "lang")
-
-    return _live_counts(spark, comments, "language", enrich, "lang", folder, trigger)
+    return _live_totals(spark, comments, data_dir, "language", folder, trigger).select(F.col("value").alias("lang"), "qty")
 
 
 def stream_sentiment_report(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
-    from chorus.operators import sentiment as SE
-
-    lexicon = inputs.table(spark, data_dir, "sentiment_lexicon")
-    return _live_counts(
-        spark, comments, "sentiment", lambda v: SE.sentiment_classify(v, lexicon), "sentiment", folder, trigger
-    )
+    return _live_totals(spark, comments, data_dir, "sentiment", folder, trigger).select(F.col("value").alias("sentiment"), "qty")
 
 
 def stream_sentiment_label_counts(spark: SparkSession, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Live comments per outside label class, each key counted with its latest label."""
     folder = folder or work_dir(spark, "streams/label_counts")
-    changes, _, checkpoint = _dirs(spark, "label_counts", folder)
-    report_root = f"{folder}/table"
-    run_available(
-        R.start_live_label_counts(
-            label_stream(spark, labels, max_files=_max_files(spark)), changes, report_root, checkpoint, trigger
-        )
+    moves, totals = BatchTable(f"{folder}/moves"), LC.Totals(f"{folder}/totals")
+    events = lambda: R.label_events(label_stream(spark, labels, max_files=_max_files(spark)))
+    values = lambda: events().select("id", "log_partition", "log_offset", F.array("sentiment").alias("values"))
+    run_chain(
+        [
+            lambda: LC.start_moves(values(), moves, f"{folder}/checkpoint", trigger, latest=True),
+            lambda: LC.start_totals(spark, moves, totals, f"{folder}/totals-checkpoint", trigger),
+        ],
+        trigger,
     )
-    return spark.read.parquet(f"{report_root}/current")
+    return totals.read(spark).select(F.col("value").alias("sentiment"), "qty")
 
 
 def stream_count_changelog(spark: SparkSession, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:

@@ -1,174 +1,16 @@
-"""Live reports and stateful stream operators over the comment and label streams."""
+"""Stateful operators over the comment and label streams."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chorus.functions.text import strict_long
 from chorus.schemas import COMMENT_FIELDS
-from chorus.streaming.io import BatchTable
+from chorus.streaming.io import CATCH_UP, BatchTable
 
 POSITION = ["log_partition", "log_offset"]
-_DEFAULT_TRIGGER = {"availableNow": True}
-
-
-def kept_copies(stream: DataFrame) -> DataFrame:
-    """Per valid comment id its copy with the smallest position, and per
-    undecodable record that record, as one stateful aggregate (column ``r``).
-
-    Update mode emits every key that received input in a trigger.
-    """
-    key = F.when(
-        F.col("corrupt_record").isNull(), F.concat(F.lit("c:"), F.col("id").cast("string"))
-    ).otherwise(F.concat_ws(":", F.lit("q"), *[F.col(c).cast("string") for c in POSITION]))
-    return stream.withColumn("_key", key).groupBy("_key").agg(
-        F.min(
-            F.struct(*POSITION, "id", *COMMENT_FIELDS, "corrupt_record", "produced_at")
-        ).alias("r")
-    )
-
-
-def start_live_report(
-    stream: DataFrame,
-    enrich: Callable[[DataFrame], DataFrame],
-    changes: BatchTable,
-    quarantine: BatchTable,
-    report: Callable[[DataFrame], DataFrame],
-    report_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Enrich each valid comment id once and rewrite a report every trigger.
-
-    One stateful aggregate keeps, per valid comment id, its copy with the
-    smallest position (and, per undecodable record, that record), however
-    far apart in the stream the copies arrive. Each trigger receives the
-    keys whose kept copy was updated: undecodable records go to quarantine,
-    comments are enriched and stored with their position. The report is
-    ``report`` over the current value of every id, which is its stored
-    change with the smallest position.
-    """
-    kept = kept_copies(stream)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("r.*").persist()
-        quarantine.write(rows.where(F.col("corrupt_record").isNotNull()), batch_id)
-        valid = rows.where(F.col("corrupt_record").isNull())
-        enriched = enrich(valid.select("id", *COMMENT_FIELDS)).join(
-            valid.select("id", *POSITION), "id"
-        )
-        changes.write(enriched, batch_id)
-        rows.unpersist()
-        stored = changes.read(batch.sparkSession).drop("batch_id")
-        value_cols = [c for c in stored.columns if c not in ("id", *POSITION)]
-        current = stored.groupBy("id").agg(
-            F.min(F.struct(*POSITION, *value_cols)).alias("_c")
-        ).select("id", *[F.col(f"_c.{c}").alias(c) for c in value_cols])
-        report(current).write.mode("overwrite").parquet(report_path)
-
-    return (
-        kept.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
-        .start()
-    )
-
-
-def apply_count_moves(
-    spark: SparkSession,
-    changes: BatchTable,
-    batch_id: int,
-    group: str,
-    report_root: str,
-    pick,
-) -> None:
-    """Fold one trigger's stored values into the per-``group`` counts.
-
-    ``changes`` holds (id, group, log_partition, log_offset) per trigger; an
-    id's current value is the one whose position ``pick`` (``F.min`` or
-    ``F.max``) selects. The trigger's rows are compared with each id's
-    value from earlier triggers: a new id adds one to its value, an id
-    whose current position changed moves from its old value to its new
-    one. Report version ``batch_id`` is version ``batch_id - 1`` plus those
-    moves; the newest is also copied to ``<report_root>/current``.
-    """
-    schema = f"id bigint, {group} string, log_partition int, log_offset bigint"
-    # One row per id: the stateful aggregate emits each key's all-time best.
-    now = changes.read_batch(spark, batch_id)
-    earlier = changes.read_before(spark, batch_id, schema).join(now.select("id"), "id", "left_semi")
-    prev = earlier.groupBy("id").agg(pick(F.struct(*POSITION, group)).alias("_p"))
-    moved = now.join(prev, "id", "left").where(
-        F.col("_p").isNull()
-        | (F.struct(*POSITION) != F.struct(*[F.col(f"_p.{c}") for c in POSITION]))
-    )
-    delta = moved.select(F.col(group), F.lit(1).alias("qty")).unionByName(
-        moved.where(F.col("_p").isNotNull()).select(
-            F.col(f"_p.{group}").alias(group), F.lit(-1).alias("qty")
-        )
-    )
-    if batch_id > 0:
-        before = spark.read.parquet(f"{report_root}/v={batch_id - 1}")
-    else:
-        before = spark.createDataFrame([], f"{group} string, qty bigint")
-    report = (
-        before.select(group, F.col("qty").cast("long"))
-        .unionByName(delta.select(group, F.col("qty").cast("long")))
-        .groupBy(group)
-        .agg(F.sum("qty").alias("qty"))
-        .where(F.col("qty") > 0)
-    )
-    report.write.mode("overwrite").parquet(f"{report_root}/v={batch_id}")
-    spark.read.parquet(f"{report_root}/v={batch_id}").write.mode("overwrite").parquet(
-        f"{report_root}/current"
-    )
-
-
-def start_live_counts(
-    stream: DataFrame,
-    enrich: Callable[[DataFrame], DataFrame],
-    group: str,
-    changes: BatchTable,
-    quarantine: BatchTable,
-    report_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Comments per ``group`` value, kept exact by a delta per trigger.
-
-    Like ``start_live_report``, each valid comment id counts once with the
-    value of its earliest copy. Per trigger, the ids whose kept copy was
-    updated are looked up among the values stored by earlier triggers; an
-    id whose kept copy changed moves from its old value to its new one, a
-    new id adds one. The report version of the trigger is the previous
-    version plus those moves, so a trigger's cost grows with its own input
-    and the (small) report, not with every id seen so far. The newest
-    report is also written to ``<report_root>/current``.
-    """
-    kept = kept_copies(stream)
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("r.*").persist()
-        quarantine.write(rows.where(F.col("corrupt_record").isNotNull()), batch_id)
-        valid = rows.where(F.col("corrupt_record").isNull())
-        enriched = enrich(valid.select("id", *COMMENT_FIELDS)).join(
-            valid.select("id", *POSITION), "id"
-        )
-        changes.write(enriched.select("id", group, *POSITION), batch_id)
-        apply_count_moves(spark, changes, batch_id, group, report_root, F.min)
-        rows.unpersist()
-
-    return (
-        kept.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
-        .start()
-    )
 
 
 def start_stream_dedupe(
@@ -186,7 +28,7 @@ def start_stream_dedupe(
         best.writeStream.outputMode("update")
         .foreachBatch(lambda b, i: changes.write(b, i))
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -197,42 +39,10 @@ def dedupe_result(spark: SparkSession, changes: BatchTable) -> DataFrame:
                        *[F.col(f"c.{c}").alias(c) for c in POSITION], F.col("c.produced_at").alias("produced_at"))
 
 
-def _label_events(labels: DataFrame) -> DataFrame:
+def label_events(labels: DataFrame) -> DataFrame:
     return labels.withColumn("id", strict_long(F.col("msg_key"))).where(F.col("id").isNotNull())
 
 
-def start_live_label_counts(
-    labels: DataFrame,
-    changes: BatchTable,
-    report_root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Comments per outside label class, counting each key's latest label.
-
-    A stateful aggregate keeps the label at the largest position per key;
-    each trigger stores the keys it updated and folds the moves between
-    classes into the report (see ``apply_count_moves``).
-    """
-    latest = _label_events(labels).groupBy("id").agg(
-        F.max(F.struct(*POSITION, "sentiment")).alias("l")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.write(
-            batch.select("id", "l.sentiment", "l.log_partition", "l.log_offset"), batch_id
-        )
-        apply_count_moves(batch.sparkSession, changes, batch_id, "sentiment", report_root, F.max)
-
-    return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
-        .start()
-    )
-
-
 def start_comment_label_join(
     comments: DataFrame,
     labels: DataFrame,
@@ -254,7 +64,7 @@ def start_comment_label_join(
             "struct<log_partition:int,log_offset:bigint,sentiment:string,labelled_at:timestamp>"
         ).alias("l")
     )
-    l_events = _label_events(labels).select(
+    l_events = label_events(labels).select(
         "id",
         F.lit(None).cast(
             "struct<log_partition:int,log_offset:bigint,subreddit:string,body:string>"
@@ -272,7 +82,7 @@ def start_comment_label_join(
         paired.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
 
@@ -341,6 +151,6 @@ def start_count_changelog(
     return (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or _DEFAULT_TRIGGER))
+        .trigger(**(trigger or CATCH_UP))
         .start()
     )
