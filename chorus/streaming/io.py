@@ -18,10 +18,11 @@ def comment_stream(
     spark: SparkSession, folder: str, glob: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
     """The landed comment stream from its earliest file, declared schema, no inference."""
-    reader = spark.readStream.schema(COMMENT_LOG).option("pathGlobFilter", glob)
+    # A folder that grows batch by batch has a sub-folder for each.
+    reader = spark.readStream.schema(COMMENT_LOG).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder).select(COMMENT_LOG.names)  # the folder may have sub-folders for batches
+    return reader.parquet(folder)
 
 
 def label_stream(
@@ -56,6 +57,11 @@ class BatchTable:
         if not files.rename(paths.Path(unpublished), final):
             raise OSError(f"could not publish {final}")
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the table's folder, so that a stream can follow it before its first batch."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read
         if schema is not None:
@@ -75,11 +81,9 @@ class BatchTable:
         return max((n for n in numbers if before is None or n < before), default=None)
 
     def read_stream(self, spark: SparkSession, schema) -> DataFrame:
-        return (
-            spark.readStream.schema(schema)
-            .option("basePath", self.path)
-            .parquet(f"{self.path}/batch_id=*")
-        )
+        """The batches as a stream; it may start before the first one."""
+        self.create(spark)
+        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
 
 
 def run_chain(starts: list[Callable[[], StreamingQuery]], trigger: dict | None = None) -> None:

@@ -28,6 +28,7 @@ from chorus.session import work_dir
 from chorus.streaming import live_counts as LC
 from chorus.streaming import reports as R
 from chorus.streaming import services as S
+from chorus.streaming.csv_landing import CsvLanding
 from chorus.streaming.io import CATCH_UP, BatchTable, comment_stream, label_stream, run_available, run_chain
 
 FILES_SETTING = "spark.chorus.maxFilesPerTrigger"
@@ -317,6 +318,36 @@ def stream_comment_label_join(spark: SparkSession, comments: str, labels: str, f
     return R.comment_label_join_result(spark, changes)
 
 
+def csv_ingest_to_stream(spark: SparkSession, files: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Land the accepted comments of a folder of CSV files as a comment stream, and return what it holds.
+
+    ``<folder>/comments`` can be followed by every job that takes a comment
+    stream; rejected records are in ``<folder>/quarantine``.
+    """
+    landing = CsvLanding(folder or work_dir(spark, "streams/csv"))
+    run_chain([lambda: landing.start(spark, files, trigger, _max_files(spark))], trigger)
+    return landing.read(spark)
+
+
+def live_reports_from_csv(spark: SparkSession, files: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """From CSV files to the three reports: comments per language, per sentiment class, and the top keywords.
+
+    The comments are landed as a stream, three services enrich it, and each
+    report follows its service. All progress is kept in ``folder``.
+    """
+    folder = folder or work_dir(spark, "streams/reports")
+    landing = CsvLanding(folder)
+    starts = [lambda: landing.start(spark, files, trigger, _max_files(spark))]
+    kept = {}
+    for kind, top in (("language", None), ("sentiment", None), ("keywords", K.TOP_KEYWORDS)):
+        steps, totals, best = live_counts(spark, landing.comments.path, data_dir, kind, f"{folder}/{kind}", trigger, top)
+        starts += steps
+        kept[kind] = best or totals
+    run_chain(starts, trigger)
+    report = lambda kind, name: kept[kind].read(spark).select(F.lit(name).alias("report"), F.col("value").alias("name"), "qty")
+    return report("language", "language").unionByName(report("sentiment", "sentiment")).unionByName(report("keywords", "keyword"))
+
+
 # Expected final results of stream jobs, as DuckDB SQL, where the
 # batch equivalent can be stated in SQL.
 

@@ -120,8 +120,8 @@ class TopList:
         old = [row for row in old if row.listed]
         found = ranked(changed.where("qty > 0"))
         if limit is not None:
-            reaches = F.struct((-F.col("qty")).alias("n"), "id", "pos", "value") < F.struct(*[F.lit(x) for x in self._order(limit)])
-            found = found.where(reaches)
+            as_order = lambda *row: F.struct(*row).cast("struct<n:long,id:long,pos:int,value:string>")
+            found = found.where(as_order(-F.col("qty"), "id", "pos", "value") < as_order(*map(F.lit, self._order(limit))))
         seen = {row.value for row in changed.where(F.col("value").isin([row.value for row in old])).select("value").collect()} if old else set()
         new = sorted([row for row in old if row.value not in seen] + best(found), key=self._order)
         if len(new) < self.size and limit is not None:
