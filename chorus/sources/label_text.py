@@ -24,9 +24,9 @@ _CSV_OPTIONS = {
 }
 
 
-def write_labels(labels: DataFrame, path: str) -> None:
+def write_labels(labels: DataFrame, path: str, mode: str = "error") -> None:
     """Write every label row as one quoted CSV record, white space kept."""
-    labels.select(*[f.name for f in LABEL_TEXT.fields]).write.options(**_CSV_OPTIONS).csv(path)
+    labels.select(LABEL_TEXT.names).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

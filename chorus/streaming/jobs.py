@@ -19,12 +19,16 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions.text import strict_long
 from chorus.operators import keywords as K
 from chorus.operators import language as L
+from chorus.operators import records
 from chorus.operators import sentiment as SE
 from chorus.plans import inputs
-from chorus.schemas import COMMENT_RECORD, KEYWORD_RECORD
+from chorus.schemas import COMMENT_FIELDS, COMMENT_RECORD, KEYWORD_RECORD
 from chorus.session import work_dir
+from chorus.sources.avro_store import read_comment_stream, read_keyword_stream, write_comments, write_keywords
+from chorus.sources.label_text import read_label_stream, write_labels
 from chorus.streaming import live_counts as LC
 from chorus.streaming import reports as R
 from chorus.streaming import services as S
@@ -348,6 +352,44 @@ def live_reports_from_csv(spark: SparkSession, files: str, data_dir: str, folder
     return report("language", "language").unionByName(report("sentiment", "sentiment")).unionByName(report("keywords", "keyword"))
 
 
+def follow_stored_streams(spark: SparkSession, comments: str, keywords: str, labels: str, folder: str, trigger: dict | None = None) -> DataFrame:
+    """Follow stored comment and keyword records (Avro) and labels (delimited text) as one stream, by ``source``.
+
+    Labels whose key is no integer go to ``<folder>/quarantine``.
+    """
+    out, quarantine, checkpoint = _dirs(spark, "stored", folder)
+    parts = {
+        "comment": read_comment_stream(spark, comments),
+        "keywords": read_keyword_stream(spark, keywords),
+        "label": read_label_stream(spark, labels).withColumn("id", strict_long(F.col("msg_key"))),
+    }
+    comment, keyword, label = (part.withColumn("source", F.lit(name)) for name, part in parts.items())
+    stored = comment.unionByName(keyword, allowMissingColumns=True).unionByName(label, allowMissingColumns=True)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        bad = (F.col("source") == "label") & F.col("id").isNull()
+        quarantine.write(batch.where(bad).select("log_partition", "log_offset", "msg_key", "sentiment"), batch_id)
+        columns = ["source", "log_partition", "log_offset", "id", *COMMENT_FIELDS, "keywords", "sentiment"]
+        out.write(batch.where(~bad).select(columns), batch_id)
+
+    query = stored.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    run_chain([lambda: query.trigger(**(trigger or CATCH_UP)).start()], trigger)
+    return out.read(spark).drop("batch_id")
+
+
+def stored_streams_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the comments, their keywords and the outside labels, and follow all three from storage."""
+    root = work_dir(spark, "streams/stored")
+    comments, keywords, labels = (f"{root}/{name}" for name in ("comments", "keywords", "labels"))
+    log = inputs.comment_log(spark, data_dir)
+    projection = records.comment_projection(log)
+    found = K.extract_keywords(records.comment_dedupe(log), inputs.table(spark, data_dir, "stop_words"))
+    write_comments(projection, comments)
+    write_keywords(projection.select("log_partition", "log_offset", "id").join(found, "id"), keywords)
+    write_labels(inputs.table(spark, data_dir, "sentiment_out"), labels)
+    return follow_stored_streams(spark, comments, keywords, labels, f"{root}/followed")
+
+
 # Expected final results of stream jobs, as DuckDB SQL, where the
 # batch equivalent can be stated in SQL.
 
