@@ -25,12 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.functions.shipping import ship_by_value
-from chorus.llm.word_runs import WordFinder, parts, salts
+from chorus.llm.word_runs import Found, WordFinder, parts, salts
 from chorus.llm.words import mix
 from chorus.session import cut_lineage
 
 STOPS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
+PART_BYTES = 1 << 21
 SPARE = 2  # summaries hold so many times the least capacity: they undercount by less than half the threshold
 LOW = np.uint64(0xFFFFFFFF)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -44,24 +45,24 @@ class RunFinder:
         self.stop = np.zeros(256, bool)
         self.stop[list(STOPS)] = True
 
-    def __call__(self, part: pa.RecordBatch):
+    def __call__(self, part: pa.RecordBatch) -> tuple[Found, Iterator[tuple[np.ndarray, np.ndarray]]]:
         """The words of the texts in column 0 (languages in column 1), and for each length its runs' hashes and first words."""
         words = self.find(part.column(0))
-        if not len(words.hashes):
-            return words, []
-        stops = np.cumsum(self.stop[np.frombuffer(words.data, np.uint8)], dtype=np.int64)
+        return words, self.levels(words, part.column(1)) if len(words.hashes) else iter(())
+
+    def levels(self, words: Found, langs: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        stops = np.cumsum(self.stop[np.frombuffer(words.data, np.uint8)], dtype=np.int32)
         broken = np.diff(stops[words.start]) + np.diff(words.text) > 0
-        piece = np.concatenate([[0], np.cumsum(broken)])
-        single = words.hashes ^ salts(part.column(1))[words.text]
-        runs, levels = mix(single), []
+        piece = np.concatenate([[0], np.cumsum(broken, dtype=np.int32)])
+        single = words.hashes ^ salts(langs)[words.text]
+        runs = mix(single)
         for length in range(1, LONGEST + 1):
             if length > 1:
                 runs = mix(runs[:-1] * STEP + single[length - 1 :])
             whole = np.flatnonzero(piece[length - 1 :] == piece[: len(piece) - length + 1])
-            levels.append((runs[whole], whole))
+            yield runs[whole], whole
             if len(runs) < 2:
                 break
-        return words, levels
 
 
 def address(runs: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,11 +110,8 @@ def frequent_runs(texts: DataFrame, threshold: int, partitions: int, filter_byte
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = RunFinder()
         for batch in batches:
-            for part in parts(batch, 0):
-                _, levels = finder(part)
-                if not levels:
-                    continue
-                place, key = address(np.concatenate([runs for runs, _ in levels]), partitions)
+            for runs in (runs for part in parts(batch, 0, PART_BYTES) for runs, _ in finder(part)[1]):
+                place, key = address(runs, partitions)
                 found, counts = np.unique(place << np.uint64(32) | key, return_counts=True)
                 edges = np.searchsorted(found, np.arange(partitions + 1, dtype=np.uint64) << np.uint64(32))
                 keys, counts = (found & LOW).astype(np.uint32), counts.astype(np.uint32)
@@ -173,7 +171,7 @@ def phrase_counts(docs: DataFrame, threshold: int = 30, partitions: int | None =
         finder, bit_map = RunFinder(), marked.value
         bits = np.uint64(bit_map.shape[1] * 8)
         for batch in batches:
-            for part in parts(batch, 0):
+            for part in parts(batch, 0, PART_BYTES):
                 words, levels = finder(part)
                 langs = part.column(1).to_pylist()
                 total = np.bincount(words.text, minlength=len(langs))
