@@ -14,11 +14,14 @@ pair always has a sent part in common, and parts that say little (none or
 one shingle) are hardly ever sent.
 
 Copies with equal shingles are one node throughout. Each node is first
-compared with one other that it shares a part with, the smallest, and if
-that leaves them unconnected with the largest. Only nodes that are still
-in different components are then compared with each other, after a test
-of their sketches, so large groups of copies cost no more than their size
-and no link is lost.
+compared with the smallest node that it shares a part with. Then turns
+follow. In each, a few nodes of every part's largest component are pivots,
+chosen by a hash that changes from turn to turn, and the nodes outside that
+component are compared with those pivots whose sketches are close to their
+own. So a group of similar documents soon is one component, at the cost of a
+few pairs for each node. At last all nodes that share a part, have close
+sketches and are still in different components are compared with each other,
+so no link is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ from chorus.session import cut_lineage
 
 SENT_ROWS = 500
 COMPARED_TOGETHER = 500
+TURNS = 4
+PIVOTS = 4
 
 
 class Sketcher:
@@ -189,12 +194,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     tested = cut_lineage(spark, nearest_low.select("a", "b"), "pairs")
     links = cut_lineage(spark, verified(docs, nodes, tested, sketcher), "links")
     found = components(links)
-    for more in (_unlinked_to_high, _unlinked_pairs):
-        pairs = cut_lineage(spark, more(stored, shared, found, sketcher).join(tested, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
-            tested = tested.union(pairs)
-            links = cut_lineage(spark, links.union(verified(docs, nodes, pairs, sketcher)), "links")
-            found = components(links)
+    turn = 0
+    while turn is not None:
+        near = _near_pivots(stored, shared, found, sketcher, turn) if turn < TURNS else _unlinked_pairs(stored, shared, found, sketcher)
+        pairs = cut_lineage(spark, near.join(tested, ["a", "b"], "left_anti"), "pairs")
+        new = None if pairs.isEmpty() else cut_lineage(spark, verified(docs, nodes, pairs, sketcher), "links")
+        last = turn == TURNS
+        turn = None if last else turn + 1
+        if new is None or new.isEmpty():
+            turn = None if last else TURNS  # what is left is compared at once
+        if new is not None:
+            tested, links = tested.union(pairs), links.union(new)
+            found = components(links) if not new.isEmpty() else found
 
     labelled = rows.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.filter(F.col("node").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -203,34 +214,44 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     )
 
 
-def _unlinked_to_high(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """For each node, the largest node that it shares a part with, if that is in another component."""
-    highs = shared.groupBy("node").agg(F.max("high").alias("high")).filter(F.col("node") != F.col("high"))
-    of_high = found.select(F.col("node").alias("high"), F.col("component").alias("of_high"))
-    placed = highs.join(found, "node", "left").join(of_high, "high", "left")
-    apart = ~F.coalesce(F.col("component") == F.col("of_high"), F.lit(False))
-    return placed.filter(apart).select(F.col("high").alias("a"), F.col("node").alias("b"))
-
-
-def _unlinked_pairs(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Pairs of nodes that share a part, are in different components, and may be similar by their small sketches."""
+def _open_parts(stored: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes of all parts that nodes of different components share, with their sketches."""
     same = Window.partitionBy("key")
     placed = shared.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.withColumns({"low": F.min("component").over(same), "high": F.max("component").over(same)})
     mixed = mixed.filter(F.col("low") != F.col("high")).select("key", "node", "component").distinct()
     sketches = stored.filter(F.col("sketch").isNotNull()).groupBy("node", "band").agg(F.first("sketch").alias("sketch"), F.first("n").alias("n"))
-    open_rows = cut_lineage(stored.sparkSession, mixed.join(sketches, "node"), "open-parts")
-    a, b = open_rows.alias("a"), open_rows.alias("b")
+    return cut_lineage(stored.sparkSession, mixed.join(sketches, "node"), "open-parts")
+
+
+def _may_link(sketcher: Sketcher) -> Column:
+    """Whether rows ``a`` and ``b`` share a part, are in different components, and may be similar by their sketches."""
     larger, smaller = F.greatest("a.n", "b.n"), F.least("a.n", "b.n")
-    may_link = (
+    return (
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.band") == F.col("b.band"))
-        & (F.col("a.node") < F.col("b.node"))
         & (F.col("a.component") != F.col("b.component"))
         & (smaller * 100 >= larger * sketcher.percent)
         & (_distance(F.col("a.sketch"), F.col("b.sketch")) * (100 + sketcher.percent) <= (larger + smaller) * (100 - sketcher.percent))
     )
-    return a.join(b, may_link).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _near_pivots(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher, turn: int) -> DataFrame:
+    """Nodes with the pivots that they may be similar to: some nodes of each part's largest component."""
+    rows = _open_parts(stored, shared, found)
+    sizes = rows.groupBy("key", "band", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("key", "band").agg(F.max(F.struct("size", "component")).alias("most")).select("key", "band", "most.component")
+    order = Window.partitionBy("key", "band").orderBy(F.xxhash64("node", F.lit(turn)))
+    pivots = rows.join(largest, ["key", "band", "component"]).withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= PIVOTS)
+    near = rows.alias("b").join(pivots.alias("a"), _may_link(sketcher)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return near.distinct()
+
+
+def _unlinked_pairs(stored: DataFrame, shared: DataFrame, found: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Pairs of nodes that share a part, are in different components, and may be similar by their sketches."""
+    rows = _open_parts(stored, shared, found)
+    a, b = rows.alias("a"), rows.alias("b")
+    return a.join(b, _may_link(sketcher) & (F.col("a.node") < F.col("b.node"))).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 ship_by_value(__name__)
