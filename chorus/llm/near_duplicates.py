@@ -40,7 +40,7 @@ from chorus.session import cut_lineage
 
 SENT_ROWS = 500
 COMPARED_TOGETHER = 500
-TURNS = 4
+TURNS = 2
 PIVOTS = 4
 
 
