@@ -17,12 +17,14 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chorus.functions.shipping import ship_by_value
@@ -30,7 +32,7 @@ from chorus.session import cut_lineage
 
 SHARD_BYTES = 32_000_000
 FILE_BYTES = 64_000_000
-ID_RANGES = 10_000
+MARKS = 4
 LEVEL = 4
 MANIFEST = "shard int, file string, written_as string, records long, bytes long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -40,6 +42,12 @@ def _place(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
 
+def _address(url: str) -> str:
+    """``url`` with blanks, control characters and stray percent signs escaped; escapes that it has stay as they are."""
+    url = re.sub(r"%(?![0-9A-Fa-f]{2})", "%25", url)
+    return "".join(c if c > " " and c.isprintable() else "".join(f"%{b:02X}" for b in c.encode()) for c in url)
+
+
 def _record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One compressed record. A revisit has its payload's digest and length, but not the payload."""
     urn = lambda i: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{i} {digest}')}>"
@@ -53,7 +61,7 @@ def _record(page: int, url: str | None, payload: bytes, digest: str, refers_to:
         f"X-Payload-Length: {len(payload)}",
     ]
     if url is not None:
-        head.append("WARC-Target-URI: " + "".join(c if c > " " and c != "%" and c.isprintable() else "".join(f"%{b:02X}" for b in c.encode()) for c in url))
+        head.append(f"WARC-Target-URI: {_address(url)}")
     if refers_to is not None:
         head += [f"WARC-Refers-To: {urn(refers_to)}", f"X-Refers-To-Page-Id: {refers_to}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -72,16 +80,25 @@ def _originals(pages: DataFrame, revisit_from: int) -> DataFrame:
 
 
 def _shards(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``shard``: neighbouring ranges of ids that together hold about ``SHARD_BYTES``."""
-    ends = pages.agg(F.min("page_id").alias("low"), F.max("page_id").alias("high")).first()
-    if ends["low"] is None:
-        return pages.withColumn("shard", F.lit(0))
-    width = max(1, -(-(ends["high"] - ends["low"] + 1) // ID_RANGES))
-    span = F.floor((F.coalesce("page_id", F.lit(ends["low"])) - ends["low"]) / width).cast("int")
-    sizes = pages.groupBy(span.alias("span")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("bytes"))
-    before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)  # at most ID_RANGES rows
-    shards = sizes.select("span", F.floor(F.coalesce(F.sum("bytes").over(before), F.lit(0)) / SHARD_BYTES).cast("int").alias("shard"))
-    return pages.withColumn("span", span).join(F.broadcast(shards), "span").drop("span")
+    """``pages`` with ``shard``: neighbouring ranges of ids that together hold about ``SHARD_BYTES``.
+
+    A hash of its id marks a page with a chance that grows with its size,
+    so that about ``MARKS`` pages are marked in each shard, and every
+    ``MARKS``-th of them begins a new one. The same pages always give the
+    same shards, wherever their ids lie. The driver holds one number for
+    ``SHARD_BYTES / MARKS`` of pages.
+    """
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + 500
+    chance = F.shiftrightunsigned(F.xxhash64("page_id"), 11) / float(1 << 53)
+    marked = pages.filter(F.col("page_id").isNotNull() & (chance < size * (MARKS / SHARD_BYTES))).select("page_id").distinct()
+    starts = np.sort(marked.toPandas()["page_id"].to_numpy(np.int64))[MARKS - 1 :: MARKS]
+
+    @F.arrow_udf("int")
+    def shard(ids: pa.Array) -> pa.Array:
+        found = np.searchsorted(starts, ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), "right")
+        return pa.array(found, pa.int32())
+
+    return pages.withColumn("shard", shard("page_id"))
 
 
 def write_warc(pages: DataFrame, folder: str, revisit_from: int = 0, date: str = "2000-01-01T00:00:00Z") -> DataFrame:

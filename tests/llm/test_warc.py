@@ -43,3 +43,21 @@ def test_no_pages(spark):
     folder = work_dir(spark, "warc-test")
     assert warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder).count() == 0
     assert warc.read_warc(spark, folder).count() == 0
+
+
+def test_addresses_keep_their_escapes(spark):
+    urls = {"http://a.example/x%20y?q=%c3%a9": None, "http://a.example/100%": "http://a.example/100%25", "http://a.example/a b%zz": "http://a.example/a%20b%25zz"}
+    pages = spark.createDataFrame([(i, url, "<p>x") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    folder = work_dir(spark, "warc-test")
+    warc.write_warc(pages, folder)
+    assert [r.url for r in warc.read_warc(spark, folder).orderBy("page_id").collect()] == [want or url for url, want in urls.items()]
+
+
+def test_far_ids_leave_the_shards_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 50_000)
+    pages = spark.range(2_000).selectExpr("id AS page_id", "repeat('x', 500) AS html")
+    far = spark.createDataFrame([(-(1 << 63), "a"), ((1 << 63) - 1, "b"), (None, "c")], "page_id long, html string")
+    sizes = lambda df: [r["count"] for r in warc._shards(df).groupBy("shard").count().orderBy("shard").collect()]
+    alone, together = sizes(pages), sizes(pages.union(far))
+    assert 25 <= len(alone) <= 60 and max(alone) <= 200  # 40 shards of 50 pages on average
+    assert abs(len(together) - len(alone)) <= 1 and max(together) <= 200
