@@ -28,9 +28,14 @@ from pyspark.sql import functions as F
 
 from chorus.functions.shipping import ship_by_value
 from chorus.functions.sizing import bounded_broadcast
+from chorus.llm.columns import free_names
 from chorus.session import cut_lineage
 
-MARKUP = r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|title|head)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
+# A comment, a tag with its attributes, or a declaration. Only a quote right after an equals sign opens a quoted value.
+MARKUP = r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|<[!?][^>]*>"""
+# Elements whose content is no text of the page. Without an end tag, those of the second kind are read as text.
+HIDDEN = frozenset("script style textarea title iframe noscript template svg select".split())
+OPEN_HIDDEN = frozenset("noscript template svg select".split())
 NAMES = r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)"
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -57,7 +62,7 @@ class PageReader:
 
     def blocks(self, page: str) -> list[tuple[str, str, int]]:
         """(path, text, characters in links) of each block."""
-        found, path, parts = [], [], []
+        found, path, parts, unended = [], [], [], set()
         linked, link_chars, at = False, 0, 0
 
         def end_block() -> None:
@@ -76,21 +81,31 @@ class PageReader:
                 if tag in ("table", "ul", "ol", "dl", "article", "div", "section") and names not in (tag,):
                     return
 
-        for m in self.markup.finditer(page):
+        def end_of(tag: str, start: int) -> int:
+            """Where the hidden element ``tag`` ends whose content begins at ``start``."""
+            end = None if tag in unended else re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, start)
+            if end:
+                return end.end()
+            unended.add(tag)
+            return start if tag in OPEN_HIDDEN else len(page)
+
+        while m := self.markup.search(page, at):
             if m.start() > at:
                 text = html.unescape(page[at : m.start()])
                 parts.append(text)
                 link_chars += len(text.strip()) * linked
-            at, tag = m.end(), (m[3] or "").lower()
-            if not tag:
+            at, tag = m.end(), (m[2] or "").lower()
+            if tag in HIDDEN and not m[1] and not m[3].endswith("/"):
+                at = end_of(tag, at)
+            if not tag or tag in HIDDEN or tag == "head":
                 continue
             if tag in INLINE:
-                linked = not m[2] if tag == "a" else linked
+                linked = not m[1] if tag == "a" else linked
                 parts.append(" " if tag == "br" else "")
                 continue
             end_block()
             linked = False
-            if m[2]:
+            if m[1]:
                 if any(x.partition(".")[0] == tag for x in path):
                     while path.pop().partition(".")[0] != tag:
                         pass
@@ -99,7 +114,7 @@ class PageReader:
                 leave(SIBLINGS[tag])
             elif path and path[-1] == "p":
                 path.pop()  # a paragraph ends where another block begins
-            names = " ".join(x.strip("\"'") for x in self.names.findall(m[4])).lower()
+            names = " ".join(x.strip("\"'") for x in self.names.findall(m[3])).lower()
             step = f"{tag}.{re.sub(r'[^a-z_ -]+', '', names)}" if names else tag
             if tag not in EMPTY:
                 path.append(step)
@@ -178,6 +193,15 @@ def heading(blocks: list[tuple[str, str, int]]) -> str | None:
     return blocks[min(ranks)[1]][0] if ranks else None
 
 
+def headline(blocks: list[tuple[str, str, int]]) -> int | None:
+    """Which of ``blocks`` is the heading that an article or main element begins with, if any."""
+    for i, (path, _, _) in enumerate(blocks):
+        tags = [x.partition(".")[0] for x in path.split(">")]
+        if "article" in tags or "main" in tags:
+            return i if tags[-1] in ("h1", "h2") else None
+    return None
+
+
 def article_start(blocks: list[tuple[str, str, int]]) -> str:
     """Path of the first block in an article or main element that is no part of a discussion, else of the main heading."""
     for path, _, _ in blocks:
@@ -213,7 +237,8 @@ def article_blocks(blocks: list[tuple[str, str, int]], host: str = "", fixed: fr
     """Texts of the article among a page's ``blocks``; ``fixed`` has the keys of the host's template texts."""
     rest = [x for x in blocks if not in_template_tag(x[0])]
     rest = without_named_parts(rest)
-    varied = [x for x in rest if text_key(host, x[0], x[1]) not in fixed] if fixed else rest
+    own = headline(rest)  # however many pages share it
+    varied = [x for i, x in enumerate(rest) if i == own or text_key(host, x[0], x[1]) not in fixed] if fixed else rest
     # A page without any text of its own says nothing about the template.
     varied = [(place_of(path), text, links) for path, text, links in varied or rest]
     is_link = lambda x: x[2] >= 0.6 * len(x[1])
@@ -240,7 +265,7 @@ def host_of(url: str | None) -> str:
 
 
 def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.8) -> DataFrame:
-    """``of_host`` and the keys of its template's texts, ``fixed``, from all rows of ``pages``.
+    """``host`` and the keys of its template's texts, ``fixed``, from all rows of ``pages``.
 
     A text is template when at least ``min_pages`` different pages of its
     host have it, and ``min_share`` of those that have any text in its place.
@@ -263,7 +288,7 @@ def template_texts(pages: DataFrame, min_pages: int = 3, min_share: float = 0.8)
     counts = cut_lineage(pages.sparkSession, counts, "page-text-counts")
     places = counts.filter(F.col("key").isNull()).select("place", F.col("n").alias("of"))
     fixed = counts.filter(F.col("key").isNotNull()).join(places, "place").filter(F.col("n") >= min_share * F.col("of"))
-    return fixed.groupBy(F.col("host").alias("of_host")).agg(F.collect_set("key").alias("fixed"))
+    return fixed.groupBy("host").agg(F.collect_set("key").alias("fixed"))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -272,8 +297,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Character references are decoded, and white space within a block is
     one space. A null or empty page, or one without an article, has an
     empty text. Pages without a valid address count as one host's. Columns
-    named ``text`` are replaced.
+    named ``text`` are replaced, all others are kept.
     """
+    names = free_names(pages, "page_host", "of_host", "template")
+    page_host, of_host, template = names
 
     @F.arrow_udf("string")
     def host(url: pa.Array) -> pa.Array:
@@ -289,10 +316,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
                 texts.append("\n".join(article_blocks(blocks, name.as_py(), set(known.as_py() or ()))))
             yield pa.array(texts, pa.string())
 
-    templates = cut_lineage(pages.sparkSession, template_texts(pages), "page-templates")
-    named = pages.withColumn("page_host", host("url"))
-    joined = named.join(bounded_broadcast(templates, 20_000), F.col("page_host") == F.col("of_host"), "left")
-    return joined.withColumn("text", extract("html", "page_host", "fixed")).drop("page_host", "of_host", "fixed")
+    templates = cut_lineage(pages.sparkSession, template_texts(pages), "page-templates").select(F.col("host").alias(of_host), F.col("fixed").alias(template))
+    named = pages.withColumn(page_host, host("url"))
+    joined = named.join(bounded_broadcast(templates, 20_000), F.col(page_host) == F.col(of_host), "left")
+    return joined.withColumn("text", extract("html", page_host, template)).drop(*names)
 
 
 ship_by_value(__name__)

@@ -1,4 +1,4 @@
-from chorus.llm.page_text import main_texts
+from chorus.llm.page_text import PageReader, main_texts
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
 
@@ -80,3 +80,23 @@ def test_fixed_text_beside_paragraphs_is_template(spark):
     pages = ["<body><article>" + "".join(f"<p>{x}</p>" for x in body[:1]) + fixed + "".join(f"<p>{x}</p>" for x in body[1:]) + "</article>" for body in bodies]
     assert texts_of(spark, pages) == ["\n".join(x) for x in bodies]
     assert texts_of(spark, pages[:1] * 5) == ["\n".join([bodies[0][0], "Printed on recycled paper"])] * 5  # copies of one page tell nothing
+
+
+def test_shared_headline_stays_in_the_article(spark):
+    bodies = [article(i, 2) for i in range(6)]
+    pages = [f"<body><h1>Site</h1><article><h1>Weekly notes</h1>{''.join(f'<p>{x}</p>' for x in body)}</article>" for body in bodies]
+    assert texts_of(spark, pages) == ["\n".join(["Weekly notes", *x]) for x in bodies]
+
+
+def test_broken_markup_neither_hides_text_nor_shows_as_text():
+    read = lambda page: [text for _, text, _ in PageReader().blocks(page)]
+    # Made-up pages, each with something that browsers forgive.
+    assert read("<html><head><title>T</title><body><p>one</p>") == ["one"]
+    assert read("<html><head><meta charset=x><title>T</title><p>one<p>two") == ["one", "two"]
+    assert read('<p>a</p><svg class="i" /><p>b</p><svg><text>no</text></svg><p>c') == ["a", "b", "c"]
+    assert read("<p title=it's>one</p><p>it's two</p>") == ["one", "it's two"]
+    assert read('<p title="a > b" class=\'x > y\'>one</p><a href="x" ">two</a>') == ["one", "two"]
+    assert read("<p>one</p><select><option>x<p>two</p>") == ["one", "x", "two"]
+    assert read("<p>one</p><script>var x = '<p>no</p>'") == ["one"]
+    assert read('<p>1 < 2 and 3 <4</p><p class="cut') == ["1 < 2 and 3 <4"]
+    assert read("<svg>" * 20_000 + "x" + '<p a="' * 20_000) == ["x"]
