@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chorus.functions.sizing import bounded_broadcast
+from chorus.llm.columns import free_names
 from chorus.llm.words import SPACE, WORD
 from chorus.session import cut_lineage
 
@@ -63,13 +64,13 @@ def repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > RUN, bind(runs, unless_distinct)).otherwise(0)
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Measures of one text, by name; a null or blank text has 0 of each."""
+def text_measures(text: Column, in_words: str) -> dict[str, Column]:
+    """Measures of one text, by name; a null or blank text has 0 of each. ``in_words`` names those made from its words."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
     of_words = bind(word_list(text), lambda w: F.struct(F.size(w).alias("n"), repeat_words(w).alias("repeated")))
     return {
-        "in_words": of_words,
+        in_words: of_words,
         "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
@@ -120,8 +121,10 @@ def apply_rules(
     for a failed document and for one left with less than
     ``min_left_share`` of its words. A null host is a host of its own.
     Null and empty texts fail. Equal rows get equal results. Columns that
-    already have the new names are replaced.
+    already have the new names are replaced, all others are kept.
     """
+    names = free_names(docs, "in_words", "in_text", "of_host", "of_doc", "removed", "removed_lines")
+    in_words, in_text, of_host, of_doc, removed_words, removed_lines = names
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = cut_lineage(
         docs.sparkSession,
@@ -139,19 +142,19 @@ def apply_rules(
     removed = (
         lines.alias("l")
         .join(over.alias("o"), same)
-        .groupBy(F.col("l.host").alias("of_host"), F.col("l.doc").alias("of_doc"))
-        .agg(F.sum("words").alias("removed"), F.collect_set("l.line").alias("removed_lines"))
+        .groupBy(F.col("l.host").alias(of_host), F.col("l.doc").alias(of_doc))
+        .agg(F.sum("words").alias(removed_words), F.collect_set("l.line").alias(removed_lines))
     )
-    measured = docs.withColumns(text_measures(F.col(text)) | {"in_text": F.xxhash64(whole)})
-    n, repeated = F.col("in_words.n"), F.col("in_words.repeated")
-    left = F.col("n_words") - F.coalesce("removed", F.lit(0))
-    stays = lambda line: ~line.rlike(WORD) | ~F.array_contains("removed_lines", line_key(line))
+    measured = docs.withColumns(text_measures(F.col(text), in_words) | {in_text: F.xxhash64(whole)})
+    n, repeated = F.col(in_words)["n"], F.col(in_words)["repeated"]
+    left = F.col("n_words") - F.coalesce(removed_words, F.lit(0))
+    stays = lambda line: ~line.rlike(WORD) | ~F.array_contains(removed_lines, line_key(line))
     left_lines = F.array_join(F.filter(F.split(F.col(text), "\n"), stays), "\n")
     return (
         measured.withColumns({"n_words": n.cast("long"), "n_repeat_words": repeated.cast("long")})
-        .join(removed, F.col(host).eqNullSafe(F.col("of_host")) & (F.col("in_text") == F.col("of_doc")), "left")
-        .withColumns({"n_left_words": left, "left_text": F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left_lines)})
+        .join(removed, F.col(host).eqNullSafe(F.col(of_host)) & (F.col(in_text) == F.col(of_doc)), "left")
+        .withColumns({"n_left_words": left, "left_text": F.when(F.col(removed_lines).isNull(), F.col(text)).otherwise(left_lines)})
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_left_words") >= min_left_share * F.col("n_words")))
-        .drop("in_words", "in_text", "of_host", "of_doc", "removed", "removed_lines")
+        .drop(*names)
     )

@@ -125,7 +125,13 @@ def _soften(gap: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def fit(x: np.ndarray, good: np.ndarray, to_diagonal: float = 0.1, to_pooled: float = 0.02) -> QualityModel:
-    """A model of rows ``x`` with labels ``good``; both labels must occur."""
+    """A model of rows ``x`` with labels ``good``: without rows, one that scores every text 0.5.
+
+    Rows of one label alone raise a ``ValueError``.
+    """
+    if not len(x):
+        flat = Density(np.zeros(x.shape[1]), np.eye(x.shape[1]), 0.0)
+        return QualityModel(np.zeros(x.shape[1]), np.ones(x.shape[1]), flat, flat, 0.0, 0.0)
     if good.all() or not good.any():
         raise ValueError("quality labels of both kinds are needed to fit a model")
     center, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
@@ -137,7 +143,12 @@ def fit(x: np.ndarray, good: np.ndarray, to_diagonal: float = 0.1, to_pooled: fl
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, rows: int = 20_000, label: str = "quality") -> QualityModel:
-    """A model fitted on up to ``rows`` labelled documents (1 good, 0 poor)."""
+    """A model fitted on up to ``rows`` labelled documents (1 good, 0 poor).
+
+    Without any, all texts score 0.5; labels of one kind alone raise a
+    ``ValueError``. Null texts count as empty, and equal rows as often as
+    they occur.
+    """
     width = statistics(pa.array(["x"]), WordHasher(True, 16)).shape[1]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chorus.llm.words import WORD
+from chorus.llm.columns import free_names
 from chorus.session import cut_lineage
 
 LEVEL_BITS = 12
@@ -107,15 +108,17 @@ def mix_sources(
     A size is a number of words. The same rows give the same mix in any
     run. Equal rows are taken alike. A null source is a source of its own;
     null and empty texts have size 0 and are taken as their hash says.
-    Columns that already have the new names are replaced.
+    Columns that already have the new names are replaced, all others are kept.
     """
+    names = free_names(docs, "mix_place", "mix_source", "whole", "below")
+    mix_place, mix_source, whole, below = names
     at = place(F.col(key), F.coalesce(F.col(text), F.lit("")))
-    sized = docs.drop("source_size", "target", "copies").withColumns({"size": word_count(F.col(text)), "mix_place": at})
-    slim = sized.select(F.col(source).alias("source"), "size", F.col("mix_place").alias("place"))
+    sized = docs.drop("source_size", "target", "copies").withColumns({"size": word_count(F.col(text)), mix_place: at})
+    slim = sized.select(F.col(source).alias("source"), "size", F.col(mix_place).alias("place"))
     plan = mix_plan(cut_lineage(docs.sparkSession, slim, "mix-sizes"), weights, max_repeats)
-    plan = plan.select(F.col("source").alias("mix_source"), "source_size", "target", F.col("copies").alias("whole"), "below")
+    plan = plan.select(F.col("source").alias(mix_source), "source_size", "target", F.col("copies").alias(whole), F.col("below").alias(below))
     return (
-        sized.join(plan, F.col(source).eqNullSafe(F.col("mix_source")))
-        .withColumn("copies", F.col("whole") + (F.col("mix_place") < F.col("below")).cast("int"))
-        .drop("mix_place", "mix_source", "whole", "below")
+        sized.join(plan, F.col(source).eqNullSafe(F.col(mix_source)))
+        .withColumn("copies", F.col(whole) + (F.col(mix_place) < F.col(below)).cast("int"))
+        .drop(*names)
     )

@@ -77,6 +77,8 @@ class SeverityModel:
 def telling_keys(keys: np.ndarray, text: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
     """Features whose share of toxic texts is higher than chance explains, given how many features there are."""
     names = np.unique(keys[toxic[text]])
+    if not len(names):  # no toxic text holds a letter
+        return names
     where = np.minimum(np.searchsorted(names, keys), len(names) - 1)
     seen = names[where] == keys
     once = np.unique(where[seen] * len(toxic) + text[seen])
@@ -94,11 +96,18 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 5_000, steps: i
 
     Marks say nothing about severity, so grades are made from them: 0 for
     a clean text; 1, 2 or 3 for a toxic one by how many telling words it
-    holds (to two, to four, more).
+    holds (to two, to four, more). Without texts, or without any telling
+    word, no text is found toxic. Texts of one kind alone raise a
+    ``ValueError``.
     """
+    nothing_tells = SeverityModel(np.array([], np.uint64), np.array([]), np.array([2.0, 4.0, 6.0]))
+    if not len(toxic):
+        return nothing_tells
     if toxic.all() or not toxic.any():
         raise ValueError("texts of both kinds are needed to fit a model")
     keys = telling_keys(*word_starts(texts), toxic, most_features)
+    if not len(keys):
+        return nothing_tells
     model = SeverityModel(keys, np.zeros(len(keys)), np.array([2.0, 4.0, 6.0]))
     text, feature, value = model.features(texts)
     words = np.bincount(text, np.expm1(value), minlength=len(toxic)) / 2
@@ -126,7 +135,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, most_features: int = 5_000, steps: i
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = 8_000, label: str = "toxic") -> SeverityModel:
-    """A model fitted on up to ``rows`` labelled documents (1 toxic, 0 clean)."""
+    """A model fitted on up to ``rows`` labelled documents (1 toxic, 0 clean), as ``fit`` describes."""
     sample = labelled_sample(docs, labels, label, rows).toArrow()
     toxic = sample.column("label").to_numpy() == 1
     return fit(sample.column("text").combine_chunks(), toxic)
