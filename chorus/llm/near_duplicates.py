@@ -8,10 +8,10 @@ parts must be equal. Documents of about equal size are joined on equal
 parts (a part's bits are held as the XOR of its shingles' hashes), and
 every pair so found is verified on its texts.
 
-Every document sends one part more than it may differ in, those with the
-most shingles first. Both documents rank equal parts alike, so a similar
-pair always has a sent part in common, and parts that say little (none or
-one shingle) are hardly ever sent.
+Every document is joined by one part more than it may differ in, those
+that the fewest documents have first and empty parts last. Both documents
+rank equal parts alike, so a similar pair always has one of these parts in
+common, while a passage that many documents share hardly ever joins them.
 
 Copies with equal shingles are one node throughout. Each node is first
 compared with the smallest node that it shares a part with. Then turns
@@ -75,7 +75,7 @@ class Sketcher:
         return [band, band + 1] if n * 100 // self.percent >= 2 << band else [band]
 
     def keys(self, own: np.ndarray, band: int) -> np.ndarray:
-        """Keys of the parts that a set sends to a band."""
+        """Keys of the parts that a set sends to a band: all filled ones, and empty ones if these are too few."""
         parts = 2 + 7 * (self.differ((2 << band) - 1) + 1) // 5
         part = ((own >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
@@ -84,7 +84,7 @@ class Sketcher:
         bits = np.zeros(parts, np.uint64)
         bits[filled] = np.bitwise_xor.reduceat(mix(own[order]), (np.cumsum(counts) - counts)[filled])
         keys = mix(bits + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band << 56))
-        return keys[np.lexsort((keys, -counts))[: self.differ(len(own)) + 1]]
+        return keys[np.lexsort((keys, counts == 0))[: max(len(filled), self.differ(len(own)) + 1)]]
 
     @staticmethod
     def small_sketch(own: np.ndarray, band: int) -> np.ndarray:
@@ -183,10 +183,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     stored = cut_lineage(spark, sketched(docs, sketcher), "sketches")
     rows = stored.filter("first").select("doc_id", "n", "node")
 
-    sent = stored.filter(F.col("keys").isNotNull()).select("node", F.explode("keys").alias("key"))
-    same = Window.partitionBy("key")
-    spread = sent.withColumns({"low": F.min("node").over(same), "high": F.max("node").over(same)})
-    shared = cut_lineage(spark, spread.filter(F.col("low") != F.col("high")), "shared-parts")
+    shared = cut_lineage(spark, _rarest_parts(stored, sketcher), "shared-parts")
     nodes = rows.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("of_doc"))
     nodes = cut_lineage(spark, nodes, "nodes")
 
@@ -214,6 +211,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, key: s
     )
 
 
+def _rarest_parts(stored: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """``node``, ``key`` and the key's smallest node, ``low``, for the parts by which nodes are joined.
+
+    A node needs one part more than it may differ in. Parts that no other
+    node has come first, so only shared parts are ranked, and the most
+    frequent of them are what it can spare.
+    """
+    needed = F.floor(F.col("n") * (100 - sketcher.percent) / sketcher.percent).cast("int") + 1
+    sent = stored.filter(F.col("keys").isNotNull()).select("node", "band", (F.size("keys") - needed).alias("spare"), F.explode("keys").alias("key"))
+    same = Window.partitionBy("key")
+    ends = {"low": F.min("node").over(same), "high": F.max("node").over(same)}
+    shared = sent.withColumns(ends | {"nodes": F.count("*").over(same)}).filter(F.col("low") != F.col("high")).drop("low", "high").distinct()
+    commonest = Window.partitionBy("node", "band").orderBy(F.desc("nodes"), F.desc("key"))
+    joined = shared.withColumn("nth", F.row_number().over(commonest)).filter(F.col("nth") > F.col("spare")).select("node", "key")
+    return joined.withColumns(ends).filter(F.col("low") != F.col("high")).drop("high")
+
+
 def _open_parts(stored: DataFrame, shared: DataFrame, found: DataFrame) -> DataFrame:
     """The nodes of all parts that nodes of different components share, with their sketches."""
     same = Window.partitionBy("key")
