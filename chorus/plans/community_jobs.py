@@ -9,6 +9,7 @@ from chorus.functions.text import community
 from chorus.operators import communities as C
 from chorus.operators import keywords as K
 from chorus.operators import opinion_words as O
+from chorus.operators import topics as T
 from chorus.plans import inputs, keyword_jobs, sentiment_jobs
 from chorus.session import work_dir
 
@@ -28,3 +29,13 @@ def opinion_words(spark: SparkSession, data_dir: str) -> DataFrame:
     ).checkpoint()
     found.select("word", "polarity").write.parquet(work_dir(spark, "opinion_lexicon"))
     return found
+
+
+def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid comment with one of 20 topics; the main words of each topic are stored too."""
+    comments = inputs.valid_comments(spark, data_dir)
+    tokens = K.tokenize_lowercase(K.sentence_split(comments))
+    words = K.content_tokens(tokens, inputs.table(spark, data_dir, "stop_words")).select("id", F.col("token").alias("word"))
+    found, centres = T.comment_topics(comments, words)
+    T.main_words(centres).write.parquet(work_dir(spark, "topic_words"))
+    return found
