@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from chorus.functions.shipping import ship_by_value
 from chorus.functions.text import strict_long
 from chorus.schemas import COMMENT_FIELDS
 from chorus.streaming.io import CATCH_UP, BatchTable
 
 POSITION = ["log_partition", "log_offset"]
+PLACE = "log_partition int, log_offset long"
+PAIR = "comment array<long>, texts array<string>, labelled array<long>, label array<string>"
+
+
+def _stored(query: DataFrame, changes: BatchTable, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = query.writeStream.outputMode("update").foreachBatch(changes.write)
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
+
+
+def _earlier_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The copy of one comment that is earlier than all copies seen before, if any. Only its position is kept."""
+    before = tuple(state.get) if state.exists else None
+    place, found = before, None
+    for batch in batches:
+        for partition, offset, texts in zip(batch["log_partition"], batch["log_offset"], batch["texts"]):
+            if place is None or (partition, offset) < place:
+                place, found = (int(partition), int(offset)), list(texts)
+    if found is not None:
+        state.update(place)
+        yield pd.DataFrame([(key[0], *place, found)], columns=["id", "log_partition", "log_offset", "texts"])
 
 
 def start_stream_dedupe(
@@ -19,30 +44,50 @@ def start_stream_dedupe(
     """Keep, per valid id, the copy with the smallest position (update mode).
 
     Every trigger appends the ids whose kept copy changed; the current
-    table is the smallest-position copy per id over those changes.
+    table is the smallest-position copy per id over those changes. State
+    holds positions, no text.
     """
-    best = stream.where(F.col("corrupt_record").isNull()).groupBy("id").agg(
-        F.min(F.struct(*POSITION, "produced_at", *COMMENT_FIELDS)).alias("c")
-    )
-    return (
-        best.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: changes.write(b, i))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or CATCH_UP))
-        .start()
+    texts = F.array(*COMMENT_FIELDS, F.unix_micros("produced_at").cast("string"))
+    copies = stream.where(F.col("corrupt_record").isNull()).select("id", *POSITION, texts.alias("texts"))
+    earlier = copies.groupBy("id").applyInPandasWithState(
+        _earlier_copy, f"id long, {PLACE}, texts array<string>", PLACE, "update", GroupStateTimeout.NoTimeout
     )
+    return _stored(earlier, changes, checkpoint, trigger)
 
 
 def dedupe_result(spark: SparkSession, changes: BatchTable) -> DataFrame:
-    rows = changes.read(spark).groupBy("id").agg(F.min("c").alias("c"))
-    return rows.select("id", *[F.col(f"c.{c}").alias(c) for c in COMMENT_FIELDS],
-                       *[F.col(f"c.{c}").alias(c) for c in POSITION], F.col("c.produced_at").alias("produced_at"))
+    rows = changes.read(spark).groupBy("id").agg(F.min(F.struct(*POSITION, "texts")).alias("c"))
+    texts = [F.col("c.texts")[i].alias(name) for i, name in enumerate(COMMENT_FIELDS)]
+    produced = F.timestamp_micros(F.col("c.texts")[len(COMMENT_FIELDS)].cast("long")).alias("produced_at")
+    return rows.select("id", *texts, *[F.col(f"c.{c}").alias(c) for c in POSITION], produced)
 
 
 def label_events(labels: DataFrame) -> DataFrame:
     return labels.withColumn("id", strict_long(F.col("msg_key"))).where(F.col("id").isNotNull())
 
 
+def _pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What changes in the pair of one comment and its label.
+
+    A comment's texts are kept only until they are stored with a first label.
+    """
+    comment, texts, labelled, label = state.get if state.exists else (None, None, None, None)
+    changed = False
+    for batch in batches:
+        for is_label, partition, offset, values in zip(batch["is_label"], batch["log_partition"], batch["log_offset"], batch["texts"]):
+            place = [int(partition), int(offset)]
+            if is_label and (labelled is None or place > list(labelled)):
+                labelled, label, changed = place, list(values), True
+            elif not is_label and (comment is None or place < list(comment)):
+                comment, texts, changed = place, list(values), True
+    if not changed:
+        return
+    if comment is not None and labelled is not None:
+        yield pd.DataFrame({"id": [key[0]], "comment": [comment], "texts": [texts], "labelled": [labelled], "label": [label]})
+        texts = None
+    state.update((comment, texts, labelled, label))
+
+
 def start_comment_label_join(
     comments: DataFrame,
     labels: DataFrame,
@@ -52,49 +97,28 @@ def start_comment_label_join(
 ) -> StreamingQuery:
     """Join comments and labels by id as both arrive, in any order.
 
-    Both streams become events keyed by id and one stateful aggregate keeps,
-    per id, the earliest copy of the comment and the latest label. Each
-    trigger appends the ids whose pair changed and has both sides, so
-    repeated comments or labels never multiply rows.
+    Each id goes with the earliest copy of its comment and its latest label.
+    Each trigger appends the ids whose pair changed and has both sides, so
+    repeated comments or labels never multiply rows. State holds the texts
+    of comments that still wait for a label, and no others.
     """
-    c_type = F.struct(*POSITION, "subreddit", "body")
-    l_type = F.struct(*POSITION, "sentiment", F.col("produced_at").alias("labelled_at"))
-    c_events = comments.where(F.col("corrupt_record").isNull()).select(
-        "id", c_type.alias("c"), F.lit(None).cast(
-            "struct<log_partition:int,log_offset:bigint,sentiment:string,labelled_at:timestamp>"
-        ).alias("l")
-    )
-    l_events = label_events(labels).select(
-        "id",
-        F.lit(None).cast(
-            "struct<log_partition:int,log_offset:bigint,subreddit:string,body:string>"
-        ).alias("c"),
-        l_type.alias("l"),
-    )
-    paired = c_events.unionByName(l_events).groupBy("id").agg(
-        F.min("c").alias("c"), F.max("l").alias("l")
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changes.write(batch.where(F.col("c").isNotNull() & F.col("l").isNotNull()), batch_id)
-
-    return (
-        paired.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or CATCH_UP))
-        .start()
-    )
+    said = comments.where(F.col("corrupt_record").isNull()).select("id", F.lit(False).alias("is_label"), *POSITION, F.array("subreddit", "body").alias("texts"))
+    label = F.array("sentiment", F.unix_micros("produced_at").cast("string"))
+    judged = label_events(labels).select("id", F.lit(True).alias("is_label"), *POSITION, label.alias("texts"))
+    pairs = said.unionByName(judged).groupBy("id").applyInPandasWithState(_pair, f"id long, {PAIR}", PAIR, "update", GroupStateTimeout.NoTimeout)
+    return _stored(pairs, changes, checkpoint, trigger)
 
 
 def comment_label_join_result(spark: SparkSession, changes: BatchTable) -> DataFrame:
-    current = changes.read(spark).groupBy("id").agg(F.min("c").alias("c"), F.max("l").alias("l"))
+    # A change of the label alone has no texts.
+    told = F.when(F.col("texts").isNotNull(), F.struct("comment", "texts"))
+    current = changes.read(spark).groupBy("id").agg(F.min(told).alias("c"), F.max(F.struct("labelled", "label")).alias("l"))
     return current.select(
         "id",
-        F.col("c.subreddit").alias("subreddit"),
-        F.col("c.body").alias("body"),
-        F.col("l.sentiment").alias("sentiment"),
-        F.col("l.labelled_at").alias("labelled_at"),
+        F.col("c.texts")[0].alias("subreddit"),
+        F.col("c.texts")[1].alias("body"),
+        F.col("l.label")[0].alias("sentiment"),
+        F.timestamp_micros(F.col("l.label")[1].cast("long")).alias("labelled_at"),
     )
 
 
@@ -154,3 +178,6 @@ def start_count_changelog(
         .trigger(**(trigger or CATCH_UP))
         .start()
     )
+
+
+ship_by_value(__name__)

@@ -130,3 +130,28 @@ def test_restarted_job_goes_on_where_it_stopped(spark, sf01, name):
         spark.createDataFrame(part, COMMENT_LOG).coalesce(1).write.mode("append").parquet(landed)
         got = rows(job(landed, folder))
     assert got == rows(job(landed, None))
+
+
+def test_labels_join_comments_in_any_order_and_after_a_stop(spark):
+    # Made-up comments and labels: either side comes first, both are repeated, and copies differ.
+    def comment(cid, body, off):
+        return (cid, "news", body, "0", "1", None, 0, off, T0)
+
+    def label(key, sentiment, off):
+        return (key, sentiment, 0, off, T0 + dt.timedelta(microseconds=off))
+
+    parts = [
+        ([comment(1, "later copy", 10), comment(2, None, 11), comment(3, "no label", 12)], [label("4", "mixed", 5), label("x", "mixed", 6)]),
+        ([comment(4, "after its label", 20), comment(2, None, 11)], [label("1", "negative", 8), label("2", "positive", 9)]),
+        ([comment(1, "earliest copy", 2)], [label("2", "neutral", 12), label("4", "positive", 1)]),
+    ]
+    comments, labels, folder = (work_dir(spark, f"test-pairs-{name}") for name in ("comments", "labels", "job"))
+    for said, judged in parts:
+        spark.createDataFrame(said, COMMENT_LOG).coalesce(1).write.mode("append").parquet(comments)
+        spark.createDataFrame(judged, "msg_key string, sentiment string, log_partition int, log_offset long, produced_at timestamp").coalesce(1).write.mode("append").parquet(labels)
+        got = rows(jobs.stream_comment_label_join(spark, comments, labels, folder=folder))
+        counted = rows(jobs.stream_sentiment_label_counts(spark, labels, folder=f"{folder}-counts"))
+    at = lambda off: T0 + dt.timedelta(microseconds=off)
+    assert got == [(1, "news", "earliest copy", "negative", at(8)), (2, "news", None, "neutral", at(12)), (4, "news", "after its label", "mixed", at(5))]
+    assert got == rows(jobs.stream_comment_label_join(spark, comments, labels))
+    assert dict(counted) == {"negative": 1, "neutral": 1, "mixed": 1}
