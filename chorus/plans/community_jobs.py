@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chorus.functions.sizing import bounded_broadcast
 from chorus.functions.text import community
 from chorus.operators import communities as C
+from chorus.operators import digest as D
 from chorus.operators import keywords as K
 from chorus.operators import opinion_words as O
 from chorus.operators import topics as T
@@ -22,6 +24,14 @@ def related_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.related_communities(named.join(keywords, "id").select("community", "keyword"))
 
 
+def community_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five comments of every community that together stand for most of its discussion."""
+    comments = inputs.valid_comments(spark, data_dir)
+    named = comments.select("id", community(F.col("subreddit")).alias("community"))
+    digest = D.community_digest(named.join(keyword_jobs.comment_keywords(spark, data_dir, comments), "id"))
+    return comments.select("id", "body").join(bounded_broadcast(digest), "id").select("community", "rank", "id", "body", "represents")
+
+
 def opinion_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the outside labels mark as positive or negative, stored as a lexicon too."""
     found = O.opinion_words(

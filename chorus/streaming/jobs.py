@@ -30,6 +30,7 @@ from chorus.session import work_dir
 from chorus.sources.avro_store import read_comment_stream, read_keyword_stream, write_comments, write_keywords
 from chorus.sources.label_text import read_label_stream, write_labels
 from chorus.streaming import live_counts as LC
+from chorus.streaming import mood as M
 from chorus.streaming import reports as R
 from chorus.streaming import services as S
 from chorus.streaming.csv_landing import CsvLanding
@@ -295,6 +296,25 @@ def stream_sentiment_label_counts(spark: SparkSession, labels: str, folder: str
     return totals.read(spark).select(F.col("value").alias("sentiment"), "qty")
 
 
+def stream_mood_alerts(spark: SparkSession, comments: str, data_dir: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Days on which a community is unusually negative, corrected when late comments arrive."""
+    folder = folder or work_dir(spark, "streams/mood_alerts")
+    values, moves, quarantine, alerts = (BatchTable(f"{folder}/{name}") for name in ("out", "moves", "quarantine", "alerts"))
+    totals = LC.Totals(f"{folder}/totals")
+    enrich = M.mood_enricher(inputs.table(spark, data_dir, "sentiment_lexicon"))
+    source = lambda: comment_stream(spark, comments, max_files=_max_files(spark))
+    run_chain(
+        [
+            lambda: S.start_service(source(), enrich, values, quarantine, f"{folder}/checkpoint", trigger),
+            lambda: LC.start_moves(values.read_stream(spark, LC.VALUES), moves, f"{folder}/moves-checkpoint", trigger),
+            lambda: LC.start_totals(spark, moves, totals, f"{folder}/totals-checkpoint", trigger),
+            lambda: M.start_alerts(spark, totals, alerts, f"{folder}/alerts-checkpoint", trigger),
+        ],
+        trigger,
+    )
+    return M.current_alerts(spark, alerts)
+
+
 def stream_count_changelog(spark: SparkSession, labels: str, folder: str | None = None, trigger: dict | None = None) -> DataFrame:
     """The label stream's count changelog per sentiment, built trigger by trigger."""
     folder = folder or work_dir(spark, "streams/count_changelog")
