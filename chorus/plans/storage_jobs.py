@@ -1,4 +1,4 @@
-"""Round trips through stored formats: Avro comment records, label text."""
+"""Jobs on stored comments: Avro records, label text, and a store that can forget a user."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from chorus.operators import records
 from chorus.plans import inputs
 from chorus.session import work_dir
 from chorus.sources import avro_store, label_text
+from chorus.sources.comment_store import CommentStore
 
 
 def avro_record_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +28,11 @@ def delimited_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.where(F.col("id").isNotNull()).select(
         "log_partition", "log_offset", "id", "sentiment"
     )
+
+
+def forget_user(spark: SparkSession, data_dir: str, user: str = "u/flombert") -> DataFrame:
+    """Store comments, keywords, labels and counts, erase a user from all of them, and return the counts left."""
+    store = CommentStore(spark, inputs.table(spark, data_dir, "stop_words"))
+    store.land(inputs.comment_log(spark, data_dir), inputs.table(spark, data_dir, "sentiment_out"))
+    store.forget(user)
+    return store.counts()
