@@ -18,15 +18,12 @@ readers see the totals of one trigger or of the next, never a part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chorus.functions.shipping import ship_by_value
+from chorus.streaming.by_id import follow_ids
 from chorus.streaming.io import CATCH_UP, BatchTable
 
 VALUES = "id long, log_partition int, log_offset long, values array<string>"
@@ -39,20 +36,15 @@ RANKED = "value string, qty long, id long, pos int, listed boolean"
 def _moves(latest: bool):
     """How the values of one id change with the records that arrive for it."""
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get if state.exists else None
+    def follow(records: list, before: tuple | None) -> tuple[tuple | None, list[tuple]]:
         now = before
-        for batch in batches:
-            for record in zip(batch["log_partition"], batch["log_offset"], batch["values"]):
-                if now is None or (record[:2] > tuple(now[:2]) if latest else record[:2] < tuple(now[:2])):
-                    now = int(record[0]), int(record[1]), list(record[2])
-        if now is before:
-            return
-        state.update(now)
+        for record in records:
+            if now is None or (tuple(record[:2]) > now[:2] if latest else tuple(record[:2]) < now[:2]):
+                now = int(record[0]), int(record[1]), list(record[2])
         old, new = list(before[2]) if before else [], list(now[2])
-        if old != new:
-            changes = [(v, key[0], i, -1) for i, v in enumerate(old)] + [(v, key[0], i, 1) for i, v in enumerate(new)]
-            yield pd.DataFrame(changes, columns=["value", "id", "pos", "change"])
+        if old == new:
+            return now, []
+        return now, [(v, i, -1) for i, v in enumerate(old)] + [(v, i, 1) for i, v in enumerate(new)]
 
     return follow
 
@@ -63,7 +55,8 @@ def start_moves(values: DataFrame, moves: BatchTable, checkpoint: str, trigger:
     ``values`` is a stream of ``VALUES``. An id counts with its record at the
     smallest log position or, with ``latest``, at the largest.
     """
-    changed = values.groupBy("id").applyInPandasWithState(_moves(latest), MOVES, COUNTED, "update", GroupStateTimeout.NoTimeout)
+    records = values.select("id", "log_partition", "log_offset", "values")
+    changed = follow_ids(records, _moves(latest), "value string, pos int, change int", COUNTED).select("value", "id", "pos", "change")
     query = changed.writeStream.outputMode("update").foreachBatch(moves.write)
     return query.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chorus.functions.shipping import ship_by_value
 from chorus.functions.text import strict_long
 from chorus.schemas import COMMENT_FIELDS
+from chorus.streaming.by_id import follow_ids
 from chorus.streaming.io import CATCH_UP, BatchTable
 
 POSITION = ["log_partition", "log_offset"]
@@ -25,17 +22,13 @@ def _stored(query: DataFrame, changes: BatchTable, checkpoint: str, trigger: dic
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 
 
-def _earlier_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _earlier_copy(records: list, before: tuple | None) -> tuple[tuple | None, list[tuple]]:
     """The copy of one comment that is earlier than all copies seen before, if any. Only its position is kept."""
-    before = tuple(state.get) if state.exists else None
     place, found = before, None
-    for batch in batches:
-        for partition, offset, texts in zip(batch["log_partition"], batch["log_offset"], batch["texts"]):
-            if place is None or (partition, offset) < place:
-                place, found = (int(partition), int(offset)), list(texts)
-    if found is not None:
-        state.update(place)
-        yield pd.DataFrame([(key[0], *place, found)], columns=["id", "log_partition", "log_offset", "texts"])
+    for partition, offset, texts in records:
+        if place is None or (partition, offset) < place:
+            place, found = (int(partition), int(offset)), list(texts)
+    return place, [] if found is None else [(*place, found)]
 
 
 def start_stream_dedupe(
@@ -49,9 +42,7 @@ def start_stream_dedupe(
     """
     texts = F.array(*COMMENT_FIELDS, F.unix_micros("produced_at").cast("string"))
     copies = stream.where(F.col("corrupt_record").isNull()).select("id", *POSITION, texts.alias("texts"))
-    earlier = copies.groupBy("id").applyInPandasWithState(
-        _earlier_copy, f"id long, {PLACE}, texts array<string>", PLACE, "update", GroupStateTimeout.NoTimeout
-    )
+    earlier = follow_ids(copies, _earlier_copy, f"{PLACE}, texts array<string>", PLACE)
     return _stored(earlier, changes, checkpoint, trigger)
 
 
@@ -66,26 +57,24 @@ def label_events(labels: DataFrame) -> DataFrame:
     return labels.withColumn("id", strict_long(F.col("msg_key"))).where(F.col("id").isNotNull())
 
 
-def _pair(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _pair(records: list, before: tuple | None) -> tuple[tuple | None, list[tuple]]:
     """What changes in the pair of one comment and its label.
 
     A comment's texts are kept only until they are stored with a first label.
     """
-    comment, texts, labelled, label = state.get if state.exists else (None, None, None, None)
+    comment, texts, labelled, label = before or (None, None, None, None)
     changed = False
-    for batch in batches:
-        for is_label, partition, offset, values in zip(batch["is_label"], batch["log_partition"], batch["log_offset"], batch["texts"]):
-            place = [int(partition), int(offset)]
-            if is_label and (labelled is None or place > list(labelled)):
-                labelled, label, changed = place, list(values), True
-            elif not is_label and (comment is None or place < list(comment)):
-                comment, texts, changed = place, list(values), True
+    for is_label, partition, offset, values in records:
+        place = [int(partition), int(offset)]
+        if is_label and (labelled is None or place > list(labelled)):
+            labelled, label, changed = place, list(values), True
+        elif not is_label and (comment is None or place < list(comment)):
+            comment, texts, changed = place, list(values), True
     if not changed:
-        return
-    if comment is not None and labelled is not None:
-        yield pd.DataFrame({"id": [key[0]], "comment": [comment], "texts": [texts], "labelled": [labelled], "label": [label]})
-        texts = None
-    state.update((comment, texts, labelled, label))
+        return before, []
+    if comment is None or labelled is None:
+        return (comment, texts, labelled, label), []
+    return (comment, None, labelled, label), [(comment, texts, labelled, label)]
 
 
 def start_comment_label_join(
@@ -105,7 +94,7 @@ def start_comment_label_join(
     said = comments.where(F.col("corrupt_record").isNull()).select("id", F.lit(False).alias("is_label"), *POSITION, F.array("subreddit", "body").alias("texts"))
     label = F.array("sentiment", F.unix_micros("produced_at").cast("string"))
     judged = label_events(labels).select("id", F.lit(True).alias("is_label"), *POSITION, label.alias("texts"))
-    pairs = said.unionByName(judged).groupBy("id").applyInPandasWithState(_pair, f"id long, {PAIR}", PAIR, "update", GroupStateTimeout.NoTimeout)
+    pairs = follow_ids(said.unionByName(judged), _pair, PAIR, PAIR)
     return _stored(pairs, changes, checkpoint, trigger)
 
 
