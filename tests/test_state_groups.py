@@ -15,6 +15,7 @@ AT = datetime.datetime(2030, 4, 1)
 JOBS = {
     "dedupe": lambda spark, comments, labels, data: jobs.stream_dedupe_comments(spark, comments),
     "keyword counts": lambda spark, comments, labels, data: jobs.stream_keyword_counts(spark, comments, data),
+    "language report": lambda spark, comments, labels, data: jobs.stream_language_report(spark, comments, data),
 }
 
 
