@@ -17,6 +17,7 @@ JOBS = {
     "keyword counts": lambda spark, comments, labels, data: jobs.stream_keyword_counts(spark, comments, data),
     "language report": lambda spark, comments, labels, data: jobs.stream_language_report(spark, comments, data),
     "mood alerts": lambda spark, comments, labels, data: jobs.stream_mood_alerts(spark, comments, data),
+    "label counts": lambda spark, comments, labels, data: jobs.stream_sentiment_label_counts(spark, labels),
 }
 
 
