@@ -18,6 +18,7 @@ JOBS = {
     "language report": lambda spark, comments, labels, data: jobs.stream_language_report(spark, comments, data),
     "mood alerts": lambda spark, comments, labels, data: jobs.stream_mood_alerts(spark, comments, data),
     "label counts": lambda spark, comments, labels, data: jobs.stream_sentiment_label_counts(spark, labels),
+    "sentiment report": lambda spark, comments, labels, data: jobs.stream_sentiment_report(spark, comments, data),
 }
 
 
