@@ -19,6 +19,7 @@ JOBS = {
     "mood alerts": lambda spark, comments, labels, data: jobs.stream_mood_alerts(spark, comments, data),
     "label counts": lambda spark, comments, labels, data: jobs.stream_sentiment_label_counts(spark, labels),
     "sentiment report": lambda spark, comments, labels, data: jobs.stream_sentiment_report(spark, comments, data),
+    "top keywords": lambda spark, comments, labels, data: jobs.stream_top_keywords_report(spark, comments, data),
 }
 
 
