@@ -20,6 +20,7 @@ JOBS = {
     "label counts": lambda spark, comments, labels, data: jobs.stream_sentiment_label_counts(spark, labels),
     "sentiment report": lambda spark, comments, labels, data: jobs.stream_sentiment_report(spark, comments, data),
     "top keywords": lambda spark, comments, labels, data: jobs.stream_top_keywords_report(spark, comments, data),
+    "label join": lambda spark, comments, labels, data: jobs.stream_comment_label_join(spark, comments, labels),
 }
 
 
