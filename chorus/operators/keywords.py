@@ -6,8 +6,8 @@ tables keyed by comment ``id``: sentences, tokens, phrases and word scores
 are rows, and every window or group below is keyed by ``id`` first. The
 input comments are expected hash-partitioned by ``id`` (``comment_dedupe``
 leaves them so), which lets all of these steps run without another
-shuffle; only the final keyword count regroups by keyword, after a
-map-side partial aggregation.
+shuffle, unless a part holds too much text for one task; only the final
+keyword count regroups by keyword, after a map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.functions.sizing import bounded_broadcast
+from chorus.functions.sizing import bounded_broadcast, bounded_texts
 
 # Sentence delimiters, one character each: line feed, tab, backslash,
 # . ! ? , ; : " ( ) ' and the right single quotation mark U+2019 and the
@@ -48,7 +48,8 @@ def sentence_split(comments: DataFrame) -> DataFrame:
     pieces = F.when((stripped == "") & (body != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, SENTENCE_DELIMITERS, -1)
     )
-    return comments.select("id", F.posexplode(pieces).alias("sentence_pos", "sentence"))
+    texts = bounded_texts(comments.select("id", "body"), "id", "body")
+    return texts.select("id", F.posexplode(pieces).alias("sentence_pos", "sentence"))
 
 
 def tokenize_lowercase(sentences: DataFrame) -> DataFrame:
