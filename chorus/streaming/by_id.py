@@ -4,11 +4,13 @@ Calling Python costs far more than following one record. Comments are keyed
 by line number, so ids that arrive together are mostly neighbours: a call
 takes ``SPAN`` ids in a row, with their state in one entry. An entry never
 holds more ids than that, so a trigger's work still depends on its own
-records only, not on how many came before.
+records only, not on how many came before. An entry is stored as bytes,
+since Spark takes longer to convert its many small rows than to follow them.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,13 +21,13 @@ from pyspark.sql.types import StructType
 
 from chorus.functions.shipping import ship_by_value
 
-SPAN_BITS = 8
+SPAN_BITS = 11
 SPAN = 1 << SPAN_BITS
 
 
 def _follow(step: Callable, inputs: list[str], outputs: list[str]):
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        kept = {entry[0]: tuple(entry[1:]) for entry in state.get[0]} if state.exists else {}
+        kept = pickle.loads(state.get[0]) if state.exists else {}
         arrived = {}
         for batch in batches:
             for id, *record in zip(*(batch[name] for name in ["id", *inputs])):
@@ -38,28 +40,27 @@ def _follow(step: Callable, inputs: list[str], outputs: list[str]):
                 kept[id], changed = now, True
             rows += [(id, *row) for row in found]
         if changed:
-            state.update(([(id, *held) for id, held in kept.items()],))
+            state.update((pickle.dumps(kept),))
         if rows:
             yield pd.DataFrame(rows, columns=["id", *outputs])
 
     return follow
 
 
-def follow_ids(stream: DataFrame, step: Callable, output: str, kept: str) -> DataFrame:
+def follow_ids(stream: DataFrame, step: Callable, output: str) -> DataFrame:
     """Run ``step`` for each id that has new records in a trigger.
 
     ``step(records, before)`` gets the id's new records, without the id, and
     what was kept for it, None at first. It returns what to keep now, the
-    same object if nothing changes, and a list of rows to put out. ``output``
-    and ``kept`` are the columns of these rows and of what is kept, both
-    without the ``id``, which comes first in the result.
+    same object if nothing changes, and a list of rows to put out. What is
+    kept may hold plain Python values only. ``output`` are the columns of the
+    rows, without the ``id``, which comes first in the result.
     """
     inputs = [name for name in stream.columns if name != "id"]
     names = StructType.fromDDL(output).names
     groups = stream.withColumn("span", F.shiftright("id", SPAN_BITS)).groupBy("span")
-    state = f"held array<struct<id long, {kept}>>"
     return groups.applyInPandasWithState(
-        _follow(step, inputs, names), f"id long, {output}", state, "update", GroupStateTimeout.NoTimeout
+        _follow(step, inputs, names), f"id long, {output}", "held binary", "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -28,7 +28,6 @@ from chorus.streaming.io import CATCH_UP, BatchTable
 
 VALUES = "id long, log_partition int, log_offset long, values array<string>"
 MOVES = "value string, id long, pos int, change int"
-COUNTED = "log_partition int, log_offset long, values array<string>"
 TOTALS = "value string, qty long, first struct<id:long,pos:int>, batch_id long"
 RANKED = "value string, qty long, id long, pos int, listed boolean"
 
@@ -56,7 +55,7 @@ def start_moves(values: DataFrame, moves: BatchTable, checkpoint: str, trigger:
     smallest log position or, with ``latest``, at the largest.
     """
     records = values.select("id", "log_partition", "log_offset", "values")
-    changed = follow_ids(records, _moves(latest), "value string, pos int, change int", COUNTED).select("value", "id", "pos", "change")
+    changed = follow_ids(records, _moves(latest), "value string, pos int, change int").select("value", "id", "pos", "change")
     query = changed.writeStream.outputMode("update").foreachBatch(moves.write)
     return query.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
 

@@ -13,7 +13,6 @@ from chorus.streaming.by_id import follow_ids
 from chorus.streaming.io import CATCH_UP, BatchTable
 
 POSITION = ["log_partition", "log_offset"]
-PLACE = "log_partition int, log_offset long"
 PAIR = "comment array<long>, texts array<string>, labelled array<long>, label array<string>"
 
 
@@ -42,7 +41,7 @@ def start_stream_dedupe(
     """
     texts = F.array(*COMMENT_FIELDS, F.unix_micros("produced_at").cast("string"))
     copies = stream.where(F.col("corrupt_record").isNull()).select("id", *POSITION, texts.alias("texts"))
-    earlier = follow_ids(copies, _earlier_copy, f"{PLACE}, texts array<string>", PLACE)
+    earlier = follow_ids(copies, _earlier_copy, "log_partition int, log_offset long, texts array<string>")
     return _stored(earlier, changes, checkpoint, trigger)
 
 
@@ -94,7 +93,7 @@ def start_comment_label_join(
     said = comments.where(F.col("corrupt_record").isNull()).select("id", F.lit(False).alias("is_label"), *POSITION, F.array("subreddit", "body").alias("texts"))
     label = F.array("sentiment", F.unix_micros("produced_at").cast("string"))
     judged = label_events(labels).select("id", F.lit(True).alias("is_label"), *POSITION, label.alias("texts"))
-    pairs = follow_ids(said.unionByName(judged), _pair, PAIR, PAIR)
+    pairs = follow_ids(said.unionByName(judged), _pair, PAIR)
     return _stored(pairs, changes, checkpoint, trigger)
 
 

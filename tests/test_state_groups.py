@@ -48,5 +48,5 @@ def test_neighbouring_ids_share_an_entry(spark, sf01, streams, monkeypatch, name
     monkeypatch.setattr(io, "run_available", watched)
     monkeypatch.setattr(jobs, "run_available", watched)
     found = JOBS[name](spark, *streams, sf01).collect()
-    assert max(entries) == IDS // SPAN
+    assert max(entries) == IDS // SPAN <= IDS / 2000  # calls of Python, which cost more than the records
     assert len(found) == IDS if "id" in found[0] else {row["qty"] for row in found if "qty" in row} <= {IDS}
