@@ -4,6 +4,10 @@ A comment is a vector of its words, weighted by how rare they are among all
 comments. Topics are found by k-means on the directions of these vectors.
 Weights are whole millionths, so sums don't depend on the order in which
 tasks end, and the same input gives the same topics.
+
+Each turn of k-means over all comments shuffles a row for every comment. So
+the centres settle on some of the comments first, and few turns over all of
+them are left.
 """
 
 from __future__ import annotations
@@ -13,11 +17,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.functions.sizing import bounded_broadcast
+from chorus.functions.sizing import LOOKUP_ROW_LIMIT
 from chorus.session import cut_lineage
 
 UNIT = 1_000_000  # the length of a vector
-START_COMMENTS = 5_000  # the first centres come from so many comments; all comments then correct them
+START_COMMENTS = 5_000  # the first centres come from so many comments; more comments then correct them
+SETTLING_COMMENTS = 20_000  # about so many comments correct them before all comments do
 MOST_TURNS = 50
 
 
@@ -52,21 +57,56 @@ def _first_topics(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _centres(vectors: DataFrame, topics: DataFrame, k: int) -> DataFrame:
-    """(word, centre): the word's weight in the centre of each topic."""
+    """(word, held, centre): the comments with the word, and its weight in the centre of each topic."""
     sums = [F.coalesce(F.sum(F.when(F.col("topic") == t, F.col("weight"))), F.lit(0)).alias(f"t{t}") for t in range(k)]
-    total = cut_lineage(vectors.sparkSession, vectors.join(topics, "id").groupBy("word").agg(*sums), "topic-sums")
+    words = vectors.join(topics, "id").groupBy("word").agg(F.count("*").alias("held"), *sums)
+    total = cut_lineage(vectors.sparkSession, words, "topic-sums")
     lengths = total.agg(*[F.sqrt(F.sum(F.col(f"t{t}").cast("double") ** 2)) for t in range(k)]).first()
     parts = [F.round(F.col(f"t{t}") * (UNIT / lengths[t])).cast("long") if lengths[t] else F.lit(0).cast("long") for t in range(k)]
-    return total.select("word", F.array(*parts).alias("centre"))
+    return total.select("word", "held", F.array(*parts).alias("centre"))
+
+
+def _least_held(centres: DataFrame, most: int) -> int:
+    """A power of two so that at most ``most`` words are in that many comments or more."""
+    steps = [1 << i for i in range(63)]
+    counts = centres.agg(*[F.count(F.when(F.col("held") >= step, 1)) for step in steps]).first()
+    return next(step for step, n in zip(steps, counts) if n <= most)
 
 
-def _nearest(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
-    """(id, topic): the topic whose centre has the largest product with the comment, the first in a tie."""
-    products = [F.sum(F.col("weight") * F.col("centre")[t]) for t in range(k)]
-    found = vectors.join(bounded_broadcast(centres), "word").groupBy("id").agg(F.array(*products).alias("products"))
+def _nearest(vectors: DataFrame, centres: DataFrame, k: int, most: int = LOOKUP_ROW_LIMIT) -> DataFrame:
+    """(id, topic): the topic whose centre has the largest product with the comment, the first in a tie.
+
+    The ``most`` words at most that the most comments hold go to every task, so
+    their products are added up before the shuffle. Only rare words are joined
+    by a shuffle; there are many of them, but few in each comment.
+    """
+    least = _least_held(centres, most)
+    common = F.broadcast(centres.where(F.col("held") >= least).select("word", "centre"))
+    # A comment with new words only keeps its row, and has no product with any centre.
+    products = vectors.join(common, "word", "left").select("id", "weight", "centre")
+    if least > 1:
+        rare = vectors.join(common, "word", "left_anti").join(centres.where(F.col("held") < least), "word")
+        products = products.unionByName(rare.select("id", "weight", "centre"))
+    sums = [F.coalesce(F.sum(F.col("weight") * F.col("centre")[t]), F.lit(0)) for t in range(k)]
+    found = products.groupBy("id").agg(F.array(*sums).alias("products"))
     return found.select("id", (F.array_position("products", F.array_max("products")) - 1).cast("int").alias("topic"))
 
 
+def _settle(vectors: DataFrame, centres: DataFrame, k: int, settled: float) -> tuple[DataFrame, DataFrame]:
+    """Topics of all comments in ``vectors`` and their centres, from the ``centres`` to start with."""
+    spark = vectors.sparkSession
+    topics = cut_lineage(spark, _nearest(vectors, centres, k), "topics")
+    n = topics.count()
+    for _ in range(MOST_TURNS):
+        centres = _centres(vectors, topics, k)
+        nearest = _nearest(vectors, centres, k).withColumnRenamed("topic", "next")
+        moves = cut_lineage(spark, topics.join(nearest, "id"), "topics")
+        if moves.where(F.col("topic") != F.col("next")).count() <= n * (1 - settled):
+            break
+        topics = moves.select("id", F.col("next").alias("topic"))
+    return topics, centres
+
+
 def comment_topics(comments: DataFrame, words: DataFrame, k: int = 20, settled: float = 0.99) -> tuple[DataFrame, DataFrame]:
     """Topics of comments, and the weights of words in each topic.
 
@@ -78,17 +118,13 @@ def comment_topics(comments: DataFrame, words: DataFrame, k: int = 20, settled:
     """
     spark = comments.sparkSession
     vectors = cut_lineage(spark, word_vectors(words), "word-vectors")
-    topics = _nearest(vectors, _centres(vectors, _first_topics(vectors, k), k), k)
-    topics = cut_lineage(spark, topics, "topics")
-    n = topics.count()
-    for _ in range(MOST_TURNS):
-        centres = _centres(vectors, topics, k)
-        nearest = _nearest(vectors, centres, k).withColumnRenamed("topic", "next")
-        moves = cut_lineage(spark, topics.join(nearest, "id"), "topics")
-        if moves.where(F.col("topic") != F.col("next")).count() <= n * (1 - settled):
-            break
-        topics = moves.select("id", F.col("next").alias("topic"))
-    return comments.select("id").join(topics, "id", "left"), centres
+    centres = _centres(vectors, _first_topics(vectors, k), k)
+    share = vectors.select("id").distinct().count() // SETTLING_COMMENTS
+    if share > 1:
+        some = cut_lineage(spark, vectors.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0), "settling-vectors")
+        centres = _settle(some, centres, k, settled)[1]
+    topics, centres = _settle(vectors, centres, k, settled)
+    return comments.select("id").join(topics, "id", "left"), centres.select("word", "centre")
 
 
 def main_words(centres: DataFrame, n: int = 10) -> DataFrame:

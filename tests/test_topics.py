@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from chorus.operators import topics as T
 from chorus.plans import community_jobs, keyword_jobs
 
@@ -63,3 +65,33 @@ def test_few_or_no_words(spark):
         topics = dict(tuple(r) for r in found.collect())
         assert len(topics) == 2 and (topics[1] is not None) == (topics[2] is not None) == (len({w for _, w in words}) == 2)
         assert T.main_words(centres).count() == (2 if topics[1] is not None else 0)
+
+
+def test_comments_with_words_that_the_first_centres_lack(spark, monkeypatch):
+    monkeypatch.setattr(T, "START_COMMENTS", 5)
+    words = [(i, w) for i in range(60) for w in (f"own{i}", f"also{i}")]
+    comments = spark.createDataFrame([(i,) for i in range(60)], "id long")
+    found, _ = T.comment_topics(comments, spark.createDataFrame(words, "id long, word string"), k=3)
+    assert found.where("topic is null").count() == 0
+
+
+def test_rare_words_count_like_common_ones(spark):
+    rng = random.Random(5)
+    # Made-up vectors and topics; low word numbers are the most common.
+    rows = [(i, f"w{int(200 * rng.random() ** 3)}", rng.randrange(1, 1000)) for i in range(300) for _ in range(6)]
+    vectors = spark.createDataFrame(rows, "id long, word string, weight long")
+    topics = spark.createDataFrame([(i, i % 4) for i in range(300)], "id long, topic int")
+    centres = T._centres(vectors, topics, 4)
+    assert T._least_held(centres, 20) > 1 and centres.where(F.col("held") >= T._least_held(centres, 20)).count() <= 20
+    nearest = lambda most: sorted(tuple(r) for r in T._nearest(vectors, centres, 4, most).collect())
+    assert len(nearest(1000)) == 300 and nearest(20) == nearest(1000)
+
+
+def test_centres_settle_on_some_comments_first(spark, monkeypatch):
+    sizes, settle = [], T._settle
+    monkeypatch.setattr(T, "_settle", lambda vectors, *rest: sizes.append(vectors.select("id").distinct().count()) or settle(vectors, *rest))
+    monkeypatch.setattr(T, "SETTLING_COMMENTS", 50)
+    words = [(i, f"s{i % 3}w{i * j % 7}") for i in range(400) for j in range(1, 6)]
+    comments = spark.createDataFrame([(i,) for i in range(400)], "id long")
+    T.comment_topics(comments, spark.createDataFrame(words, "id long, word string"), k=3)
+    assert sizes[0] < 100 and sizes[1:] == [400]
