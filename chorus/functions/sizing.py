@@ -29,9 +29,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFr
 def bounded_texts(df: DataFrame, key: str, text: str) -> DataFrame:
     """Return ``df`` hash-partitioned by ``key`` in parts of about ``TEXT_PER_TASK`` characters.
 
-    Where the session's number of shuffle partitions gives parts as small as
-    that, ``df`` is returned as it is.
+    The parts are asked for by number, since adaptive execution joins the
+    partitions of any other shuffle by their compressed size, until each core
+    has one. Only if all texts fit one task, ``df`` is returned as it is.
     """
     total = df.agg(F.sum(F.length(text))).first()[0] or 0
     parts = -(-total // TEXT_PER_TASK)
-    return df.repartition(parts, key) if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+    return df.repartition(max(parts, df.sparkSession.sparkContext.defaultParallelism), key) if parts > 1 else df
