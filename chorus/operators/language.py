@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chorus.functions.sizing import bounded_broadcast
+from chorus.functions.sizing import LOOKUP_ROW_LIMIT, bounded_broadcast
 from chorus.functions.text import strip_ws
 
 PROFILE_SIZE = 300
@@ -71,19 +71,21 @@ def language_detect(
     """(key, code): best-scoring profile per text; null when nothing matches.
 
     Rows are keyed by ``key``; when the input is hash-partitioned by it,
-    the per-text sums and the pick of the best code add no shuffle.
+    the per-text sums and the pick of the best code add no shuffle. A trigram
+    meets one row with its weights in all languages, and a text has one row
+    of sums, so the work hardly grows with the number of languages.
     """
-    prof = bounded_broadcast(profiles.select("gram", "code", "weight"))
+    codes, n = profiles.agg(F.sort_array(F.collect_set("code")), F.count(F.lit(1))).first()
+    if not codes:
+        return comments.select(key, F.lit(None).cast("string").alias("code"))
+    sums = [f"_{i}" for i in range(len(codes))]
+    weights = [F.sum(F.when(F.col("code") == code, F.col("weight"))).alias(s) for code, s in zip(codes, sums)]
+    prof = profiles.groupBy("gram").agg(*weights)
+    prof = F.broadcast(prof) if n <= LOOKUP_ROW_LIMIT else prof
     grams = comments.select(key, F.explode(trigrams(F.col(text_col))).alias("gram"))
-    scores = grams.join(prof, "gram").groupBy(key, "code").agg(
-        F.sum("weight").alias("_score")
-    )
-    w = Window.partitionBy(key).orderBy(F.col("_score").desc(), "code")
-    best = (
-        scores.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select(key, "code")
-    )
+    scores = grams.join(prof, "gram").groupBy(key).agg(*[F.sum(s).alias(s) for s in sums])
+    ranked = [F.struct(F.col(s).alias("score"), F.lit(-i).alias("place"), F.lit(code).alias("code")) for i, (code, s) in enumerate(zip(codes, sums))]
+    best = scores.select(key, F.sort_array(F.array(*ranked), asc=False)[0]["code"].alias("code"))
     return comments.select(key).join(best.hint("merge"), key, "left")
 
 

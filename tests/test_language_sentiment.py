@@ -175,3 +175,11 @@ def test_trained_model_agrees_with_unseen_labels(spark, sf):
     comments = sum(r.comments for r in per_label)
     share = sum(r.correct for r in per_label) / comments
     assert share >= 0.75 and share >= 0.1 + max(r.comments for r in per_label) / comments
+
+
+def test_detection_sums_weights_per_language_and_ties_go_to_the_smaller_code(spark):
+    profiles = spark.createDataFrame([("b", "abc", 2), ("a", "abc", 1), ("a", "bcd", 1), ("c", "xyz", 5)], "code string, gram string, weight int")
+    said = spark.createDataFrame([(1, "abcd"), (2, "abc"), (3, "xyz abcd"), (4, "12"), (5, None)], "id long, body string")
+    found = lambda p: {r.id: r.code for r in L.language_detect(said, p).collect()}
+    assert found(profiles) == {1: "a", 2: "b", 3: "c", 4: None, 5: None}
+    assert found(profiles.where("false")) == dict.fromkeys(range(1, 6))
