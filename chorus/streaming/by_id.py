@@ -30,7 +30,7 @@ def _follow(step: Callable, inputs: list[str], outputs: list[str]):
         kept = pickle.loads(state.get[0]) if state.exists else {}
         arrived = {}
         for batch in batches:
-            for id, *record in zip(*(batch[name] for name in ["id", *inputs])):
+            for id, *record in zip(*(batch[name].tolist() for name in ["id", *inputs])):
                 arrived.setdefault(None if key[0] is None else int(id), []).append(record)
         rows, changed = [], False
         for id, records in arrived.items():

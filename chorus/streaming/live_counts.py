@@ -18,6 +18,8 @@ readers see the totals of one trigger or of the next, never a part.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,17 +35,21 @@ RANKED = "value string, qty long, id long, pos int, listed boolean"
 
 
 def _moves(latest: bool):
-    """How the values of one id change with the records that arrive for it."""
+    """How the values of one id change with the records that arrive for it.
+
+    Values are JSON text, which reaches Python much faster than arrays do.
+    """
 
     def follow(records: list, before: tuple | None) -> tuple[tuple | None, list[tuple]]:
         now = before
-        for record in records:
-            if now is None or (tuple(record[:2]) > now[:2] if latest else tuple(record[:2]) < now[:2]):
-                now = int(record[0]), int(record[1]), list(record[2])
-        old, new = list(before[2]) if before else [], list(now[2])
+        for partition, offset, values in records:
+            place = (partition, offset)
+            if now is None or (place > now[:2] if latest else place < now[:2]):
+                now = (*place, values)
+        old, new = before[2] if before else "[]", now[2]
         if old == new:
             return now, []
-        return now, [(v, i, -1) for i, v in enumerate(old)] + [(v, i, 1) for i, v in enumerate(new)]
+        return now, [(v, i, -1) for i, v in enumerate(json.loads(old))] + [(v, i, 1) for i, v in enumerate(json.loads(new))]
 
     return follow
 
@@ -54,7 +60,7 @@ def start_moves(values: DataFrame, moves: BatchTable, checkpoint: str, trigger:
     ``values`` is a stream of ``VALUES``. An id counts with its record at the
     smallest log position or, with ``latest``, at the largest.
     """
-    records = values.select("id", "log_partition", "log_offset", "values")
+    records = values.select("id", "log_partition", "log_offset", F.to_json("values").alias("values"))
     changed = follow_ids(records, _moves(latest), "value string, pos int, change int").select("value", "id", "pos", "change")
     query = changed.writeStream.outputMode("update").foreachBatch(moves.write)
     return query.option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start()
