@@ -38,7 +38,18 @@ def _moves(latest: bool):
     """How the values of one id change with the records that arrive for it.
 
     Values are JSON text, which reaches Python much faster than arrays do.
+    Most comments hold one of a few languages or classes, so the first
+    short texts read are kept.
     """
+    read = {}
+
+    def changes(text: str, change: int) -> list[tuple]:
+        found = read.get((text, change))
+        if found is None:
+            found = [(v, i, change) for i, v in enumerate(json.loads(text))]
+            if len(text) <= 100 and len(read) < 1_000:
+                read[text, change] = found
+        return found
 
     def follow(records: list, before: tuple | None) -> tuple[tuple | None, list[tuple]]:
         now = before
@@ -46,10 +57,11 @@ def _moves(latest: bool):
             place = (partition, offset)
             if now is None or (place > now[:2] if latest else place < now[:2]):
                 now = (*place, values)
-        old, new = before[2] if before else "[]", now[2]
-        if old == new:
+        if before is None:
+            return now, changes(now[2], 1)
+        if before[2] == now[2]:
             return now, []
-        return now, [(v, i, -1) for i, v in enumerate(json.loads(old))] + [(v, i, 1) for i, v in enumerate(json.loads(new))]
+        return now, changes(before[2], -1) + changes(now[2], 1)
 
     return follow
 

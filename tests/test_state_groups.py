@@ -1,12 +1,13 @@
 """Live jobs keep the state of neighbouring comment ids together."""
 
 import datetime
+import json
 
 import pytest
 
 from chorus.schemas import COMMENT_LOG, SENTIMENT_OUT
 from chorus.session import work_dir
-from chorus.streaming import io, jobs
+from chorus.streaming import io, jobs, live_counts
 from chorus.streaming.by_id import SPAN
 
 IDS = 3 * SPAN
@@ -50,3 +51,14 @@ def test_neighbouring_ids_share_an_entry(spark, sf01, streams, monkeypatch, name
     found = JOBS[name](spark, *streams, sf01).collect()
     assert max(entries) == IDS // SPAN <= IDS / 2000  # calls of Python, which cost more than the records
     assert len(found) == IDS if "id" in found[0] else {row["qty"] for row in found if "qty" in row} <= {IDS}
+
+
+def test_equal_values_are_read_once(monkeypatch):
+    read, loads = [], json.loads
+    monkeypatch.setattr(live_counts.json, "loads", lambda text: read.append(text) or loads(text))
+    follow = live_counts._moves(latest=True)
+    for offset in range(100):
+        first, added = follow([(0, offset, '["neutral"]')], None)
+        assert added == [("neutral", 0, 1)]
+        assert follow([(0, offset + 1, '["mixed"]')], first)[1] == [("neutral", 0, -1), ("mixed", 0, 1)]
+    assert len(read) == 3
